@@ -62,7 +62,7 @@ def asof_nearest(
     r_type = right.select(r_struct.alias("r")).schema["r"].dataType
     l_type = left.select(l_struct.alias("l")).schema["l"].dataType
 
-    lrows = left.where(F.col(on).isNotNull()).select(
+    lrows = left.select(
         *[F.col(k) for k in by], F.col(on).alias("_t"), F.lit(0).alias("_side"),
         l_struct.alias("_l"), F.lit(None).cast(r_type).alias("_r"),
     )
@@ -79,21 +79,23 @@ def asof_nearest(
     w_prev = Window.partitionBy(*part).orderBy(F.col("_t").asc(), F.col("_side").desc()).rowsBetween(*running)
     w_next = Window.partitionBy(*part).orderBy(F.col("_t").desc(), F.col("_side").desc()).rowsBetween(*running)
     scanned = both.select(
-        *part, "_t", "_side", "_l",
+        *part, "_t", "_side", "_l", "_r",
         F.last("_r", ignorenulls=True).over(w_prev).alias("_prev"),
         F.last("_r", ignorenulls=True).over(w_next).alias("_next"),
     )
 
+    # Bucket summary from the windowed rows: already partitioned and sorted by
+    # (by, bucket), so it needs no further shuffle or sort.
     right_time = F.when(F.col("_side") == 1, F.col("_t"))
     right_row = F.when(F.col("_side") == 1, F.col("_r"))
-    summary = both.groupBy(*part).agg(
+    summary = scanned.groupBy(*part).agg(
         F.max_by(right_row, right_time).alias("_last"),
         F.min_by(right_row, right_time).alias("_first"),
     )
     before = (Window.unboundedPreceding, -1)
     c_prev = Window.partitionBy(*by).orderBy(F.col("_b").asc()).rowsBetween(*before)
     c_next = Window.partitionBy(*by).orderBy(F.col("_b").desc()).rowsBetween(*before)
-    carries = summary.select(
+    carries = summary.where(F.col("_b").isNotNull()).select(
         *part,
         F.last("_last", ignorenulls=True).over(c_prev).alias("_cprev"),
         F.last("_first", ignorenulls=True).over(c_next).alias("_cnext"),
@@ -103,20 +105,13 @@ def asof_nearest(
     prev = F.coalesce(F.col("_prev"), F.col("_cprev"))
     nxt = F.coalesce(F.col("_next"), F.col("_cnext"))
     take_prev = nxt.isNull() | (prev.isNotNull() & ((F.col("_t") - prev.getField("t")) <= (nxt.getField("t") - F.col("_t"))))
-    chosen = F.when(take_prev, prev).otherwise(nxt)
-    out = matched.select(
+    chosen = F.when(F.col("_t").isNotNull(), F.when(take_prev, prev).otherwise(nxt))
+    return matched.select(
         *[F.col(f"_l.{c}").alias(c) for c in left_cols],
         chosen.getField("t").alias(on + suffix),
         *[chosen.getField(v).alias(v + suffix) for v in values],
     )
 
-    unmatched = left.where(F.col(on).isNull()).select(
-        *[F.col(c) for c in left_cols],
-        F.lit(None).cast(r_type["t"].dataType).alias(on + suffix),
-        *[F.lit(None).cast(r_type[v].dataType).alias(v + suffix) for v in values],
-    )
-    return out.unionByName(unmatched)
-
 
 def anchor_times(series: DataFrame, anchor: str) -> DataFrame:
     """The anchor product's observation times."""

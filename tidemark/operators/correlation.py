@@ -22,7 +22,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from tidemark.operators.series import product_list
 
@@ -97,38 +97,42 @@ def price_correlation(aligned: DataFrame, products: Sequence[str] | None = None)
         return spark.createDataFrame([], "product_a string, product_b string, corr double")
     partial = price_vectors(aligned).mapInPandas(_partial_moments(names), PARTIAL_SCHEMA)
 
-    diag = partial.where(F.col("product_a") == F.col("product_b"))
-    means = diag.groupBy("product_a").agg(
-        (F.sum(F.col("n") * F.col("mean_a")) / F.sum("n")).alias("mean"),
-        F.min("min_a").alias("lo"), F.max("max_a").alias("hi"),
+    # Global mean and range of each product, read off the diagonal rows with
+    # windows so the partial table flows through one linear chain.
+    diag = F.col("product_a") == F.col("product_b")
+    by_a = Window.partitionBy("product_a")
+    by_b = Window.partitionBy("product_b")
+    weighted = F.when(diag, F.col("n") * F.col("mean_a"))
+    count = F.when(diag, F.col("n"))
+    with_means = partial.select(
+        "*",
+        (F.sum(weighted).over(by_a) / F.sum(count).over(by_a)).alias("ga"),
+        (F.sum(weighted).over(by_b) / F.sum(count).over(by_b)).alias("gb"),
+        (F.min(F.when(diag, F.col("min_a"))).over(by_a) == F.max(F.when(diag, F.col("max_a"))).over(by_a)).alias("fa"),
+        (F.min(F.when(diag, F.col("min_a"))).over(by_b) == F.max(F.when(diag, F.col("max_a"))).over(by_b)).alias("fb"),
     )
-    ma = means.select(F.col("product_a"), F.col("mean").alias("ga"))
-    mb = means.select(F.col("product_a").alias("product_b"), F.col("mean").alias("gb"))
-    merged = (
-        partial.join(ma, "product_a").join(mb, "product_b")
-        .groupBy("product_a", "product_b")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum(F.col("comoment") + F.col("n") * (F.col("mean_a") - F.col("ga")) * (F.col("mean_b") - F.col("gb"))).alias("c"),
-        )
+    merged = with_means.groupBy("product_a", "product_b").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.col("comoment") + F.col("n") * (F.col("mean_a") - F.col("ga")) * (F.col("mean_b") - F.col("gb"))).alias("c"),
+        F.first("fa").alias("fa"),
+        F.first("fb").alias("fb"),
     )
-    var = merged.where(F.col("product_a") == F.col("product_b")).join(means, "product_a").select(
-        F.col("product_a").alias("p"), F.col("c").alias("v"), (F.col("lo") == F.col("hi")).alias("flat")
+    with_vars = merged.select(
+        "*",
+        F.max(F.when(diag, F.col("c"))).over(by_a).alias("va"),
+        F.max(F.when(diag, F.col("c"))).over(by_b).alias("vb"),
     )
-    va = var.select(F.col("p").alias("product_a"), F.col("v").alias("va"), F.col("flat").alias("fa"))
-    vb = var.select(F.col("p").alias("product_b"), F.col("v").alias("vb"), F.col("flat").alias("fb"))
-    upper = merged.join(va, "product_a").join(vb, "product_b")
     defined = (F.col("n") >= 2) & ~F.col("fa") & ~F.col("fb") & (F.col("va") > 0) & (F.col("vb") > 0)
     raw = F.col("c") / F.sqrt(F.col("va") * F.col("vb"))
-    corr = F.when(
-        defined,
-        F.when(F.col("product_a") == F.col("product_b"), F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))),
-    )
-    upper = upper.select("product_a", "product_b", corr.alias("corr"))
-    lower = upper.where(F.col("product_a") != F.col("product_b")).select(
-        F.col("product_b").alias("product_a"), F.col("product_a").alias("product_b"), "corr"
-    )
-    return upper.unionByName(lower)
+    corr = F.when(defined, F.when(diag, F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))))
+    upper = with_vars.select("product_a", "product_b", corr.alias("corr"))
+    both_ways = F.when(
+        diag, F.array(F.struct("product_a", "product_b", "corr"))
+    ).otherwise(F.array(
+        F.struct("product_a", "product_b", "corr"),
+        F.struct(F.col("product_b").alias("product_a"), F.col("product_a").alias("product_b"), "corr"),
+    ))
+    return upper.select(F.inline(both_ways))
 
 
 def correlation_triangle(matrix: DataFrame) -> DataFrame:

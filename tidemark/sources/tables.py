@@ -13,7 +13,7 @@ plain ``DROP TABLE`` / ``CREATE TABLE`` and the catalog owns the storage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.schema import MEASURES, TABLE_SCHEMA, TICK_FIELDS
 
@@ -79,37 +79,45 @@ class TickTable:
         return self.create()
 
     def append(self, rows: DataFrame) -> None:
-        """Append rows (fifteen columns, any measure type) without rewriting files."""
-        laid = with_layout(rows)
+        """Append rows (fifteen columns, any measure type) without rewriting files.
+
+        Rows are rebalanced on the partition columns first, so each product-day
+        folder gets few files; adaptive execution splits a hot product-day over
+        several tasks instead of one.
+        """
+        laid = with_layout(rows).hint("rebalance", *PARTITION_COLUMNS)
         laid.write.mode("append").insertInto(self.name)
 
+    def _current(self) -> DataFrame:
+        """The table as now stored.
+
+        Streaming micro-batches write through a cloned session; refreshing drops
+        file listings this session may have cached before those writes.
+        """
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
     def rows(self) -> DataFrame:
         """The table's rows in table types (measures as 32-bit float)."""
-        return self.spark.table(self.name).select(*TICK_FIELDS)
+        return self._current().select(*TICK_FIELDS)
 
     def scan(self) -> DataFrame:
         """The table's rows for analysis (measures as double)."""
         return ticker_scan(self.rows())
 
-    def keys_near(self, products: list[str] | None = None, bounds: list[tuple[str, int, int]] | None = None) -> DataFrame:
-        """Stored keys, limited to given products or per-product trade_id ranges.
+    def keys_near(self, products: list[str] | None = None, trade_range: tuple[int, int] | None = None) -> DataFrame:
+        """Stored keys, limited to some products and a trade_id range when given.
 
-        The product predicate prunes partitions; the trade_id range prunes row
-        groups by their statistics.  Used to check a micro-batch against the
-        table without scanning all of it.
+        The product list prunes partitions; the trade_id range prunes row groups
+        by their statistics.  Used to check a micro-batch against the table
+        without scanning all of it.
         """
-        table = self.spark.table(self.name)
-        cond: Column | None = None
-        if bounds is not None:
-            for product, lo, hi in bounds:
-                c = (F.col("product_part") == product) & (F.col("product_id") == product) & F.col("trade_id").between(lo, hi)
-                cond = c if cond is None else cond | c
-            if cond is None:
-                return table.select("product_id", "trade_id").limit(0)
-        elif products is not None:
-            cond = F.col("product_part").isin(products)
-        keys = table.where(cond) if cond is not None else table
-        return keys.select("product_id", "trade_id")
+        table = self._current()
+        if products is not None:
+            table = table.where(F.col("product_part").isin(products))
+        if trade_range is not None:
+            table = table.where(F.col("trade_id").between(*trade_range))
+        return table.select("product_id", "trade_id")
 
 
 class RejectsTable:
@@ -135,6 +143,7 @@ class RejectsTable:
         ``lo``/``hi`` bound the frame_ids of the batch so only that slice of the
         table is read back for the check.
         """
+        self.spark.catalog.refreshTable(self.name)
         known = self.spark.table(self.name).select("frame_id")
         if lo is not None and hi is not None:
             known = known.where(F.col("frame_id").between(lo, hi))
@@ -142,4 +151,5 @@ class RejectsTable:
         new.write.mode("append").insertInto(self.name)
 
     def rows(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)

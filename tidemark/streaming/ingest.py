@@ -61,11 +61,15 @@ class TickIngest:
         self.strict = strict
 
     def _stored_keys_for(self, chosen: DataFrame) -> DataFrame:
-        bounds = chosen.groupBy("product_id").agg(F.min("trade_id").alias("lo"), F.max("trade_id").alias("hi"))
-        rows = bounds.limit(MAX_PRUNED_PRODUCTS + 1).collect()
+        """Stored keys that could collide with ``chosen``: its products and trade_id range."""
+        products = chosen.groupBy("product_id").agg(F.min("trade_id").alias("lo"), F.max("trade_id").alias("hi"))
+        rows = products.limit(MAX_PRUNED_PRODUCTS + 1).collect()
+        if not rows:
+            return self.table.keys_near(products=[])
+        span = (min(r["lo"] for r in rows), max(r["hi"] for r in rows))
         if len(rows) > MAX_PRUNED_PRODUCTS:
-            return self.table.keys_near()
-        return self.table.keys_near(bounds=[(r["product_id"], r["lo"], r["hi"]) for r in rows])
+            return self.table.keys_near(trade_range=span)
+        return self.table.keys_near(products=[r["product_id"] for r in rows], trade_range=span)
 
     def new_ticks(self, accepted: DataFrame, cached: list[DataFrame]) -> DataFrame:
         """One row per accepted key the table does not hold yet (with ``frame_id``).
@@ -151,6 +155,7 @@ class BoundedIngest(TickIngest):
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.pending_name} ({cols}, frame_id bigint) USING parquet")
 
     def _pending(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.pending_name)
         return self.spark.table(self.pending_name).select(*TICK_FIELDS, "frame_id")
 
     def process(self, frames: DataFrame, epoch_id: int | None = None) -> None:
