@@ -9,14 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as ``TIMESTAMP_NTZ``."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
 
 # YYYY-MM-DDTHH:MM:SS, an optional fraction of 1 to 6 digits, then an upper-case Z.
 EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"
 
-HALF_SECOND = F.expr("INTERVAL '0.5' SECOND")
-ONE_SECOND = F.expr("INTERVAL '1' SECOND")
-NO_TIME = F.expr("INTERVAL '0' SECOND")
+
+def _seconds(text: str) -> Column:
+    return F.expr(f"INTERVAL '{text}' SECOND")
 
 
 def _col(c: Column | str) -> Column:
@@ -45,11 +49,12 @@ def round_to_second(time: Column | str) -> Column:
     t = _col(time)
     floor = F.date_trunc("second", t).cast("timestamp_ntz")
     fraction = t - floor
-    up = (fraction > HALF_SECOND) | ((fraction == HALF_SECOND) & (F.second(floor) % 2 == 1))
-    return floor + F.when(up, ONE_SECOND).otherwise(NO_TIME)
+    half = _seconds("0.5")
+    up = (fraction > half) | ((fraction == half) & (F.second(floor) % 2 == 1))
+    return floor + F.when(up, _seconds("1")).otherwise(_seconds("0"))
 
 
 def seconds_since_epoch(time: Column | str) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 (floored), as bigint, for bucketing."""
     t = _col(time)
-    return F.floor((t - EPOCH_NTZ).cast("decimal(20,6)")).cast("bigint")
+    return F.floor((t - epoch_ntz()).cast("decimal(20,6)")).cast("bigint")
