@@ -42,16 +42,16 @@ def parse_event_time(text: Column | str) -> Column:
 def round_to_second(time: Column | str) -> Column:
     """Round to the nearest whole second, exact halves to the even second.
 
-    Seconds are counted from 1970-01-01 00:00:00, and since a minute has an even
-    number of seconds, the parity of the second-of-minute is the parity of that
-    count.  ``:00.5`` gives ``:00``, ``:01.5`` gives ``:02``, ``:02.5`` gives ``:02``.
+    Seconds are counted from 1970-01-01 00:00:00: the exact decimal seconds
+    since then are rounded half-to-even, and the difference (at most half a
+    second) is added back as an interval.  Only zone-free arithmetic is used,
+    so the session time zone, daylight-saving gaps included, cannot shift it.
+    ``:00.5`` gives ``:00``, ``:01.5`` gives ``:02``, ``:02.5`` gives ``:02``.
     """
     t = _col(time)
-    floor = F.date_trunc("second", t).cast("timestamp_ntz")
-    fraction = t - floor
-    half = _seconds("0.5")
-    up = (fraction > half) | ((fraction == half) & (F.second(floor) % 2 == 1))
-    return floor + F.when(up, _seconds("1")).otherwise(_seconds("0"))
+    exact = (t - epoch_ntz()).cast("decimal(20,6)")
+    shift = (F.bround(exact, 0) - exact).cast("decimal(18,6)")
+    return t + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), shift)
 
 
 def seconds_since_epoch(time: Column | str) -> Column:
