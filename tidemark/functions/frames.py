@@ -59,8 +59,9 @@ def literal_number(value: Column, name: str, parsed_text: Column) -> Column:
     raw text and used instead, provided it denotes the same value as the parsed
     text (so a nested field of the same name is never picked up).
     """
-    pattern = r'(?<!\\)"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    pattern = '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
     raw = F.regexp_extract(value, pattern, 1)
     same = (raw != "") & (raw.try_cast("double") == parsed_text.try_cast("double"))
-    looks_numeric = parsed_text.rlike(r"^-?[0-9]")
-    return F.when(looks_numeric & same, raw).otherwise(parsed_text)
+    # Only numeric-looking fields pay for the search through the raw text.
+    looks_numeric = F.coalesce(parsed_text.rlike(r"^-?[0-9]"), F.lit(False))
+    return F.when(looks_numeric, F.when(same, raw).otherwise(parsed_text)).otherwise(parsed_text)

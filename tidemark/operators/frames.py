@@ -43,13 +43,26 @@ TOO_LONG = "too long"
 TICKER = "ticker"
 
 
+def spread(frames: DataFrame) -> DataFrame:
+    """Frames over at least as many partitions as the cluster has cores.
+
+    Parsing is CPU-bound.  A landing folder of many files already splits into
+    many tasks and passes through untouched; a few large unsplittable files
+    (one Parquet row group each) are dealt round-robin over the cores first.
+    """
+    cores = frames.sparkSession.sparkContext.defaultParallelism
+    if frames.isStreaming or frames.rdd.getNumPartitions() >= cores:
+        return frames
+    return frames.repartition(cores)
+
+
 def parse_frames(frames: DataFrame, literal_numbers: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per frame: ``frame_id``, ``malformed`` and the fifteen fields as text.
 
     With ``literal_numbers`` a bare number keeps the text it was written with
     (``200.250`` stays ``200.250``).  ``keep`` names extra frame columns to carry.
     """
-    parsed = frames.select("frame_id", *keep, "value", frame_fields("value").alias("_j"))
+    parsed = spread(frames).select("frame_id", *keep, "value", frame_fields("value").alias("_j"))
     cols = []
     for name in TICK_FIELDS:
         text = F.col(f"_j.f.{name}")
@@ -61,8 +74,8 @@ def parse_frames(frames: DataFrame, literal_numbers: bool = True, keep: tuple[st
 
 
 def _fields(frames: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """Frames with their parsed field texts, not deduplicated (narrow, no shuffle)."""
-    parsed = frames.select(*keep, frame_fields("value").alias("_j"))
+    """Frames with their parsed field texts, not deduplicated."""
+    parsed = spread(frames).select(*keep, frame_fields("value").alias("_j"))
     return parsed.select(
         *keep, F.col("_j.ok").alias("_ok"), *[F.col(f"_j.f.{n}").alias(f"_{n}") for n in TICK_FIELDS]
     )
