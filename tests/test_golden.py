@@ -115,3 +115,13 @@ def test_ratio_is_null_not_infinite(spark):
     df = spark.createDataFrame([(1.0, 0.0), (None, 2.0), (2.0, None), (3.0, 2.0)], "price double, price_earliest double")
     got = [r[0] for r in df.select(series.price_ratio(F.col("price"), F.col("price_earliest"))).collect()]
     assert got == [None, None, None, 1.5]
+
+
+def test_pivot_matches_collapsed_series(spark, sf001):
+    wide = analysis.pivot_prices(spark, sf001)
+    long = analysis.collapse_timestamps(spark, sf001)
+    products = [c for c in wide.columns if c != "time"]
+    assert products == sorted(products)
+    melted = wide.unpivot("time", products, "product_id", "price").where(F.col("price").isNotNull())
+    assert melted.exceptAll(long.where(F.col("price").isNotNull()).select("time", "product_id", "price")).count() == 0
+    assert melted.count() == long.where(F.col("price").isNotNull()).count()

@@ -91,6 +91,11 @@ def price_series(t: DataFrame) -> DataFrame:
     return series.collapse_timestamps(t).where(F.col("price").isNotNull())
 
 
+def pivot_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide price table: one row per exact time, one column per product."""
+    return series.pivot_prices(series.collapse_timestamps(ticks(spark, folder)))
+
+
 def observed_prices(spark: SparkSession, folder: str, product: str = HOT_PRODUCT) -> DataFrame:
     collapsed = series.collapse_timestamps(ticks(spark, folder))
     return series.observed_prices(series.pivot_prices(collapsed), product)
