@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tidemark.functions.times import seconds_since_epoch
 from tidemark.operators.series import product_list
 
-DEFAULT_BUCKET_SECONDS = 3600
+DEFAULT_BUCKET_SECONDS = 600
 
 
 def asof_nearest(
@@ -84,22 +84,28 @@ def asof_nearest(
         F.last("_r", ignorenulls=True).over(w_next).alias("_next"),
     )
 
-    # Bucket summary from the windowed rows: already partitioned and sorted by
-    # (by, bucket), so it needs no further shuffle or sort.
+    # Bucket summary straight from the unioned inputs: scalar aggregates only,
+    # so each task combines its rows first and just one row per (by, bucket)
+    # crosses the network.
     right_time = F.when(F.col("_side") == 1, F.col("_t"))
-    right_row = F.when(F.col("_side") == 1, F.col("_r"))
-    summary = scanned.groupBy(*part).agg(
-        F.max_by(right_row, right_time).alias("_last"),
-        F.min_by(right_row, right_time).alias("_first"),
+    agg = [F.max(right_time).alias("_lt"), F.min(right_time).alias("_ft"),
+           F.count(F.when(F.col("_side") == 0, F.lit(1))).alias("_lefts")]
+    for v in values:
+        right_value = F.when(F.col("_side") == 1, F.col("_r").getField(v))
+        agg += [F.max_by(right_value, right_time).alias(f"_lv_{v}"), F.min_by(right_value, right_time).alias(f"_fv_{v}")]
+    summary = both.groupBy(*part).agg(*agg).select(
+        *part, "_lefts",
+        F.when(F.col("_lt").isNotNull(), F.struct(F.col("_lt").alias("t"), *[F.col(f"_lv_{v}").alias(v) for v in values])).alias("_last"),
+        F.when(F.col("_ft").isNotNull(), F.struct(F.col("_ft").alias("t"), *[F.col(f"_fv_{v}").alias(v) for v in values])).alias("_first"),
     )
     before = (Window.unboundedPreceding, -1)
     c_prev = Window.partitionBy(*by).orderBy(F.col("_b").asc()).rowsBetween(*before)
     c_next = Window.partitionBy(*by).orderBy(F.col("_b").desc()).rowsBetween(*before)
     carries = summary.where(F.col("_b").isNotNull()).select(
-        *part,
+        *part, "_lefts",
         F.last("_last", ignorenulls=True).over(c_prev).alias("_cprev"),
         F.last("_first", ignorenulls=True).over(c_next).alias("_cnext"),
-    )
+    ).where(F.col("_lefts") > 0).drop("_lefts")
 
     matched = scanned.where(F.col("_side") == 0).join(carries, part, "left")
     prev = F.coalesce(F.col("_prev"), F.col("_cprev"))

@@ -91,6 +91,19 @@ def price_series(t: DataFrame) -> DataFrame:
     return series.collapse_timestamps(t).where(F.col("price").isNotNull())
 
 
+def reusable(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint dir, when one is set.
+
+    Alignment reads the price series several times (product list, anchor
+    times, the as-of join); a checkpoint computes it once and cuts the lineage,
+    and it survives the loss of executors.  Without a checkpoint dir the series
+    is recomputed instead.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def pivot_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The wide price table: one row per exact time, one column per product."""
     return series.pivot_prices(series.collapse_timestamps(ticks(spark, folder)))
@@ -109,12 +122,12 @@ def asof_nearest(spark: SparkSession, folder: str, left: str = HOT_PRODUCT, righ
 
 
 def align_products(spark: SparkSession, folder: str, anchor: str | None = None) -> DataFrame:
-    return asof.align_products(price_series(ticks(spark, folder)), anchor)
+    return asof.align_products(reusable(price_series(ticks(spark, folder))), anchor)
 
 
 def correlation_matrix(t: DataFrame, anchor: str | None = None) -> DataFrame:
     """Correlation of aligned price levels for every ordered pair of products."""
-    s = price_series(t)
+    s = reusable(price_series(t))
     names = series.product_list(s)
     aligned = asof.align_products(s, anchor, products=names)
     return correlation.price_correlation(aligned, names)

@@ -60,56 +60,55 @@ class TickIngest:
         self.on_duplicate = on_duplicate
         self.strict = strict
 
-    def _stored_keys_for(self, chosen: DataFrame) -> DataFrame:
-        """Stored keys that could collide with ``chosen``: its products and trade_id range."""
-        products = chosen.groupBy("product_id").agg(F.min("trade_id").alias("lo"), F.max("trade_id").alias("hi"))
-        rows = products.limit(MAX_PRUNED_PRODUCTS + 1).collect()
-        if not rows:
-            return self.table.keys_near(products=[])
-        span = (min(r["lo"] for r in rows), max(r["hi"] for r in rows))
-        if len(rows) > MAX_PRUNED_PRODUCTS:
-            return self.table.keys_near(trade_range=span)
-        return self.table.keys_near(products=[r["product_id"] for r in rows], trade_range=span)
-
-    def new_ticks(self, accepted: DataFrame, cached: list[DataFrame]) -> DataFrame:
-        """One row per accepted key the table does not hold yet (with ``frame_id``).
+    @staticmethod
+    def batch_stats(classified: DataFrame) -> dict:
+        """One small job over a classified batch: the bounds its checks need.
 
-        The chosen rows are cached for the step; they are added to ``cached`` so
-        the caller releases them.
+        ``lo``/``hi`` span the frame_ids that are not dropped (for the rejects
+        check); ``tlo``/``thi`` and ``products`` cover the accepted keys (for the
+        key check).  The product set is bounded by the subscribed products.
         """
-        chosen = choose_per_key(accepted).persist()
-        cached.append(chosen)
-        stored = self._stored_keys_for(chosen)
-        return chosen.join(stored, list(KEY), "left_anti")
+        kept = F.col("status") != DROPPED
+        accepted = F.col("status") == ACCEPTED
+        row = classified.agg(
+            F.min(F.when(kept, F.col("frame_id"))).alias("lo"),
+            F.max(F.when(kept, F.col("frame_id"))).alias("hi"),
+            F.min(F.when(accepted, F.col("trade_id"))).alias("tlo"),
+            F.max(F.when(accepted, F.col("trade_id"))).alias("thi"),
+            F.collect_set(F.when(accepted, F.col("product_id"))).alias("products"),
+        ).collect()[0]
+        return row.asDict()
+
+    def stored_keys_near(self, products: list[str], tlo: int | None, thi: int | None) -> DataFrame:
+        """Stored keys that could collide with new ones: their products and trade_id range."""
+        if tlo is None:
+            return self.table.keys_near(products=[])
+        if len(products) > MAX_PRUNED_PRODUCTS:
+            return self.table.keys_near(trade_range=(tlo, thi))
+        return self.table.keys_near(products=sorted(products), trade_range=(tlo, thi))
 
     def classify(self, frames: DataFrame) -> DataFrame:
         return classify_frames(frames, self.sessions, self.pairs)
 
-    def record_rejects(self, classified: DataFrame) -> None:
-        span = classified.where(F.col("status") != DROPPED).agg(
-            F.min("frame_id").alias("lo"), F.max("frame_id").alias("hi")
-        ).collect()[0]
-        self.rejects.append_new(rejected_frames(classified), span["lo"], span["hi"])
-
     def process(self, frames: DataFrame, epoch_id: int | None = None) -> None:
         """Ingest one batch of frames (``frame_id, session_id, value``)."""
         if self.strict:
             require_complete(frames)
         classified = self.classify(frames).persist()
-        cached = [classified]
         try:
             accepted = accepted_ticks(classified)
             if self.on_duplicate == ERROR:
                 raise_on_duplicates(duplicate_key_check(accepted, self.table.rows()))
-                self.record_rejects(classified)
+            stats = self.batch_stats(classified)
+            self.rejects.append_new(rejected_frames(classified), stats["lo"], stats["hi"])
+            if self.on_duplicate == ERROR:
                 self.table.append(accepted.select(*TICK_FIELDS))
                 return
-            self.record_rejects(classified)
-            new = self.new_ticks(accepted, cached)
+            stored = self.stored_keys_near(stats["products"], stats["tlo"], stats["thi"])
+            new = choose_per_key(accepted).join(stored, list(KEY), "left_anti")
             self.table.append(new.select(*TICK_FIELDS))
         finally:
-            for df in cached:
-                df.unpersist()
+            classified.unpersist()
 
     def __call__(self, frames: DataFrame, epoch_id: int) -> None:
         self.process(frames, epoch_id)
@@ -162,25 +161,29 @@ class BoundedIngest(TickIngest):
         if self.strict:
             require_complete(frames)
         classified = self.classify(frames).persist()
-        cached = [classified]
+        new = None
         try:
-            self.record_rejects(classified)
-            waiting = self._pending()
-            candidates = accepted_ticks(classified).unionByName(waiting)
-            new = self.new_ticks(candidates, cached).persist()
-            cached.append(new)
-            total = new.count()
-            held = total % self.commit_rows
-            later = [r["frame_id"] for r in new.orderBy(F.col("frame_id").desc()).limit(held).select("frame_id").collect()]
-            now = new.where(~F.col("frame_id").isin(later)) if later else new
-            kept = new.where(F.col("frame_id").isin(later)) if later else new.limit(0)
-            kept_rows = self.spark.createDataFrame(kept.select(*TICK_FIELDS, "frame_id").collect(),
-                                                   self._pending().schema)
+            stats = self.batch_stats(classified)
+            self.rejects.append_new(rejected_frames(classified), stats["lo"], stats["hi"])
+            waiting = self._pending().collect()
+            products = set(stats["products"]) | {r["product_id"] for r in waiting}
+            trades = [t for t in [stats["tlo"], stats["thi"]] + [r["trade_id"] for r in waiting] if t is not None]
+            stored = self.stored_keys_near(sorted(products), min(trades, default=None), max(trades, default=None))
+            candidates = accepted_ticks(classified).unionByName(
+                self.spark.createDataFrame(waiting, self._pending().schema))
+            new = choose_per_key(candidates).join(stored, list(KEY), "left_anti").persist()
+            held = new.count() % self.commit_rows
+            later = new.orderBy(F.col("frame_id").desc()).limit(held).collect() if held else []
+            later_ids = [r["frame_id"] for r in later]
+            now = new.where(~F.col("frame_id").isin(later_ids)) if later_ids else new
             self.table.append(now.select(*TICK_FIELDS))
-            kept_rows.write.mode("overwrite").insertInto(self.pending_name, overwrite=True)
+            kept = self.spark.createDataFrame([tuple(r[c] for c in self._pending().columns) for r in later],
+                                              self._pending().schema)
+            kept.write.mode("overwrite").insertInto(self.pending_name, overwrite=True)
         finally:
-            for df in cached:
-                df.unpersist()
+            classified.unpersist()
+            if new is not None:
+                new.unpersist()
 
     def flush(self) -> None:
         """Write the pending partial group (after the stream has stopped)."""
