@@ -57,8 +57,11 @@ def asof_nearest(
     if bucket_seconds <= 0:
         raise ValueError("bucket_seconds must be positive")
     left_cols = left.columns
+    # Left columns other than the time and keys ride along in one struct; the
+    # time and keys are rebuilt from the sort columns, keeping sorted rows small.
+    extra = [c for c in left_cols if c != on and c not in by]
     r_struct = F.struct(F.col(on).alias("t"), *[F.col(v).alias(v) for v in values])
-    l_struct = F.struct(*[F.col(c) for c in left_cols])
+    l_struct = F.struct(*[F.col(c) for c in extra]) if extra else F.lit(None).cast("boolean")
     r_type = right.select(r_struct.alias("r")).schema["r"].dataType
     l_type = left.select(l_struct.alias("l")).schema["l"].dataType
 
@@ -112,8 +115,15 @@ def asof_nearest(
     nxt = F.coalesce(F.col("_next"), F.col("_cnext"))
     take_prev = nxt.isNull() | (prev.isNotNull() & ((F.col("_t") - prev.getField("t")) <= (nxt.getField("t") - F.col("_t"))))
     chosen = F.when(F.col("_t").isNotNull(), F.when(take_prev, prev).otherwise(nxt))
+    def left_col(c: str):
+        if c == on:
+            return F.col("_t").alias(c)
+        if c in by:
+            return F.col(c)
+        return F.col(f"_l.{c}").alias(c)
+
     return matched.select(
-        *[F.col(f"_l.{c}").alias(c) for c in left_cols],
+        *[left_col(c) for c in left_cols],
         chosen.getField("t").alias(on + suffix),
         *[chosen.getField(v).alias(v + suffix) for v in values],
     )
