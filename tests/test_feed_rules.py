@@ -194,3 +194,20 @@ def test_union_batches(spark, case):
     n_ticks = len(pd.read_parquet(f"{folder}/ticks.parquet", columns=["trade_id"]))
     assert got.count() == n_ticks + len(_accepted(outcomes))
     assert got.where("frame_id IS NULL").count() == n_ticks
+
+
+def test_session_summary(spark, case):
+    folder, outcomes, req, _ = case
+    sessions = pd.read_parquet(f"{folder}/feed_sessions.parquet").set_index("session_id")
+    reasons = ["malformed", "required field", "failed cast", "bad time", "too long"]
+    per = collections.defaultdict(collections.Counter)
+    for r, outcome, _ in outcomes:
+        per[r.session_id]["frames"] += 1
+        per[r.session_id][outcome] += 1
+    want = []
+    for sid, c in per.items():
+        info = sessions.loc[sid] if sid in sessions.index else None
+        want.append((sid, None if info is None else int(info["request_id"]), None if info is None else info["client"],
+                     c["frames"], c["accepted"], c["dropped"], *[c[x] for x in reasons]))
+    got = [tuple(x) for x in feed.session_summary(spark, folder).collect()]
+    assert rows_match(got, want) == (True, "ok")

@@ -105,3 +105,26 @@ def duplicate_key_check(spark: SparkSession, folder: str) -> DataFrame:
 def union_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Stored ticks and accepted feed ticks combined by name; frame_id null for stored rows."""
     return union_all(stored_ticks(spark, folder), conform_ticks(spark, folder))
+
+
+def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed quality per connection: frames accepted, dropped and rejected by reason.
+
+    One row per session that landed frames, with its request and client, counting
+    each frame_id once.  A session whose rejects or drops climb shows a broken
+    client or a subscription out of step with what is being ingested.
+    """
+    classified = _classified(spark, folder).select("frame_id", "session_id", "status", "reason")
+    frames = classified.dropDuplicates(["frame_id"])
+    counts = frames.groupBy("session_id").agg(
+        F.count("*").alias("frames"),
+        F.count(F.when(F.col("status") == fr.ACCEPTED, 1)).alias("accepted"),
+        F.count(F.when(F.col("status") == fr.DROPPED, 1)).alias("dropped"),
+        *[F.count(F.when(F.col("reason") == r, 1)).alias(r.replace(" ", "_"))
+          for r in (fr.MALFORMED, fr.REQUIRED_FIELD, fr.FAILED_CAST, fr.BAD_TIME, fr.TOO_LONG)],
+    )
+    sessions = feed_sessions(spark, folder).select("session_id", "request_id", "client")
+    return counts.join(sessions, "session_id", "left").select(
+        "session_id", "request_id", "client", "frames", "accepted", "dropped",
+        "malformed", "required_field", "failed_cast", "bad_time", "too_long",
+    )
