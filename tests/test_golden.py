@@ -125,3 +125,11 @@ def test_pivot_matches_collapsed_series(spark, sf001):
     melted = wide.unpivot("time", products, "product_id", "price").where(F.col("price").isNotNull())
     assert melted.exceptAll(long.where(F.col("price").isNotNull()).select("time", "product_id", "price")).count() == 0
     assert melted.count() == long.where(F.col("price").isNotNull()).count()
+
+
+def test_observed_prices_equals_wide_column(spark, sf001):
+    wide = series.pivot_prices(series.collapse_timestamps(analysis.ticks(spark, sf001)))
+    from_wide = series.observed_prices(wide, analysis.HOT_PRODUCT)
+    direct = analysis.observed_prices(spark, sf001)
+    assert from_wide.count() == direct.count()
+    assert from_wide.exceptAll(direct).count() == 0

@@ -110,8 +110,15 @@ def pivot_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def observed_prices(spark: SparkSession, folder: str, product: str = HOT_PRODUCT) -> DataFrame:
-    collapsed = series.collapse_timestamps(ticks(spark, folder))
-    return series.observed_prices(series.pivot_prices(collapsed), product)
+    """One product's observed times and prices: its column of the wide table without gaps.
+
+    That column holds exactly the product's collapsed prices that are not null,
+    so the product is filtered first - the filter reaches the Parquet scan - and
+    the wide table of every product is never built (``series.observed_prices``
+    takes a wide table when one is at hand).
+    """
+    t = ticks(spark, folder).where(F.col("product_id") == F.lit(product))
+    return series.collapse_timestamps(t).where(F.col("price").isNotNull()).select("time", "price")
 
 
 def asof_nearest(spark: SparkSession, folder: str, left: str = HOT_PRODUCT, right: str = PAIR_PRODUCT) -> DataFrame:
