@@ -55,3 +55,17 @@ def test_empty_right_gives_nulls(spark):
     rdf = spark.createDataFrame([], "time timestamp_ntz, price double")
     row = asof_nearest(ldf, rdf).collect()[0]
     assert row["time_right"] is None and row["price_right"] is None
+
+
+def test_bucket_width_follows_density(spark):
+    from tidemark.operators.asof import MAX_BUCKET_SECONDS, bucket_width
+
+    dense = spark.createDataFrame([("a", BASE + dt.timedelta(milliseconds=10 * i)) for i in range(1000)],
+                                  "k string, time timestamp_ntz")
+    sparse = spark.createDataFrame([("b", BASE + dt.timedelta(days=i)) for i in range(3)], "k string, time timestamp_ntz")
+    # 1000 rows over about 10 s: some 100 rows a second; widths are whole seconds, at least 1.
+    assert bucket_width(dense, dense.limit(0), by=["k"], target_rows=50) == 1
+    assert 40 <= bucket_width(dense, dense.limit(0), by=["k"], target_rows=5000) <= 50
+    assert bucket_width(sparse, sparse.limit(0), by=["k"], target_rows=10) == 864000
+    empty = spark.createDataFrame([], "k string, time timestamp_ntz")
+    assert bucket_width(empty, empty, by=["k"]) == MAX_BUCKET_SECONDS

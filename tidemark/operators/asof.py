@@ -19,7 +19,9 @@ composition of built-in operators that stays linear and spreads a hot key:
    distance takes the earlier row.  There is no distance limit.
 
 The result does not depend on the bucket width; the width only sets how much
-work one window partition holds.
+work one window partition holds.  By default it is chosen from the data
+(``bucket_width``) so the densest key's buckets hold about a hundred thousand
+rows.
 """
 
 from __future__ import annotations
@@ -31,7 +33,31 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tidemark.functions.times import seconds_since_epoch
 from tidemark.operators.series import product_list
 
-DEFAULT_BUCKET_SECONDS = 600
+# Rows a window partition should hold for the densest key when the bucket
+# width is chosen from the data.
+TARGET_BUCKET_ROWS = 100_000
+MAX_BUCKET_SECONDS = 366 * 86400
+
+
+def bucket_width(left: DataFrame, right: DataFrame, on: str = "time", by: Sequence[str] = (),
+                 target_rows: int = TARGET_BUCKET_ROWS) -> int:
+    """A bucket width in seconds giving about ``target_rows`` rows per (key, bucket).
+
+    One small aggregate finds the densest key (rows per second over its time
+    span, left and right rows together); only one row reaches the driver.  Dense
+    data at scale gets narrow buckets, so a hot key spreads over many tasks;
+    sparse data gets wide ones, so the carry summary stays tiny.
+    """
+    by = list(by)
+    times = left.select(*by, F.col(on).alias("_t")).unionByName(right.select(*by, F.col(on).alias("_t")))
+    per_key = times.where(F.col("_t").isNotNull()).groupBy(*by).agg(
+        F.count("*").alias("n"),
+        (seconds_since_epoch(F.max("_t")) - seconds_since_epoch(F.min("_t"))).alias("span"),
+    )
+    densest = per_key.agg(F.max(F.col("n") / F.greatest(F.col("span"), F.lit(1))).alias("d")).collect()[0]["d"]
+    if not densest:
+        return MAX_BUCKET_SECONDS
+    return int(min(MAX_BUCKET_SECONDS, max(1, target_rows / densest)))
 
 
 def asof_nearest(
@@ -41,7 +67,7 @@ def asof_nearest(
     by: Sequence[str] = (),
     values: Sequence[str] = ("price",),
     suffix: str = "_right",
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Left as-of join to the right row nearest in ``on``, either direction.
 
@@ -54,6 +80,8 @@ def asof_nearest(
     """
     by = list(by)
     values = list(values)
+    if bucket_seconds is None:
+        bucket_seconds = bucket_width(left, right, on, by)
     if bucket_seconds <= 0:
         raise ValueError("bucket_seconds must be positive")
     left_cols = left.columns
@@ -138,7 +166,7 @@ def align_products(
     series: DataFrame,
     anchor: str | None = None,
     products: Sequence[str] | None = None,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Every product's price at each of the anchor's times, by nearest-time match.
 

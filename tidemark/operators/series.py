@@ -51,13 +51,20 @@ def first_tick(ticks: DataFrame, order: str = "trade_id") -> DataFrame:
     lowest trade number; a product with no time at all falls back to its lowest
     trade number.  Null prices are eligible.
     """
+    price = F.col("price").cast("double")
     if order == "trade_id":
-        rank = F.col("trade_id")
-    elif order == "time":
-        rank = F.struct(F.col("time").isNull(), F.col("time"), F.col("trade_id"))
-    else:
+        # trade_id is unique within a product, so each scalar min_by picks the
+        # same row; scalar buffers keep this a hash aggregate.
+        first = ticks.groupBy("product_id").agg(
+            F.min("trade_id").alias("trade_id"),
+            F.min_by("time", "trade_id").alias("time"),
+            F.min_by(price, "trade_id").alias("price"),
+        )
+        return first.select("product_id", "trade_id", "time", "price")
+    if order != "time":
         raise ValueError(f"order must be 'trade_id' or 'time', not {order!r}")
-    row = F.struct("trade_id", "time", F.col("price").cast("double").alias("price"))
+    rank = F.struct(F.col("time").isNull(), F.col("time"), F.col("trade_id"))
+    row = F.struct("trade_id", "time", price.alias("price"))
     first = ticks.groupBy("product_id").agg(F.min_by(row, rank).alias("_b"))
     return first.select("product_id", "_b.trade_id", "_b.time", "_b.price")
 
@@ -140,7 +147,7 @@ def collapse_timestamps(ticks: DataFrame) -> DataFrame:
 def product_list(series: DataFrame) -> list[str]:
     """Sorted distinct products of a series.
 
-    The one value that reaches the driver: one short string per product,
+    The one value that reaches the Spark driver: one short string per product,
     needed to name pivot columns and pick the anchor.
     """
     rows = series.select("product_id").distinct().collect()

@@ -122,7 +122,7 @@ def observed_prices(spark: SparkSession, folder: str, product: str = HOT_PRODUCT
 
 
 def asof_nearest(spark: SparkSession, folder: str, left: str = HOT_PRODUCT, right: str = PAIR_PRODUCT) -> DataFrame:
-    s = price_series(ticks(spark, folder))
+    s = reusable(price_series(ticks(spark, folder).where(F.col("product_id").isin(left, right))))
     lhs = s.where(F.col("product_id") == left).select("time", "price")
     rhs = s.where(F.col("product_id") == right).select("time", "price")
     return asof.asof_nearest(lhs, rhs, on="time", values=["price"])
