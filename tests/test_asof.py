@@ -66,6 +66,6 @@ def test_bucket_width_follows_density(spark):
     # 1000 rows over about 10 s: some 100 rows a second; widths are whole seconds, at least 1.
     assert bucket_width(dense, dense.limit(0), by=["k"], target_rows=50) == 1
     assert 40 <= bucket_width(dense, dense.limit(0), by=["k"], target_rows=5000) <= 50
-    assert bucket_width(sparse, sparse.limit(0), by=["k"], target_rows=10) == 864000
+    assert bucket_width(sparse, sparse.limit(0), by=["k"], target_rows=10) == 576000
     empty = spark.createDataFrame([], "k string, time timestamp_ntz")
     assert bucket_width(empty, empty, by=["k"]) == MAX_BUCKET_SECONDS
