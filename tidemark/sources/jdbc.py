@@ -26,6 +26,28 @@ def create_table_ddl(table: str) -> str:
     return f"CREATE TABLE {table} ({cols}, PRIMARY KEY (product_id, trade_id))"
 
 
+def jdbc_execute(spark: SparkSession, url: str, statement: str, properties: Mapping[str, str] | None = None) -> None:
+    """Run one DDL statement over JDBC from the Spark driver (DataFrame writes cannot declare keys)."""
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in dict(properties or {}).items():
+        props.setProperty(k, v)
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        stmt = conn.createStatement()
+        try:
+            stmt.execute(statement)
+        finally:
+            stmt.close()
+    finally:
+        conn.close()
+
+
+def create_keyed_table(spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None) -> None:
+    """Create the table with the exchange's column types and primary key ``(product_id, trade_id)``."""
+    jdbc_execute(spark, url, create_table_ddl(table), properties)
+
+
 def jdbc_append(rows: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None,
                 batch_rows: int = 1000) -> None:
     """Append ticks to an existing keyed table; a stored key makes the insert fail."""
