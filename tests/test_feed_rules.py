@@ -211,3 +211,24 @@ def test_session_summary(spark, case):
                      c["frames"], c["accepted"], c["dropped"], *[c[x] for x in reasons]))
     got = [tuple(x) for x in feed.session_summary(spark, folder).collect()]
     assert rows_match(got, want) == (True, "ok")
+
+
+def test_ingest_lag(spark, case):
+    folder, outcomes, _, _ = case
+    received = pd.read_parquet(f"{folder}/feed_frames.parquet").drop_duplicates("frame_id").set_index("frame_id")["received_at"]
+    groups = collections.defaultdict(list)
+    for r, outcome, f in outcomes:
+        if outcome == "accepted":
+            t = ref.to_time(f["time"])
+            delay = (received[r.frame_id].to_pydatetime() - t).total_seconds()
+            groups[(f["product_id"], t.replace(minute=0, second=0, microsecond=0))].append(delay)
+    got = {(r["product_id"], r["hour"]): r for r in feed.ingest_lag(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for key, delays in groups.items():
+        row = got[key]
+        assert row["ticks"] == len(delays)
+        assert row["max_delay_s"] == pytest.approx(max(delays), abs=1e-6)
+        assert row["late_ticks"] == sum(d > 60 for d in delays)
+        assert min(delays) - 1e-6 <= row["p50_delay_s"] <= row["p90_delay_s"] <= row["p99_delay_s"] <= max(delays) + 1e-6
+        if len(delays) == 1:
+            assert row["p50_delay_s"] == pytest.approx(delays[0], abs=1e-6)

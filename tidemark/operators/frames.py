@@ -150,14 +150,16 @@ def _any(conds: list[Column]) -> Column:
     return out
 
 
-def classify_frames(frames: DataFrame, sessions: DataFrame, pairs: DataFrame) -> DataFrame:
+def classify_frames(frames: DataFrame, sessions: DataFrame, pairs: DataFrame,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
     """Every frame with its outcome: ``status``, ``reason`` and the typed columns.
 
-    Columns: ``frame_id, session_id, value, status, reason`` and the fifteen
-    tick columns in table types (filled for accepted frames).  Not deduplicated:
-    callers deduplicate the accepted or rejected part they keep.
+    Columns: ``frame_id, session_id, value``, any ``carry`` frame columns,
+    ``status, reason`` and the fifteen tick columns in table types (filled for
+    accepted frames).  Not deduplicated: callers deduplicate the accepted or
+    rejected part they keep.
     """
-    f = _fields(frames, ("frame_id", "session_id", "value"))
+    f = _fields(frames, ("frame_id", "session_id", "value") + tuple(carry))
     f = with_request(f, sessions)
     subscribed = subscribed_products(pairs, TICKER).withColumnRenamed("product_id", "_product_id")
     f = f.join(subscribed, ["request_id", "_product_id"], "left")
@@ -179,8 +181,8 @@ def classify_frames(frames: DataFrame, sessions: DataFrame, pairs: DataFrame) ->
         .when(too_long, F.lit(TOO_LONG))
         .otherwise(F.lit(ACCEPTED))
     )
-    return f.select("frame_id", "session_id", "value", outcome.alias("_outcome"), *_typed(T.FloatType())).select(
-        "frame_id", "session_id", "value",
+    return f.select("frame_id", "session_id", "value", *carry, outcome.alias("_outcome"), *_typed(T.FloatType())).select(
+        "frame_id", "session_id", "value", *carry,
         F.when(F.col("_outcome").isin(ACCEPTED, DROPPED), F.col("_outcome")).otherwise(F.lit(REJECTED)).alias("status"),
         F.when(~F.col("_outcome").isin(ACCEPTED, DROPPED), F.col("_outcome")).alias("reason"),
         *TICK_FIELDS,

@@ -128,3 +128,35 @@ def session_summary(spark: SparkSession, folder: str) -> DataFrame:
         "session_id", "request_id", "client", "frames", "accepted", "dropped",
         "malformed", "required_field", "failed_cast", "bad_time", "too_long",
     )
+
+
+def ingest_lag(spark: SparkSession, folder: str, late_after_s: float = 60.0) -> DataFrame:
+    """Arrival delay of accepted feed ticks per product and trade hour.
+
+    Delay is the frame's arrival time minus the trade time, in seconds.  One row
+    per product and hour of trade time (zone-free): accepted ticks, approximate
+    50th/90th/99th percentile delay (bounded memory per group, so a hot
+    product-hour costs no more than any other), the largest delay, and the ticks
+    arriving more than ``late_after_s`` seconds after their trade.
+    """
+    classified = fr.classify_frames(
+        landed_frames(spark, folder), feed_sessions(spark, folder),
+        subscription.subscription_pairs(subscriptions(spark, folder)), carry=("received_at",),
+    )
+    accepted = classified.where(F.col("status") == fr.ACCEPTED).select(
+        "frame_id", "product_id", "time", "received_at").dropDuplicates(["frame_id"])
+    delay = (F.col("received_at") - F.col("time")).cast("decimal(20,6)").cast("double")
+    hour = F.make_timestamp_ntz(F.year("time"), F.month("time"), F.dayofmonth("time"), F.hour("time"),
+                                F.lit(0), F.lit(0))
+    quantiles = F.percentile_approx(delay, [0.5, 0.9, 0.99], 10000)
+    per = accepted.groupBy("product_id", hour.alias("hour")).agg(
+        F.count("*").alias("ticks"),
+        quantiles.alias("_q"),
+        F.max(delay).alias("max_delay_s"),
+        F.count(F.when(delay > late_after_s, 1)).alias("late_ticks"),
+    )
+    return per.select(
+        "product_id", "hour", "ticks",
+        F.col("_q")[0].alias("p50_delay_s"), F.col("_q")[1].alias("p90_delay_s"), F.col("_q")[2].alias("p99_delay_s"),
+        "max_delay_s", "late_ticks",
+    )
