@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.frames import (
-    ACCEPTED, DROPPED, accepted_ticks, classify_frames, rejected_frames, require_complete,
+    ACCEPTED, DROPPED, REJECTED, accepted_ticks, classify_frames, rejected_frames, require_complete,
 )
 from tidemark.operators.keys import choose_per_key, duplicate_key_check, raise_on_duplicates
 from tidemark.operators.subscription import subscription_pairs
@@ -76,6 +76,8 @@ class TickIngest:
             F.min(F.when(accepted, F.col("trade_id"))).alias("tlo"),
             F.max(F.when(accepted, F.col("trade_id"))).alias("thi"),
             F.collect_set(F.when(accepted, F.col("product_id"))).alias("products"),
+            F.count(F.when(accepted, 1)).alias("accepted"),
+            F.count(F.when(F.col("status") == REJECTED, 1)).alias("rejected"),
         ).collect()[0]
         return row.asDict()
 
@@ -100,7 +102,10 @@ class TickIngest:
             if self.on_duplicate == ERROR:
                 raise_on_duplicates(duplicate_key_check(accepted, self.table.rows()))
             stats = self.batch_stats(classified)
-            self.rejects.append_new(rejected_frames(classified), stats["lo"], stats["hi"])
+            if stats["rejected"]:
+                self.rejects.append_new(rejected_frames(classified), stats["lo"], stats["hi"])
+            if not stats["accepted"]:
+                return
             if self.on_duplicate == ERROR:
                 self.table.append(accepted.select(*TICK_FIELDS))
                 return
@@ -164,7 +169,8 @@ class BoundedIngest(TickIngest):
         new = None
         try:
             stats = self.batch_stats(classified)
-            self.rejects.append_new(rejected_frames(classified), stats["lo"], stats["hi"])
+            if stats["rejected"]:
+                self.rejects.append_new(rejected_frames(classified), stats["lo"], stats["hi"])
             waiting = self._pending().collect()
             products = set(stats["products"]) | {r["product_id"] for r in waiting}
             trades = [t for t in [stats["tlo"], stats["thi"]] + [r["trade_id"] for r in waiting] if t is not None]
