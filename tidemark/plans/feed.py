@@ -67,7 +67,7 @@ def parse_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Ticker frames' time texts and the zone-less timestamps they denote."""
     from tidemark.functions.times import parse_event_time as to_time
 
-    parsed = fr.parse_frames(landed_frames(spark, folder), literal_numbers=False)
+    parsed = fr.parse_frames(landed_frames(spark, folder))
     tick = parsed.where(~F.col("malformed") & (F.col("type") == fr.TICKER) & F.col("time").isNotNull())
     return tick.select("frame_id", F.col("time").alias("time_text"), to_time(F.col("time")).alias("time"))
 
