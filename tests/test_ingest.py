@@ -148,3 +148,27 @@ def test_layout_reads_back_original_values(spark, folder, run):
     parts = spark.table(f"{db}.ticks").select("product_part", "trade_date").distinct()
     assert parts.where("trade_date IS NULL").count() >= 1
     assert multiset(table.rows()) == multiset(stored_ticks(spark, folder))
+
+
+def test_sessions_opened_later_are_seen(spark, run):
+    """Made-up frames of a session that appears after the ingest was set up."""
+    import datetime as dt
+    import json
+
+    db, tmp = run
+    sessions_dir = f"{tmp}/sessions"
+    cols = "session_id bigint, request_id bigint, client string"
+    spark.createDataFrame([(1, 7, "stream-receiver")], cols).write.parquet(sessions_dir)
+    subs = spark.createDataFrame(
+        [(7, "subscribe", ["BTC-USD"], [("ticker", None)])],
+        "request_id bigint, type string, product_ids array<string>, "
+        "channels array<struct<name string, product_ids array<string>>>")
+    table, rejects = tables(spark, None, db, load=False)
+    ingest = TickIngest(spark, lambda: spark.read.parquet(sessions_dir), subs, table, rejects)
+    spark.createDataFrame([(2, 7, "batch-client")], cols).write.mode("append").parquet(sessions_dir)
+    tick = {"type": "ticker", "sequence": 1, "product_id": "BTC-USD", "price": "1.5",
+            "time": "2024-01-01T00:00:00Z", "trade_id": 99}
+    frames = spark.createDataFrame([(10, 2, dt.datetime(2024, 1, 1), json.dumps(tick))],
+                                   "frame_id bigint, session_id bigint, received_at timestamp_ntz, value string")
+    ingest.process(frames)
+    assert [(r["product_id"], r["trade_id"]) for r in table.rows().collect()] == [("BTC-USD", 99)]

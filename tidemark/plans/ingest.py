@@ -2,7 +2,8 @@
 
 The tables are catalog tables (``TickTable``, ``RejectsTable``); sources are
 the stored frames, sessions and subscriptions, or a landing folder of frame
-files for the streaming jobs.
+files for the streaming jobs.  Sessions and subscriptions may be given as
+functions returning DataFrames, re-read for every micro-batch.
 """
 
 from __future__ import annotations

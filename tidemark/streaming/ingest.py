@@ -20,6 +20,8 @@ against stored keys reads only the batch's products and trade-number ranges
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,19 +44,23 @@ ERROR = "error"
 class TickIngest:
     """The micro-batch step of ingest, bound to its tables and subscription data.
 
-    ``on_duplicate``: ``"skip"`` keeps the stored row, or among new frames the
-    lowest sequence then the lowest frame_id; ``"error"`` raises
-    ``DuplicateKeyError`` and writes nothing.  ``strict`` requires all fifteen
-    fields in every ticker frame.
+    ``sessions`` and ``subscriptions`` are DataFrames, or functions returning
+    them; functions are called again for every micro-batch, so connections
+    opened while a stream runs are seen (a DataFrame read from files keeps the
+    file listing it was created with).  ``on_duplicate``: ``"skip"`` keeps the
+    stored row, or among new frames the lowest sequence then the lowest
+    frame_id; ``"error"`` raises ``DuplicateKeyError`` and writes nothing.
+    ``strict`` requires all fifteen fields in every ticker frame.
     """
 
-    def __init__(self, spark: SparkSession, sessions: DataFrame, subscriptions: DataFrame,
+    def __init__(self, spark: SparkSession, sessions: DataFrame | Callable[[], DataFrame],
+                 subscriptions: DataFrame | Callable[[], DataFrame],
                  table: TickTable, rejects: RejectsTable, on_duplicate: str = SKIP, strict: bool = False):
         if on_duplicate not in (SKIP, ERROR):
             raise ValueError("on_duplicate must be 'skip' or 'error'")
         self.spark = spark
-        self.sessions = sessions.select("session_id", "request_id")
-        self.pairs = subscription_pairs(subscriptions)
+        self._sessions = sessions if callable(sessions) else (lambda: sessions)
+        self._subscriptions = subscriptions if callable(subscriptions) else (lambda: subscriptions)
         self.table = table
         self.rejects = rejects
         self.on_duplicate = on_duplicate
@@ -89,6 +95,14 @@ class TickIngest:
             return self.table.keys_near(trade_range=(tlo, thi))
         return self.table.keys_near(products=sorted(products), trade_range=(tlo, thi))
 
+    @property
+    def sessions(self) -> DataFrame:
+        return self._sessions().select("session_id", "request_id")
+
+    @property
+    def pairs(self) -> DataFrame:
+        return subscription_pairs(self._subscriptions())
+
     def classify(self, frames: DataFrame) -> DataFrame:
         return classify_frames(frames, self.sessions, self.pairs)
 
