@@ -106,11 +106,21 @@ class TickIngest:
     def classify(self, frames: DataFrame) -> DataFrame:
         return classify_frames(frames, self.sessions, self.pairs)
 
+    def classify_kept(self, frames: DataFrame) -> DataFrame:
+        """Classified frames worth keeping for the step, cached while it runs.
+
+        Dropped frames (order book, heartbeats, unsubscribed products) are left
+        out and the raw text is kept only for rejected frames, so large
+        snapshots never sit in the cache.
+        """
+        classified = self.classify(frames).where(F.col("status") != DROPPED)
+        return classified.withColumn("value", F.when(F.col("status") == REJECTED, F.col("value"))).persist()
+
     def process(self, frames: DataFrame, epoch_id: int | None = None) -> None:
         """Ingest one batch of frames (``frame_id, session_id, value``)."""
         if self.strict:
             require_complete(frames)
-        classified = self.classify(frames).persist()
+        classified = self.classify_kept(frames)
         try:
             accepted = accepted_ticks(classified)
             if self.on_duplicate == ERROR:
@@ -179,7 +189,7 @@ class BoundedIngest(TickIngest):
     def process(self, frames: DataFrame, epoch_id: int | None = None) -> None:
         if self.strict:
             require_complete(frames)
-        classified = self.classify(frames).persist()
+        classified = self.classify_kept(frames)
         new = None
         try:
             stats = self.batch_stats(classified)
