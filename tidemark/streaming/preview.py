@@ -26,15 +26,20 @@ def stream_preview(ticks: DataFrame, n: int = 10, checkpoint: str | None = None,
 
 
 def collect_preview(ticks: DataFrame, table: str, checkpoint: str, n: int = 10,
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True, echo: bool = True) -> StreamingQuery:
     """Keep the first ``n`` ticks (by frame_id) of each micro-batch in a table.
 
     The same view as ``stream_preview``, for dashboards and checks that read a
-    table rather than a console.
+    table rather than a console; with ``echo`` the rows are also printed.
     """
     def keep_first(batch: DataFrame, epoch_id: int) -> None:
-        first = batch.orderBy("frame_id").limit(n).withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
-        first.write.mode("append").saveAsTable(table)
+        first = batch.orderBy("frame_id").limit(n).withColumn("batch_id", F.lit(epoch_id).cast("bigint")).persist()
+        try:
+            if echo:
+                first.show(n, truncate=False)
+            first.write.mode("append").saveAsTable(table)
+        finally:
+            first.unpersist()
 
     writer = ticks.writeStream.foreachBatch(keep_first).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
