@@ -133,3 +133,31 @@ def test_observed_prices_equals_wide_column(spark, sf001):
     direct = analysis.observed_prices(spark, sf001)
     assert from_wide.count() == direct.count()
     assert from_wide.exceptAll(direct).count() == 0
+
+
+def test_round_to_wider_multiples(spark):
+    # (seconds after BASE, width, expected multiple of the width)
+    cases = [(7.5, 5, 10), (12.5, 5, 10), (2.5, 5, 0), (7.499999, 5, 5), (90.0, 60, 120), (30.0, 60, 0),
+             (0.5, 1, 0), (1.5, 1, 2)]
+    from tidemark.functions.times import round_time
+
+    epoch = dt.datetime(1970, 1, 1)
+    for s, width, want in cases:
+        t = epoch + dt.timedelta(seconds=s)
+        got = spark.createDataFrame([(t,)], "time timestamp_ntz").select(round_time("time", width)).collect()[0][0]
+        assert got == epoch + dt.timedelta(seconds=want), (s, width)
+
+
+def test_enforce_key_modes(spark):
+    from tidemark.operators.keys import DuplicateKeyError, enforce_key
+
+    cols = "product_id string, trade_id int, sequence bigint, frame_id bigint"
+    accepted = spark.createDataFrame([("A", 1, 5, 10), ("A", 1, 3, 11), ("A", 2, None, 12), ("B", 1, 1, 13)], cols)
+    stored = spark.createDataFrame([("B", 1)], "product_id string, trade_id int")
+    rows = enforce_key(accepted.select("*", *[F.lit(None).cast("string").alias(c) for c in
+                                              ["type", "price", "open_24h", "volume_24h", "low_24h", "high_24h",
+                                               "volume_30d", "best_bid", "best_ask", "side", "time", "last_size"]]),
+                       stored)
+    assert sorted((r["product_id"], r["trade_id"], r["frame_id"]) for r in rows.collect()) == [("A", 1, 11), ("A", 2, 12)]
+    with pytest.raises(DuplicateKeyError):
+        enforce_key(accepted, stored, "error")

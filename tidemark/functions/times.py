@@ -39,21 +39,34 @@ def parse_event_time(text: Column | str) -> Column:
     return F.when(t.rlike(EVENT_TIME_PATTERN), wall_clock.try_cast("timestamp_ntz"))
 
 
-def round_to_second(time: Column | str) -> Column:
-    """Round to the nearest whole second, exact halves to the even second.
-
-    Seconds are counted from 1970-01-01 00:00:00: the exact decimal seconds
-    since then are rounded half-to-even, and the difference (at most half a
-    second) is added back as an interval.  Only zone-free arithmetic is used,
-    so the session time zone, daylight-saving gaps included, cannot shift it.
-    ``:00.5`` gives ``:00``, ``:01.5`` gives ``:02``, ``:02.5`` gives ``:02``.
+def round_time(time: Column | str, seconds: int = 1) -> Column:
+    """Round to the nearest multiple of ``seconds``, exact halves to the even multiple.
+
+    Multiples are counted from 1970-01-01 00:00:00.  The time is taken as exact
+    integer microseconds since then; quotient and remainder decide the
+    direction, and the difference (at most half the width) is added back as an
+    interval.  Only zone-free arithmetic is used, so the session time zone,
+    daylight-saving gaps included, cannot shift it.  With whole seconds,
+    ``:00.5`` gives ``:00``, ``:01.5`` gives ``:02`` and ``:02.5`` gives ``:02``.
     """
+    if seconds <= 0:
+        raise ValueError("seconds must be positive")
     t = _col(time)
-    exact = (t - epoch_ntz()).cast("decimal(20,6)")
-    shift = (F.bround(exact, 0) - exact).cast("decimal(18,6)")
+    width = F.lit(seconds * 1_000_000).cast("bigint")
+    micros = ((t - epoch_ntz()).cast("decimal(20,6)") * 1_000_000).cast("bigint")
+    quotient = F.floor(micros / width).cast("bigint")
+    twice_rest = (micros - quotient * width) * 2
+    up = (twice_rest > width) | ((twice_rest == width) & (F.pmod(quotient, F.lit(2)) == 1))
+    target = (quotient + F.when(up, 1).otherwise(0)) * width
+    shift = ((target - micros).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
     return t + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), shift)
 
 
+def round_to_second(time: Column | str) -> Column:
+    """Round to the nearest whole second, exact halves to the even second."""
+    return round_time(time, 1)
+
+
 def seconds_since_epoch(time: Column | str) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 (floored), as bigint, for bucketing."""
     t = _col(time)

@@ -201,6 +201,12 @@ def rejected_frames(classified: DataFrame) -> DataFrame:
     return rej.dropDuplicates(["frame_id"])
 
 
+def conform(frames: DataFrame, sessions: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the table's rules at once: ``(accepted ticks, rejected frames)``."""
+    classified = classify_frames(frames, sessions, pairs)
+    return accepted_ticks(classified), rejected_frames(classified)
+
+
 def conform_ticks(frames: DataFrame, sessions: DataFrame, pairs: DataFrame) -> DataFrame:
     """Ticks that may be stored: subscribed, decodable ticker frames in table types.
 

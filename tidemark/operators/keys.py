@@ -68,3 +68,18 @@ def raise_on_duplicates(duplicates: DataFrame) -> None:
             f"duplicate key (product_id={r['product_id']!r}, trade_id={r['trade_id']}): "
             f"{r['frames']} accepted frame(s), already stored: {r['stored']}"
         )
+
+
+def enforce_key(accepted: DataFrame, stored: DataFrame, on_duplicate: str = "skip") -> DataFrame:
+    """Rows an append may write without repeating a key.
+
+    ``"skip"``: one row per new key (``enforce_key_skip``).  ``"error"``: every
+    accepted row, after raising ``DuplicateKeyError`` if any key repeats among
+    them or is already stored - a plain insert into a keyed table.
+    """
+    if on_duplicate == "skip":
+        return enforce_key_skip(accepted, stored)
+    if on_duplicate == "error":
+        raise_on_duplicates(duplicate_key_check(accepted, stored))
+        return accepted
+    raise ValueError("on_duplicate must be 'skip' or 'error'")

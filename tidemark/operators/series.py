@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidemark.functions.times import round_to_second
+from tidemark.functions.times import round_time as round_to, round_to_second
 
 
 def _clean(c: Column) -> Column:
@@ -38,9 +38,9 @@ def distinct_products(ticks: DataFrame) -> DataFrame:
     return ticks.select("product_id").distinct()
 
 
-def round_time(ticks: DataFrame, time_col: str = "time", out: str = "time_s") -> DataFrame:
-    """Add ``time_s``: the time rounded to the nearest second, halves to even."""
-    return ticks.withColumn(out, round_to_second(F.col(time_col)))
+def round_time(ticks: DataFrame, time_col: str = "time", out: str = "time_s", seconds: int = 1) -> DataFrame:
+    """Add ``time_s``: the time rounded to the nearest ``seconds``, halves to even."""
+    return ticks.withColumn(out, round_to(F.col(time_col), seconds))
 
 
 def first_tick(ticks: DataFrame, order: str = "trade_id") -> DataFrame:
