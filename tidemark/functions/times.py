@@ -52,6 +52,12 @@ def round_time(time: Column | str, seconds: int = 1) -> Column:
     if seconds <= 0:
         raise ValueError("seconds must be positive")
     t = _col(time)
+    if seconds == 1:
+        # Whole seconds: half-to-even rounding of the exact decimal seconds is
+        # the same rule and the cheaper expression.
+        exact = (t - epoch_ntz()).cast("decimal(20,6)")
+        shift = (F.bround(exact, 0) - exact).cast("decimal(18,6)")
+        return t + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), shift)
     width = F.lit(seconds * 1_000_000).cast("bigint")
     micros = ((t - epoch_ntz()).cast("decimal(20,6)") * 1_000_000).cast("bigint")
     quotient = F.floor(micros / width).cast("bigint")
