@@ -123,9 +123,11 @@ class TickIngest:
         classified = self.classify_kept(frames)
         try:
             accepted = accepted_ticks(classified)
-            if self.on_duplicate == ERROR:
-                raise_on_duplicates(duplicate_key_check(accepted, self.table.rows()))
             stats = self.batch_stats(classified)
+            stored = self.stored_keys_near(stats["products"], stats["tlo"], stats["thi"])
+            if self.on_duplicate == ERROR:
+                # Checked before anything is written: a repeat leaves both tables as they were.
+                raise_on_duplicates(duplicate_key_check(accepted, stored))
             if stats["rejected"]:
                 self.rejects.append_new(rejected_frames(classified), stats["lo"], stats["hi"])
             if not stats["accepted"]:
@@ -133,7 +135,6 @@ class TickIngest:
             if self.on_duplicate == ERROR:
                 self.table.append(accepted.select(*TICK_FIELDS))
                 return
-            stored = self.stored_keys_near(stats["products"], stats["tlo"], stats["thi"])
             new = choose_per_key(accepted).join(stored, list(KEY), "left_anti")
             self.table.append(new.select(*TICK_FIELDS))
         finally:
