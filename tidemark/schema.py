@@ -22,16 +22,11 @@ MEASURES = (
     "best_bid", "best_ask", "last_size",
 )
 
-TEXT_FIELDS = ("type", "product_id", "side")
-
 KEY = ("product_id", "trade_id")
 
 # Longest product_id and side the table accepts (varchar(10)).
 MAX_TEXT_LENGTH = 10
 
-# Fields an ingest cannot do without; the rest may be absent and become null.
-REQUIRED_FIELDS = ("type", "product_id", "trade_id", "time")
-
 
 def _field_type(name: str, measure_type: T.DataType) -> T.DataType:
     if name in MEASURES:
