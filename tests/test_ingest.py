@@ -172,3 +172,28 @@ def test_sessions_opened_later_are_seen(spark, run):
                                    "frame_id bigint, session_id bigint, received_at timestamp_ntz, value string")
     ingest.process(frames)
     assert [(r["product_id"], r["trade_id"]) for r in table.rows().collect()] == [("BTC-USD", 99)]
+
+
+def test_console_preview_runs(spark, folder, run):
+    from tidemark.streaming.preview import preview_ticks, stream_preview
+
+    db, tmp = run
+    land(spark, folder, f"{tmp}/landing", files=2)
+    ticks = preview_ticks(frame_stream(spark, f"{tmp}/landing", 1), feed_sessions(spark, folder),
+                          subscriptions(spark, folder))
+    query = stream_preview(ticks, n=3, checkpoint=f"{tmp}/preview-checkpoint")
+    try:
+        query.processAllAvailable()
+        assert sum(p["numInputRows"] for p in query.recentProgress) == landed_frames(spark, folder).count()
+    finally:
+        query.stop()
+
+
+def test_conform_returns_both_sides(spark, folder):
+    from tidemark.operators.frames import conform
+    from tidemark.operators.subscription import subscription_pairs
+
+    accepted, rejected = conform(landed_frames(spark, folder), feed_sessions(spark, folder),
+                                 subscription_pairs(subscriptions(spark, folder)))
+    assert multiset(accepted) == multiset(feed.conform_ticks(spark, folder))
+    assert multiset(rejected) == multiset(feed.tick_rejects(spark, folder))
