@@ -25,20 +25,21 @@ def brute(left, right):
     return out
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=30, deadline=None)
 @given(
     left=st.lists(st.tuples(st.sampled_from("ab"), st.one_of(st.none(), st.integers(0, 4000))), max_size=12),
     right=st.lists(st.tuples(st.sampled_from("abc"), st.integers(0, 4000)), max_size=12, unique_by=lambda x: x),
     width=st.sampled_from([1, 7, 60, 100000]),
+    fanout=st.sampled_from([2, 3, 1024]),
 )
-def test_matches_brute_force(spark, left, right, width):
+def test_matches_brute_force(spark, left, right, width, fanout):
     # Times are in units of 250 ms so that exact ties and half-way points occur.
     ts = lambda n: None if n is None else BASE + dt.timedelta(milliseconds=250 * n)
     lrows = [(k, ts(n)) for k, n in left]
     rrows = [(k, ts(n), float(n)) for k, n in right]
     ldf = spark.createDataFrame(lrows, "k string, time timestamp_ntz")
     rdf = spark.createDataFrame(rrows, "k string, time timestamp_ntz, price double")
-    got = [tuple(r) for r in asof_nearest(ldf, rdf, by=["k"], bucket_seconds=width).collect()]
+    got = [tuple(r) for r in asof_nearest(ldf, rdf, by=["k"], bucket_seconds=width, fanout=fanout).collect()]
     assert rows_match(got, brute(lrows, rrows)) == (True, "ok")
 
 
@@ -69,3 +70,13 @@ def test_bucket_width_follows_density(spark):
     assert bucket_width(sparse, sparse.limit(0), by=["k"], target_rows=10) == 576000
     empty = spark.createDataFrame([], "k string, time timestamp_ntz")
     assert bucket_width(empty, empty, by=["k"]) == MAX_BUCKET_SECONDS
+
+
+def test_far_carries_cross_super_buckets(spark):
+    """Matches many empty buckets away, across super-buckets, in both directions."""
+    lefts = [(BASE + dt.timedelta(seconds=s),) for s in (0, 50, 500, 999)]
+    rights = [(BASE + dt.timedelta(seconds=s), float(s)) for s in (10, 990)]
+    ldf = spark.createDataFrame(lefts, "time timestamp_ntz")
+    rdf = spark.createDataFrame(rights, "time timestamp_ntz, price double")
+    got = {r["time"]: r["price_right"] for r in asof_nearest(ldf, rdf, bucket_seconds=1, fanout=2).collect()}
+    assert [got[t] for (t,) in lefts] == [10.0, 10.0, 10.0, 990.0]

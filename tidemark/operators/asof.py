@@ -12,9 +12,10 @@ composition of built-in operators that stays linear and spreads a hot key:
    Spark would recompute for every row).  Right rows sort first at equal
    times, so an exact match counts.
 3. A summary with one row per ``(by, bucket)`` - buckets holding only left rows
-   included - gives each bucket's first and last right row; two running
-   windows over that small table carry the nearest right rows in from earlier
-   and later buckets.
+   included - gives each bucket's first and last right row; running windows
+   over that small table, in two levels (buckets within super-buckets, then
+   super-buckets), carry the nearest right rows in from earlier and later
+   buckets without any task holding every bucket of a key.
 4. The carries are joined back, and the nearer candidate is taken; an equal
    distance takes the earlier row.  There is no distance limit.
 
@@ -37,6 +38,8 @@ from tidemark.operators.series import product_list
 # width is chosen from the data.
 TARGET_BUCKET_ROWS = 100_000
 MAX_BUCKET_SECONDS = 366 * 86400
+# Buckets per super-bucket in the two-level carry scan.
+CARRY_FANOUT = 1024
 
 
 def bucket_width(left: DataFrame, right: DataFrame, on: str = "time", by: Sequence[str] = (),
@@ -68,6 +71,7 @@ def asof_nearest(
     values: Sequence[str] = ("price",),
     suffix: str = "_right",
     bucket_seconds: int | None = None,
+    fanout: int = CARRY_FANOUT,
 ) -> DataFrame:
     """Left as-of join to the right row nearest in ``on``, either direction.
 
@@ -129,14 +133,7 @@ def asof_nearest(
         F.when(F.col("_lt").isNotNull(), F.struct(F.col("_lt").alias("t"), *[F.col(f"_lv_{v}").alias(v) for v in values])).alias("_last"),
         F.when(F.col("_ft").isNotNull(), F.struct(F.col("_ft").alias("t"), *[F.col(f"_fv_{v}").alias(v) for v in values])).alias("_first"),
     )
-    before = (Window.unboundedPreceding, -1)
-    c_prev = Window.partitionBy(*by).orderBy(F.col("_b").asc()).rowsBetween(*before)
-    c_next = Window.partitionBy(*by).orderBy(F.col("_b").desc()).rowsBetween(*before)
-    carries = summary.where(F.col("_b").isNotNull()).select(
-        *part, "_lefts",
-        F.last("_last", ignorenulls=True).over(c_prev).alias("_cprev"),
-        F.last("_first", ignorenulls=True).over(c_next).alias("_cnext"),
-    ).where(F.col("_lefts") > 0).drop("_lefts")
+    carries = _carries(summary, by, fanout).where(F.col("_lefts") > 0).drop("_lefts")
 
     matched = scanned.where(F.col("_side") == 0).join(carries, part, "left")
     prev = F.coalesce(F.col("_prev"), F.col("_cprev"))
@@ -157,6 +154,44 @@ def asof_nearest(
     )
 
 
+def _carries(summary: DataFrame, by: list[str], fanout: int) -> DataFrame:
+    """For each (by, bucket): the last right row of earlier buckets and the first of later ones.
+
+    A two-level scan, so no task ever holds all buckets of a key: buckets are
+    grouped into super-buckets of ``fanout``; running windows inside each
+    super-bucket (spread over tasks) give the carries from nearby buckets, and
+    the same windows over a summary with one row per super-bucket give the
+    carries from earlier and later super-buckets.
+    """
+    if fanout < 2:
+        raise ValueError("fanout must be at least 2")
+    before = (Window.unboundedPreceding, -1)
+    level = summary.where(F.col("_b").isNotNull()).withColumn("_sb", F.floor(F.col("_b") / fanout).cast("bigint"))
+    inner = by + ["_sb"]
+    w_prev = Window.partitionBy(*inner).orderBy(F.col("_b").asc()).rowsBetween(*before)
+    w_next = Window.partitionBy(*inner).orderBy(F.col("_b").desc()).rowsBetween(*before)
+    near = level.select(
+        *by, "_b", "_sb", "_lefts",
+        F.last("_last", ignorenulls=True).over(w_prev).alias("_nprev"),
+        F.last("_first", ignorenulls=True).over(w_next).alias("_nnext"),
+    )
+    # Buckets never overlap in time, so the greatest struct (ordered by its time
+    # first) is the super-bucket's last right row and the least its first.
+    outer = level.groupBy(*inner).agg(F.max("_last").alias("_last"), F.min("_first").alias("_first"))
+    o_prev = Window.partitionBy(*by).orderBy(F.col("_sb").asc()).rowsBetween(*before)
+    o_next = Window.partitionBy(*by).orderBy(F.col("_sb").desc()).rowsBetween(*before)
+    far = outer.select(
+        *inner,
+        F.last("_last", ignorenulls=True).over(o_prev).alias("_fprev"),
+        F.last("_first", ignorenulls=True).over(o_next).alias("_fnext"),
+    )
+    return near.join(far, inner, "left").select(
+        *by, "_b", "_lefts",
+        F.coalesce(F.col("_nprev"), F.col("_fprev")).alias("_cprev"),
+        F.coalesce(F.col("_nnext"), F.col("_fnext")).alias("_cnext"),
+    )
+
+
 def anchor_times(series: DataFrame, anchor: str) -> DataFrame:
     """The anchor product's observation times."""
     return series.where(F.col("product_id") == F.lit(anchor)).select("time")
