@@ -202,6 +202,7 @@ def align_products(
     anchor: str | None = None,
     products: Sequence[str] | None = None,
     bucket_seconds: int | None = None,
+    fanout: int = CARRY_FANOUT,
 ) -> DataFrame:
     """Every product's price at each of the anchor's times, by nearest-time match.
 
@@ -218,5 +219,5 @@ def align_products(
         "time", F.explode(F.array(*[F.lit(p) for p in names])).alias("product_id")
     )
     aligned = asof_nearest(left, series, on="time", by=["product_id"], values=["price"],
-                           bucket_seconds=bucket_seconds)
+                           bucket_seconds=bucket_seconds, fanout=fanout)
     return aligned.select("time", "product_id", F.col("price_right").alias("price"))
