@@ -69,3 +69,11 @@ def test_keyless_as_of_is_bucketed(spark, sf001):
     windows = [line for line in plan.splitlines() if "windowspecdefinition(" in line]
     assert any(re.search(r"windowspecdefinition\(_b#\d+L?, _t#", w) for w in windows)
     assert plan.count("SinglePartition") <= 1
+
+
+def test_reusable_series_reads_the_checkpoint(spark, sf001):
+    assert spark.sparkContext.getCheckpointDir() is not None
+    series = analysis.reusable(analysis.price_series(analysis.ticks(spark, sf001)))
+    plan = executed(series)
+    assert "FileScan" not in plan and "Scan parquet" not in plan
+    assert series.count() == analysis.price_series(analysis.ticks(spark, sf001)).count()
