@@ -57,7 +57,7 @@ def minima(hashes: np.ndarray, a: np.ndarray, b: np.ndarray, block: int = 4096)
     return (low >> np.uint64(32)).astype(np.uint32)
 
 
-SIGNED = "n_shingles long, whole string, signature binary, bands array<long>"
+SIGNED = "n_shingles long, whole string, signature array<smallint>, bands array<long>"
 
 
 def _signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -74,7 +74,7 @@ def _signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             # Sorted sets are equal when these two hashes and the size are.
             whole = f"{len(s)}:{pd.util.hash_array(s).sum():x}:{(s * (s >> np.uint64(17) | np.uint64(1))).sum():x}"
             bands = (low.reshape(BANDS, ROWS) * weights).sum(axis=1, dtype=np.uint64) ^ np.arange(BANDS, dtype=np.uint64) * _MIX
-            rows.append((len(s), whole, low.astype("<u4").tobytes(), bands.view(np.int64)))
+            rows.append((len(s), whole, low.astype(np.uint16).view(np.int16), bands.view(np.int64)))
         yield pd.DataFrame(rows, columns=["n_shingles", "whole", "signature", "bands"])
 
 
@@ -82,20 +82,24 @@ def _set(texts: pd.Series) -> pd.Series:
     return pd.Series([shingles(t).view(np.int64) for t in texts])
 
 
-def _alike(left: pd.Series, right: pd.Series) -> pd.Series:
-    a, b = (np.frombuffer(b"".join(x), dtype="<u4").reshape(len(x), -1) for x in (left, right))
-    return pd.Series((a == b).mean(axis=1) if len(left) else np.zeros(0))
+def _alike(left: str, right: str) -> Column:
+    """The share of equal minima of two signatures, which estimates the similarity of their sets."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x) / (BANDS * ROWS)
+
+
+def _doubtful(percent: int) -> float:
+    """Five standard errors below the threshold: no linked pair has less alike signatures, but for one in millions."""
+    p = percent / 100
+    return p - 5 * (p * (1 - p) / (BANDS * ROWS)) ** 0.5
 
 
 def _links(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (u, v) whose full sets are at least ``percent`` per cent alike.
 
-    Signatures go first: they drop pairs over five standard errors below the threshold.
+    Signatures go first, as they are much shorter than the sets.
     """
-    p = percent / 100
-    doubtful = p - 5 * (p * (1 - p) / (BANDS * ROWS)) ** 0.5
     left, right = (signatures.select(F.col("node").alias(c), F.col("signature").alias(f"s{c}")) for c in "uv")
-    likely = pairs.join(left, "u").join(right, "v").where(F.pandas_udf(_alike, "double")("su", "sv") >= doubtful).select("u", "v")
+    likely = pairs.join(left, "u").join(right, "v").where(_alike("su", "sv") >= _doubtful(percent)).select("u", "v")
     left, right = (sets.select(F.col("node").alias(c), F.col("set").alias(f"s{c}")) for c in "uv")
     both = F.size(F.array_intersect("su", "sv"))
     return staged(likely.join(left, "u").join(right, "v")
@@ -125,24 +129,49 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = staged(texts.join(placed.select("node").distinct(), "node", "left_semi").select("node", F.pandas_udf(_set, "array<long>")("text").alias("set")))
 
     by_hub = placed.where("node > hub").select(F.col("hub").alias("u"), F.col("node").alias("v")).distinct()
-    links = _links(by_hub, nodes, sets, percent)
-    links = links.union(_links(_pairs_apart(placed, connected_components(links)), nodes, sets, percent))
+    # Most copies of a group hang on its least hub; only those that don't try their other hubs.
+    links = _links(by_hub.groupBy("v").agg(F.min("u").alias("u")).select("u", "v"), nodes, sets, percent)
+    links = links.union(_links(_between(by_hub, connected_components(links)), nodes, sets, percent))
+    links = links.union(_links(_pairs_apart(placed, connected_components(links), nodes, sets, percent), nodes, sets, percent))
     parts = classes.join(connected_components(links), "node", "left").select("whole", F.coalesce("component", "node").alias("component"))
     return (signed.select("doc_id", "n_shingles", "whole").join(parts, "whole", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def _pairs_apart(placed: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a band but no group so far.
+def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (u, v) that no group joins yet."""
+    left, right = (groups.select(F.col("node").alias(c), F.col("component").alias(f"p{c}")) for c in "uv")
+    parts = pairs.join(left, "u", "left").join(right, "v", "left")
+    return parts.where(F.coalesce("pu", "u") != F.coalesce("pv", "v")).select("u", "v")
+
+
+def _own_share(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, size, alone) of the sets that may be linked: ``alone`` counts the sequences that no other of them has."""
+    alone = (sets.select("node", F.explode("set").alias("h")).groupBy("h").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+             .where("n = 1").groupBy("node").agg(F.count("*").alias("alone")))
+    return (sets.groupBy("node").agg(F.max(F.size("set")).alias("size")).join(alone, "node", "left")
+            .select("node", "size", F.coalesce("alone", F.lit(0)).alias("alone")).where(100 * F.col("alone") <= (100 - percent) * F.col("size")))
+
+
+def _pairs_apart(placed: DataFrame, groups: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a band but no group so far, and that may be linked.
 
     One end of each is outside the band's largest group, so those ends alone probe the band.
+    In a large group of copies, each edited in its own way, most pairs share bands without
+    being linked; they are told by the sequences that each has alone, then by their
+    signatures, before they become rows.
     """
     known = placed.join(groups, "node", "left").select("band", "hub", "node", F.coalesce("component", "node").alias("part"))
     largest = (known.groupBy("band", "part").agg(F.count("*").alias("n")).groupBy("band")
                .agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-    mixed = known.join(largest, "band")
-    outside = mixed.where("part != main").select("band", F.col("node").alias("u"), F.col("part").alias("pu"))
-    inside = mixed.select("band", F.col("node").alias("v"), F.col("part").alias("pv"), "main", "hub")
-    pairs = outside.join(inside, "band").where("pu != pv AND v != hub AND u != hub AND (pv = main OR u < v)")
-    return pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+    mixed = staged(known.where("node != hub").join(largest, "band").select("band", "node", "part", "main"))
+    asked = sets.join(mixed.select("node").distinct(), "node", "left_semi")
+    both = mixed.join(staged(_own_share(asked, percent)), "node").join(nodes, "node")
+    u, v = (both.select("band", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "part", "main", "size", "alone", "bands", "signature"))) for x in "uv")
+    shared = F.least(F.col("size_u") - F.col("alone_u"), F.col("size_v") - F.col("alone_v"))
+    may = 100 * shared >= percent * (shared + F.col("alone_u") + F.col("alone_v"))
+    first = F.element_at(F.filter("bands_u", lambda b: F.array_contains("bands_v", b)), 1) == F.col("band")
+    pairs = (u.where("part_u != main_u").join(v, "band").where(F.expr("part_u != part_v AND (part_v = main_v OR node_u < node_v)"))
+             .where(may).where(first).where(_alike("signature_u", "signature_v") >= _doubtful(percent)))
+    return pairs.select(F.least("node_u", "node_v").alias("u"), F.greatest("node_u", "node_v").alias("v")).distinct()
