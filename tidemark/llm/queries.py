@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidemark.llm import languages, near_duplicates as near, quality, secrets, urls
+from tidemark.llm import languages, mixing, near_duplicates as near, packing, quality, secrets, urls
 from tidemark.plans.tables import table_path
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -56,3 +58,25 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed: by the longest site rule, else by the word rules."""
     pages = spark.read.parquet(table_path(folder, "pages"))
     return urls.judge_urls(pages, SITE_RULES, keep=("page_id",))
+
+
+def even_weights(sources: list) -> list[float]:
+    """5, 2 and 1 in turn."""
+    return [(5, 2, 1)[i % 3] for i in range(len(sources))]
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of 150 per cent of the corpus takes of each document, sources weighing 5, 2 and 1 in turn."""
+    docs = documents(spark, folder)
+    mix = mixing.plan_mix(docs, even_weights)
+    drawn = mixing.draw(docs, mix).select("row.doc_id", F.col("row.source").alias("source"), "size", "taken")
+    sources = F.broadcast(mix.sources.withColumnRenamed("source", "name"))
+    return (drawn.join(sources, F.col("source").eqNullSafe(F.col("name")))
+            .select("doc_id", "size", "source_size", "target", "taken"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents in sequences of 2048 tokens, each piece's ids given by their checksum."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack(documents(spark, folder), tokenizer)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
