@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidemark.llm import languages, mixing, near_duplicates as near, packing, quality, secrets, urls
+from tidemark.llm import languages, lines, mixing, near_duplicates as near, packing, quality, secrets, urls
 from tidemark.plans.tables import table_path
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -35,6 +35,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near.near_duplicates(documents(spark, folder))
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier one, exactly or but for one edit."""
+    return lines.drop_repeated_lines(documents(spark, folder)).select("doc_id", "n_lines", "n_dropped", "text")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language by what three quarters of the documents teach; the last quarter is held out."""
     docs = documents(spark, folder)
