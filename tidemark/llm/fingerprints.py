@@ -9,28 +9,50 @@ generalised Jaccard similarity, the sum of the lesser weights over that of the g
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
 WHITE = r"[\x20\x09-\x0D]+"
 #: Samples worked out side by side in one row, and rows per word: small expressions compile to fast code.
-LANES, ROUNDS = 8, 6
+LANES, ROUNDS = 4, 12
 SAMPLES = LANES * ROUNDS
 #: Hexadecimal digits that keep a sample.
 DIGITS = 4
+#: Cells of the tables of gamma values.
+CELLS = 256
 
 
-def _score(word: Column, log_weight: Column, sample: Column) -> Column:
-    """Logarithm of a word's score in one sample."""
-    first, second = F.xxhash64(word, sample), F.xxhash64(sample, word)
+def gamma_quantiles(shares: np.ndarray) -> np.ndarray:
+    """The values below which a Gamma(2, 1) variable falls with these probabilities."""
+    low, high = np.zeros_like(shares), np.full_like(shares, 60.0)
+    for _ in range(80):
+        middle = (low + high) / 2
+        below = -np.expm1(-middle) - middle * np.exp(-middle) < shares
+        low, high = np.where(below, middle, low), np.where(below, high, middle)
+    return high
+
+
+def _tables() -> tuple[Column, Column]:
+    """Gamma values for CELLS equal shares, and logarithms of gamma values by the fourth root of the share.
+
+    Looking draws up costs a fraction of taking logarithms.  The fourth root makes the
+    second table fine where the least scores come from.
+    """
+    rates = gamma_quantiles((np.arange(CELLS) + 0.5) / CELLS)
+    roots = np.maximum(np.arange(CELLS + 1), 0.5) / CELLS
+    logs = np.log(gamma_quantiles(np.minimum(roots**4, 1 - 1e-9)))
+    return F.lit([round(float(x), 6) for x in rates]), F.lit([round(float(x), 6) for x in logs])
 
-    def uniform(bits: Column, part: int) -> Column:  # one of three parts of 21 bits, between 0 and 1
-        return (F.shiftrightunsigned(bits, 21 * part).bitwiseAND((1 << 21) - 1) + 0.5) / float(1 << 21)
 
-    rate = -F.log(uniform(first, 0) * uniform(first, 1))
-    threshold = -F.log(uniform(second, 0) * uniform(second, 1))
-    shift = uniform(first, 2)
-    level = F.floor(log_weight / rate + shift)
-    return F.log(threshold) - rate * (level - shift + 1)
+def _score(word: Column, log_weight: Column, sample: Column, rates: Column, logs: Column) -> Column:
+    """Logarithm of a word's score in one sample."""
+    bits = F.xxhash64(word, sample)
+    rate = F.get(rates, bits.bitwiseAND(CELLS - 1).cast("int"))
+    shift = F.shiftrightunsigned(bits, 8).bitwiseAND((1 << 24) - 1) / float(1 << 24)
+    root = F.sqrt(F.sqrt((F.shiftrightunsigned(bits, 32) + 0.5) / float(1 << 32))) * CELLS
+    cell = root.cast("int")
+    threshold = F.get(logs, cell) + (root - cell) * (F.get(logs, cell + 1) - F.get(logs, cell))
+    return threshold - rate * (F.floor(log_weight / rate + shift) - shift + 1)
 
 
 def fingerprint_texts(docs: DataFrame, keys: tuple[str, ...], texts: tuple[str, ...]) -> DataFrame:
@@ -50,8 +72,9 @@ def fingerprint_texts(docs: DataFrame, keys: tuple[str, ...], texts: tuple[str,
              .select(*groups, "side", F.when(F.col("word") != "", F.xxhash64("word")).alias("word")))
     counted = words.groupBy(*groups, "side", "word").agg(F.log(F.count("*").cast("double")).alias("weight"))
     each = counted.withColumn("round", F.explode(F.array(*map(F.lit, range(ROUNDS)))))
+    rates, logs = _tables()
     least = each.groupBy(*groups, "side", "round").agg(
-        *(F.min(_score(F.col("word"), F.col("weight"), F.col("round") * LANES + i)).alias(f"s{i}") for i in range(LANES)))
+        *(F.min(_score(F.col("word"), F.col("weight"), F.col("round") * LANES + i, rates, logs)).alias(f"s{i}") for i in range(LANES)))
     # A word that is null stands for the text itself, so that texts without words have a row; xxhash64 skips nulls.
     digits = F.concat(*(F.right(F.lpad(F.hex(F.xxhash64(f"s{i}")), 16, "0"), F.lit(DIGITS)) for i in range(LANES)))
     rounds = least.select(*groups, "side", F.struct("round", digits.alias("digits")).alias("part"))
