@@ -79,7 +79,7 @@ def outcomes(spark):
         "request_id bigint, type string, product_ids array<string>, "
         "channels array<struct<name string, product_ids array<string>>>",
     )
-    rows = fr.classify_frames(frames, sessions, subscription_pairs(subs)).collect()
+    rows = fr.classify_frames(frames, sessions, subscription_pairs(subs), keep_other_types=True).collect()
     return {r["frame_id"]: r for r in rows}
 
 
@@ -107,6 +107,27 @@ def test_literal_number_text(spark):
     assert (row["price"], row["last_size"], row["volume_24h"]) == ("200.250", "1e-5", "7.50")
 
 
+def test_literals_are_top_level_and_may_be_huge(spark):
+    df = spark.createDataFrame([(1, '{"x":{"price":200.250,"y":[{"price":1}]},"type":"ticker","price":200.25,"last_size":1e400}')],
+                               "frame_id bigint, value string")
+    row = fr.parse_frames(df).collect()[0]
+    assert (row["price"], row["last_size"]) == ("200.25", "1e400")
+
+
+def test_a_final_newline_is_not_part_of_a_number_or_time(spark):
+    frames = spark.createDataFrame([(1, '{"type":"ticker","sequence":"5\\n","price":"1.5\\n","time":"2024-01-01T00:00:00Z\\n"}')],
+                                   "frame_id bigint, value string")
+    row = fr.decode_ticks(frames).collect()[0]
+    assert (row["sequence"], row["price"], row["time"], row["bad_fields"]) == (None, None, None, ["sequence", "price", "time"])
+
+
+def test_an_inner_carriage_return_does_not_split_a_frame(spark, tmp_path):
+    from tidemark.sources.feed import feed_source
+
+    (tmp_path / "feed.txt").write_bytes(b'{"a":\r1}\r\n{}\n')
+    assert sorted(r["value"] for r in feed_source(spark, str(tmp_path)).collect()) == ['{"a":\r1}', "{}"]
+
+
 def test_strict_mode_raises(spark):
     df = spark.createDataFrame([(1, variant(side=...))], "frame_id bigint, value string")
     with pytest.raises(fr.StrictDecodeError):

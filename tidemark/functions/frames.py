@@ -51,17 +51,31 @@ def frame_fields(value: Column | str) -> Column:
     return F.struct(ok.alias("ok"), F.when(ok, parsed.getItem(0)).alias("f"))
 
 
-def literal_number(value: Column, name: str, parsed_text: Column) -> Column:
+# An innermost object or array, quoted text inside it included.
+NESTED = r'[{\[](?:[^{}\[\]"]++|"(?:[^"\\]++|\\.)*+")*+[}\]]'
+NESTING = 4
+
+
+def top_level(value: Column) -> Column:
+    """The frame's text between its outer braces, objects and arrays down to NESTING levels cut out."""
+    inner = F.regexp_replace(value, r"^[ \t\r\n]*\{|\}[ \t\r\n]*\z", "")
+    for _ in range(NESTING):
+        inner = F.regexp_replace(inner, NESTED, "null")
+    return inner
+
+
+def literal_number(top: Column, name: str, parsed_text: Column) -> Column:
     """The field's number exactly as written in the frame, when it is a bare number.
 
     ``from_json`` renders a bare number through a double (``200.250`` becomes
-    ``200.25``).  When the field holds a bare number, its literal is cut from the
-    raw text and used instead, provided it denotes the same value as the parsed
-    text (so a nested field of the same name is never picked up).
+    ``200.25``, and ``1e400`` a quoted infinity).  When the field holds a bare number, its
+    literal is cut from ``top`` (see ``top_level``) and used instead, provided it denotes
+    the same value as the parsed text.
     """
     pattern = '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
-    raw = F.regexp_extract(value, pattern, 1)
-    same = (raw != "") & (raw.try_cast("double") == parsed_text.try_cast("double"))
+    raw = F.regexp_extract(top, pattern, 1)
+    infinite = parsed_text.isin('"Infinity"', '"-Infinity"')
+    same = (raw != "") & (infinite | (raw.try_cast("double") == parsed_text.try_cast("double")))
     # Only numeric-looking fields pay for the search through the raw text.
-    looks_numeric = F.coalesce(parsed_text.rlike(r"^-?[0-9]"), F.lit(False))
+    looks_numeric = F.coalesce(parsed_text.rlike(r"^-?[0-9]") | infinite, F.lit(False))
     return F.when(looks_numeric, F.when(same, raw).otherwise(parsed_text)).otherwise(parsed_text)

@@ -16,7 +16,7 @@ def epoch_ntz() -> Column:
 
 
 # YYYY-MM-DDTHH:MM:SS, an optional fraction of 1 to 6 digits, then an upper-case Z.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
 
 
 def _seconds(text: str) -> Column:

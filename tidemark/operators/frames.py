@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from tidemark.functions.frames import frame_fields, literal_number
+from tidemark.functions.frames import frame_fields, literal_number, top_level
 from tidemark.functions.numbers import failed_integer, failed_measure, to_integer, to_measure
 from tidemark.functions.times import parse_event_time
 from tidemark.operators.subscription import subscribed_products, with_request
@@ -43,31 +43,19 @@ TOO_LONG = "too long"
 TICKER = "ticker"
 
 
-def spread(frames: DataFrame) -> DataFrame:
-    """Frames over at least as many partitions as the cluster has cores.
-
-    Parsing is CPU-bound.  A landing folder of many files already splits into
-    many tasks and passes through untouched; a few large unsplittable files
-    (one Parquet row group each) are dealt round-robin over the cores first.
-    """
-    cores = frames.sparkSession.sparkContext.defaultParallelism
-    if frames.isStreaming or frames.rdd.getNumPartitions() >= cores:
-        return frames
-    return frames.repartition(cores)
-
-
 def parse_frames(frames: DataFrame, literal_numbers: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per frame: ``frame_id``, ``malformed`` and the fifteen fields as text.
 
     With ``literal_numbers`` a bare number keeps the text it was written with
     (``200.250`` stays ``200.250``).  ``keep`` names extra frame columns to carry.
     """
-    parsed = spread(frames).select("frame_id", *keep, "value", frame_fields("value").alias("_j"))
+    top = [top_level(F.col("value")).alias("_top")] if literal_numbers else []
+    parsed = frames.select("frame_id", *keep, frame_fields("value").alias("_j"), *top)
     cols = []
     for name in TICK_FIELDS:
         text = F.col(f"_j.f.{name}")
         if literal_numbers:
-            text = literal_number(F.col("value"), name, text)
+            text = literal_number(F.col("_top"), name, text)
         cols.append(text.alias(name))
     out = parsed.select("frame_id", *keep, (~F.col("_j.ok")).alias("malformed"), *cols)
     return out.dropDuplicates(["frame_id"])
@@ -75,7 +63,7 @@ def parse_frames(frames: DataFrame, literal_numbers: bool = True, keep: tuple[st
 
 def _fields(frames: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """Frames with their parsed field texts, not deduplicated."""
-    parsed = spread(frames).select(*keep, frame_fields("value").alias("_j"))
+    parsed = frames.select(*keep, frame_fields("value").alias("_j"))
     return parsed.select(
         *keep, F.col("_j.ok").alias("_ok"), *[F.col(f"_j.f.{n}").alias(f"_{n}") for n in TICK_FIELDS]
     )
@@ -151,16 +139,21 @@ def _any(conds: list[Column]) -> Column:
 
 
 def classify_frames(frames: DataFrame, sessions: DataFrame, pairs: DataFrame,
-                    carry: tuple[str, ...] = ()) -> DataFrame:
+                    carry: tuple[str, ...] = (), keep_other_types: bool = False) -> DataFrame:
     """Every frame with its outcome: ``status``, ``reason`` and the typed columns.
 
     Columns: ``frame_id, session_id, value``, any ``carry`` frame columns,
     ``status, reason`` and the fifteen tick columns in table types (filled for
-    accepted frames).  Not deduplicated: callers deduplicate the accepted or
+    accepted frames).  Messages of other types are left out before any join, or with
+    ``keep_other_types`` listed as dropped, with a null ``value``.  Not deduplicated: callers deduplicate the accepted or
     rejected part they keep.
     """
     f = _fields(frames, ("frame_id", "session_id", "value") + tuple(carry))
-    f = with_request(f, sessions)
+    other = F.coalesce(F.col("_ok") & (F.col("_type") != TICKER), F.lit(False))
+    if not keep_other_types:
+        f = f.where(~other)
+    # What is dropped anyway takes no text along through the joins.
+    f = with_request(f.withColumn("value", F.when(~other, F.col("value"))), sessions)
     subscribed = subscribed_products(pairs, TICKER).withColumnRenamed("product_id", "_product_id")
     f = f.join(subscribed, ["request_id", "_product_id"], "left")
 
@@ -189,10 +182,10 @@ def classify_frames(frames: DataFrame, sessions: DataFrame, pairs: DataFrame,
     )
 
 
-def accepted_ticks(classified: DataFrame) -> DataFrame:
-    """Accepted frames: ``frame_id`` and the fifteen columns, one row per frame_id."""
+def accepted_ticks(classified: DataFrame, distinct: bool = True) -> DataFrame:
+    """Accepted frames: ``frame_id`` and the fifteen columns, one row per frame_id if ``distinct``."""
     acc = classified.where(F.col("status") == ACCEPTED).select("frame_id", *TICK_FIELDS)
-    return acc.dropDuplicates(["frame_id"])
+    return acc.dropDuplicates(["frame_id"]) if distinct else acc
 
 
 def rejected_frames(classified: DataFrame) -> DataFrame:

@@ -72,14 +72,19 @@ def parse_event_time(spark: SparkSession, folder: str) -> DataFrame:
     return tick.select("frame_id", F.col("time").alias("time_text"), to_time(F.col("time")).alias("time"))
 
 
-def _classified(spark: SparkSession, folder: str) -> DataFrame:
+def _classified(spark: SparkSession, folder: str, **options) -> DataFrame:
     return fr.classify_frames(
         landed_frames(spark, folder),
         feed_sessions(spark, folder),
-        subscription.subscription_pairs(subscriptions(spark, folder)),
+        subscription.subscription_pairs(subscriptions(spark, folder)), **options,
     )
 
 
+def _accepted_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted ticks with frames landed twice still in them, for steps that don't mind copies."""
+    return fr.accepted_ticks(_classified(spark, folder), distinct=False)
+
+
 def conform_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return fr.accepted_ticks(_classified(spark, folder))
 
@@ -94,12 +99,12 @@ def strict_decode_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def enforce_key_skip(spark: SparkSession, folder: str) -> DataFrame:
     """The rows an ingest appends: one per new key, chosen by sequence then frame_id."""
-    chosen = keys.enforce_key_skip(conform_ticks(spark, folder), stored_ticks(spark, folder))
+    chosen = keys.enforce_key_skip(_accepted_copies(spark, folder), stored_ticks(spark, folder))
     return chosen.drop("frame_id")
 
 
 def duplicate_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    return keys.duplicate_key_check(conform_ticks(spark, folder), stored_ticks(spark, folder))
+    return keys.duplicate_key_check(_accepted_copies(spark, folder), stored_ticks(spark, folder))
 
 
 def union_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +119,7 @@ def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     each frame_id once.  A session whose rejects or drops climb shows a broken
     client or a subscription out of step with what is being ingested.
     """
-    classified = _classified(spark, folder).select("frame_id", "session_id", "status", "reason")
+    classified = _classified(spark, folder, keep_other_types=True).select("frame_id", "session_id", "status", "reason")
     frames = classified.dropDuplicates(["frame_id"])
     counts = frames.groupBy("session_id").agg(
         F.count("*").alias("frames"),

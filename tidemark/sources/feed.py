@@ -14,23 +14,23 @@ from tidemark.schema import FRAME_SCHEMA
 
 
 def _strip_carriage_return(lines: DataFrame) -> DataFrame:
-    return lines.select(F.regexp_replace("value", "\r$", "").alias("value"))
+    return lines.select(F.regexp_replace("value", r"\r\z", "").alias("value"))
 
 
 def feed_source(spark: SparkSession, path: str, streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each line of the landed JSON-lines files as one ``value`` row.
 
     Text is read as UTF-8 and kept as it is, except that a line ending in CR LF
-    loses its CR.  Empty lines give empty values.  With ``streaming`` the folder
+    loses its CR; a CR inside a line stays.  Empty lines give empty values.  With ``streaming`` the folder
     is read as a file stream, files in arrival order.
     """
     if streaming:
-        reader = spark.readStream.format("text")
+        reader = spark.readStream.format("text").option("lineSep", "\n")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         lines = reader.load(path)
     else:
-        lines = spark.read.format("text").load(path)
+        lines = spark.read.format("text").option("lineSep", "\n").load(path)
     return _strip_carriage_return(lines)
 
 
