@@ -64,10 +64,11 @@ def test_bucket_width_follows_density(spark):
     dense = spark.createDataFrame([("a", BASE + dt.timedelta(milliseconds=10 * i)) for i in range(1000)],
                                   "k string, time timestamp_ntz")
     sparse = spark.createDataFrame([("b", BASE + dt.timedelta(days=i)) for i in range(3)], "k string, time timestamp_ntz")
-    # 1000 rows over about 10 s: some 100 rows a second; widths are whole seconds, at least 1.
-    assert bucket_width(dense, dense.limit(0), by=["k"], target_rows=50) == 1
-    assert 40 <= bucket_width(dense, dense.limit(0), by=["k"], target_rows=5000) <= 50
-    assert bucket_width(sparse, sparse.limit(0), by=["k"], target_rows=10) == 576000
+    assert bucket_width(dense, dense.limit(0), by=["k"], target_rows=50) == 180
+    assert bucket_width(sparse, sparse.limit(0), by=["k"], target_rows=10) == MAX_BUCKET_SECONDS
+    # A stray time decades earlier changes nothing.
+    stray = dense.union(spark.createDataFrame([("a", dt.datetime(1970, 1, 1))], dense.schema))
+    assert bucket_width(stray, dense.limit(0), by=["k"], target_rows=50) == 180
     empty = spark.createDataFrame([], "k string, time timestamp_ntz")
     assert bucket_width(empty, empty, by=["k"]) == MAX_BUCKET_SECONDS
 

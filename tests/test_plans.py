@@ -50,15 +50,21 @@ def test_as_of_windows_are_partitioned_by_key_and_bucket(spark, sf001):
         assert re.search(r"windowspecdefinition\(product_id#\d+", line), line
 
 
-def test_single_split_frames_are_spread(spark, sf001):
-    from tidemark.operators.frames import spread
-    from tidemark.plans.tables import landed_frames
-
-    frames = landed_frames(spark, sf001)
-    cores = spark.sparkContext.defaultParallelism
-    assert spread(frames).rdd.getNumPartitions() >= min(cores, 2)
-    many = frames.repartition(cores)
-    assert spread(many) is many
+def test_baselines_do_not_shuffle_the_ticks(spark, sf001):
+    """With the broadcast limit between the baseline's size and the tick table's."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        plan = executed(analysis.attach_baseline(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning(product_id" not in plan
+
+
+def test_other_messages_are_dropped_before_the_session_join(spark, sf001):
+    plan = feed.tick_rejects(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    kept = [i for i, line in enumerate(plan.splitlines()) if "Filter" in line and "ticker" in line]
+    joins = [i for i, line in enumerate(plan.splitlines()) if "Join" in line]
+    assert kept and max(kept) > max(joins[:1])
 
 
 def test_keyless_as_of_is_bucketed(spark, sf001):

@@ -37,30 +37,24 @@ from tidemark.operators.series import product_list
 # Rows a window partition should hold for the densest key when the bucket
 # width is chosen from the data.
 TARGET_BUCKET_ROWS = 100_000
-MAX_BUCKET_SECONDS = 366 * 86400
+MAX_BUCKET_SECONDS = 3600
 # Buckets per super-bucket in the two-level carry scan.
 CARRY_FANOUT = 1024
 
 
 def bucket_width(left: DataFrame, right: DataFrame, on: str = "time", by: Sequence[str] = (),
                  target_rows: int = TARGET_BUCKET_ROWS) -> int:
-    """A bucket width in seconds giving about ``target_rows`` rows per (key, bucket).
+    """A bucket width in seconds giving at most about ``target_rows`` rows per (key, bucket).
 
-    One small aggregate finds the densest key (rows per second over its time
-    span, left and right rows together); only one row reaches the driver.  Dense
-    data at scale gets narrow buckets, so a hot key spreads over many tasks;
-    sparse data gets wide ones, so the carry summary stays tiny.
+    It follows the densest hour of any key, left and right rows together, so neither a
+    burst nor a stray time far from the others leads to oversized buckets.  Only one
+    number reaches the driver.
     """
     by = list(by)
     times = left.select(*by, F.col(on).alias("_t")).unionByName(right.select(*by, F.col(on).alias("_t")))
-    per_key = times.where(F.col("_t").isNotNull()).groupBy(*by).agg(
-        F.count("*").alias("n"),
-        (seconds_since_epoch(F.max("_t")) - seconds_since_epoch(F.min("_t"))).alias("span"),
-    )
-    densest = per_key.agg(F.max(F.col("n") / F.greatest(F.col("span"), F.lit(1))).alias("d")).collect()[0]["d"]
-    if not densest:
-        return MAX_BUCKET_SECONDS
-    return int(min(MAX_BUCKET_SECONDS, max(1, target_rows / densest)))
+    hour = F.floor(seconds_since_epoch(F.col("_t")) / MAX_BUCKET_SECONDS).alias("_hour")
+    densest = times.where(F.col("_t").isNotNull()).groupBy(*by, hour).count().agg(F.max("count")).first()[0]
+    return int(min(MAX_BUCKET_SECONDS, max(1, target_rows * MAX_BUCKET_SECONDS / (densest or 1))))
 
 
 def asof_nearest(

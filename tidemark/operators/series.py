@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidemark.functions.times import round_time as round_to, round_to_second
+from tidemark.sources.staging import staged
 
 
 def _clean(c: Column) -> Column:
@@ -72,7 +73,9 @@ def first_tick(ticks: DataFrame, order: str = "trade_id") -> DataFrame:
 def attach_baseline(ticks: DataFrame, first: DataFrame) -> DataFrame:
     """Every tick with its product's baseline as ``time_earliest, price_earliest``.
 
-    Many-to-one inner join on ``product_id``; every tick row is kept.
+    Many-to-one inner join on ``product_id``; every tick row is kept.  Give ``first`` as a
+    stored table (``sources.staging.staged``): then its real size is known and the ticks
+    are not shuffled.
     """
     base = first.select(
         "product_id", F.col("time").alias("time_earliest"), F.col("price").alias("price_earliest")
@@ -94,7 +97,7 @@ def normalize_prices(with_baseline: DataFrame) -> DataFrame:
 
 def rebased_ticks(ticks: DataFrame, baseline_order: str = "trade_id") -> DataFrame:
     """Ticks with baseline and ``price_norm``: first_tick, attach_baseline, normalize."""
-    return normalize_prices(attach_baseline(ticks, first_tick(ticks, baseline_order)))
+    return normalize_prices(attach_baseline(ticks, staged(first_tick(ticks, baseline_order))))
 
 
 def second_mean(ticks: DataFrame, product: str) -> DataFrame:
@@ -118,18 +121,16 @@ def second_mean_all_products(ticks: DataFrame) -> DataFrame:
     )
 
 
-def product_second_mean(rebased: DataFrame) -> DataFrame:
+def product_second_mean(ticks: DataFrame, first: DataFrame) -> DataFrame:
     """Per product and rounded second: mean price, the baseline price, mean price_norm.
 
-    ``rebased`` is the output of ``normalize_prices``.  Rows with null time are
-    ignored; means skip nulls and are null without input.
+    ``first`` holds each product's baseline tick.  The baseline is one number per product,
+    so prices are averaged first and only the means are joined and rebased.  Rows with null
+    time are ignored; means skip nulls and are null without input.
     """
-    rows = rebased.where(F.col("time").isNotNull())
-    return rows.groupBy("product_id", round_to_second(F.col("time")).alias("time_s")).agg(
-        F.avg(_clean(F.col("price"))).alias("price"),
-        F.first("price_earliest", ignorenulls=True).alias("price_earliest"),
-        F.avg("price_norm").alias("price_norm"),
-    )
+    base = first.select("product_id", F.col("price").alias("price_earliest"))
+    means = second_mean_all_products(ticks).join(base, "product_id")
+    return means.withColumn("price_norm", price_ratio(F.col("price"), F.col("price_earliest")))
 
 
 def collapse_timestamps(ticks: DataFrame) -> DataFrame:

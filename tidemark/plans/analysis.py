@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidemark.sources.staging import staged
 from tidemark.operators import asof, correlation, ordering, series
 from tidemark.plans.tables import stored_ticks
 from tidemark.sources.tables import ticker_scan as widen
@@ -62,7 +63,7 @@ def first_tick_by_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_baseline(spark: SparkSession, folder: str) -> DataFrame:
     t = ticks(spark, folder)
-    return series.attach_baseline(t, series.first_tick(t, "trade_id"))
+    return series.attach_baseline(t, staged(series.first_tick(t, "trade_id")))
 
 
 def normalize_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +72,7 @@ def normalize_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebased_comparison(t: DataFrame, baseline_order: str = "trade_id") -> DataFrame:
     """Rebased prices averaged per product and rounded second (the comparison chart)."""
-    return series.product_second_mean(series.rebased_ticks(t, baseline_order))
+    return series.product_second_mean(t, staged(series.first_tick(t, baseline_order)))
 
 
 def product_second_mean(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,4 +167,6 @@ def tail_ticks(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 
 def rebased_tail(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    return ordering.latest(series.rebased_ticks(ticks(spark, folder), "trade_id"), n)
+    t = ticks(spark, folder)
+    last = ordering.latest(t.select("product_id", "trade_id", "time", "price"), n)
+    return ordering.latest(series.normalize_prices(series.attach_baseline(last, staged(series.first_tick(t, "trade_id")))), n)
