@@ -7,6 +7,9 @@ new accepted key, whatever the micro-batch size and however the job stops.
 from __future__ import annotations
 
 import collections
+import datetime as dt
+import json
+import re
 import uuid
 
 import pytest
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tidemark.operators.keys import DuplicateKeyError
 from tidemark.plans import feed
-from tidemark.plans.ingest import run_batch_ingest, run_bounded_ingest, run_stream_ingest, run_until_committed
+from tidemark.plans.ingest import run_batch_ingest, run_stream_ingest, run_until_committed
 from tidemark.plans.tables import feed_sessions, landed_frames, stored_ticks, subscriptions
 from tidemark.sources.feed import frame_batch, frame_stream
 from tidemark.sources.tables import RejectsTable, TickTable
@@ -95,26 +98,51 @@ def test_stream_replay_and_restart(spark, folder, run, expected):
     assert multiset(rejects.rows()) == expected[1]
 
 
-def test_bounded_ingest_commits_in_fives(spark, folder, run, expected):
-    db, tmp = run
-    table, rejects = tables(spark, folder, db)
-    land(spark, folder, f"{tmp}/landing")
-    sizes = []
-    original = TickTable.append
+def made_up_frames(spark, rows):
+    """Ticker frames (frame_id, product, trade_id, sequence) made up for a test, all of session 1."""
+    ticks = [(i, 1, dt.datetime(2024, 1, 1), json.dumps({"type": "ticker", "sequence": s, "product_id": p, "price": str(i),
+                                                         "time": "2024-01-01T00:00:00Z", "trade_id": t})) for i, p, t, s in rows]
+    return spark.createDataFrame(ticks, "frame_id bigint, session_id bigint, received_at timestamp_ntz, value string")
+
+
+def made_up_ingest(spark, db, products):
+    sessions = spark.createDataFrame([(1, 7)], "session_id bigint, request_id bigint")
+    subs = spark.createDataFrame([(7, "subscribe", products, [("ticker", None)])], "request_id bigint, type string, "
+                                 "product_ids array<string>, channels array<struct<name string, product_ids array<string>>>")
+    table, rejects = tables(spark, None, db, load=False)
+    return TickIngest(spark, sessions, subs, table, rejects), table
 
-    def counting(self, rows):
-        rows = rows.persist()
-        sizes.append(rows.count())
-        original(self, rows)
 
-    TickTable.append = counting
+@pytest.mark.parametrize("batches", [[[0, 1, 2]], [[0], [1], [2]], [[0, 1], [2], [0, 1], [2]]], ids=["one", "three", "replay"])
+def test_a_better_frame_replaces_an_earlier_pick(spark, run, batches):
+    rows = [(10, "A", 1, 9), (11, "A", 1, 3), (12, "A", 1, 5)]
+    ingest, table = made_up_ingest(spark, run[0], ["A"])
+    for batch in batches:
+        ingest.process(made_up_frames(spark, [rows[i] for i in batch]))
+    assert [(r["trade_id"], r["sequence"], r["price"]) for r in table.rows().collect()] == [(1, 3, 11.0)]
+
+
+def test_a_failed_append_is_made_up_by_the_replay(spark, run, monkeypatch):
+    ingest, table = made_up_ingest(spark, run[0], ["A", "B"])
+    ingest.process(made_up_frames(spark, [(10, "A", 1, 9)]))
+    second = made_up_frames(spark, [(11, "A", 1, 3), (12, "B", 1, 1)])
+    with monkeypatch.context() as m:
+        m.setattr(TickTable, "append", lambda *_: (_ for _ in ()).throw(OSError("disk full")))
+        with pytest.raises(OSError):
+            ingest.process(second)
+    ingest.process(second)
+    assert sorted((r["product_id"], r["sequence"]) for r in table.rows().collect()) == [("A", 3), ("B", 1)]
+
+
+def test_key_check_prunes_for_any_number_of_products(spark, run):
+    table, _ = tables(spark, None, run[0], load=False)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000000")
     try:
-        got = run_bounded_ingest(spark, f"{tmp}/landing", feed_sessions(spark, folder), subscriptions(spark, folder),
-                                 table, rejects, f"{tmp}/checkpoint")
+        plan = table.keys_near({f"P{i}": (i, i + 5) for i in range(700)})._jdf.queryExecution().executedPlan().toString()
     finally:
-        TickTable.append = original
-    assert multiset(got) == expected[0]
-    assert all(n % 5 == 0 for n in sizes[:-1])
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert re.search(r"PartitionFilters: \[[^]]*product_part#\d+ IN", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(trade_id,699\)", plan)
 
 
 def test_reset_and_reingest(spark, folder, run):

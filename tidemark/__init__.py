@@ -13,7 +13,7 @@ Layout:
 * ``tidemark.functions``   - column expressions (JSON fields, time parsing, rounding)
 * ``tidemark.sources``     - feed files, the Parquet tick table, JDBC tables
 * ``tidemark.operators``   - subscription, decode, key, series, as-of, correlation
-* ``tidemark.streaming``   - continuous and bounded ingest, console preview
+* ``tidemark.streaming``   - continuous ingest, console preview
 * ``tidemark.plans``       - named end-to-end jobs over stored tables
 """
 

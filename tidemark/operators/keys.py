@@ -13,7 +13,7 @@ product does not skew it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tidemark.schema import KEY, TICK_FIELDS
 
@@ -22,11 +22,15 @@ class DuplicateKeyError(ValueError):
     """An append would repeat a key, as a plain insert into a keyed table would refuse."""
 
 
+def rank(sequence: Column, frame_id: Column) -> Column:
+    """The order in which frames of one key are preferred: lowest sequence (nulls last), then lowest frame_id."""
+    return F.struct(sequence.isNull().alias("none"), sequence.alias("sequence"), frame_id.alias("frame_id"))
+
+
 def choose_per_key(accepted: DataFrame, columns: tuple[str, ...] = TICK_FIELDS + ("frame_id",)) -> DataFrame:
     """One row per key: lowest ``sequence`` (nulls last), then lowest ``frame_id``."""
-    rank = F.struct(F.col("sequence").isNull(), F.col("sequence"), F.col("frame_id"))
     payload = F.struct(*[F.col(c) for c in columns if c not in KEY])
-    chosen = accepted.groupBy(*KEY).agg(F.min_by(payload, rank).alias("_row"))
+    chosen = accepted.groupBy(*KEY).agg(F.min_by(payload, rank(F.col("sequence"), F.col("frame_id"))).alias("_row"))
     return chosen.select(*[F.col(c) if c in KEY else F.col(f"_row.{c}") for c in columns])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources.feed import frame_stream
 from tidemark.sources.tables import RejectsTable, TickTable
-from tidemark.streaming.ingest import BoundedIngest, TickIngest, stream_ingest
+from tidemark.streaming.ingest import TickIngest, stream_ingest
 
 
 def run_batch_ingest(spark: SparkSession, frames: DataFrame, sessions: DataFrame, subscriptions: DataFrame,
@@ -45,22 +45,10 @@ def run_until_committed(query: StreamingQuery, batches: int, timeout_s: float =
     while time.monotonic() < deadline:
         done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
         if len(done) >= batches:
-            break
+            query.stop()
+            return
         if query.exception() is not None:
             raise query.exception()
         time.sleep(0.2)
     query.stop()
-
-
-def run_bounded_ingest(spark: SparkSession, landing: str, sessions: DataFrame, subscriptions: DataFrame,
-                       table: TickTable, rejects: RejectsTable, checkpoint: str,
-                       files_per_batch: int = 1, commit_rows: int = 5) -> DataFrame:
-    """Ingest in bounded micro-batches, committing new ticks in groups of ``commit_rows``.
-
-    Processes what has landed (``availableNow``), then writes the final partial group.
-    """
-    ingest = BoundedIngest(spark, sessions, subscriptions, table, rejects, commit_rows=commit_rows)
-    query = stream_ingest(ingest, frame_stream(spark, landing, files_per_batch), checkpoint, available_now=True)
-    query.awaitTermination()
-    ingest.flush()
-    return table.rows()
+    raise TimeoutError(f"fewer than {batches} micro-batches were committed in {timeout_s} s")

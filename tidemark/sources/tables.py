@@ -4,7 +4,8 @@ The tick table is a Parquet table laid out by product and trade date
 (``product_part``, ``trade_date``; a null time lands in its own partition).
 ``product_id`` and ``time`` are also kept inside the files, so they read back
 exactly, whatever characters an id holds.  Appends add files and never
-rewrite existing ones.  Reads for analysis widen the 32-bit measures to double,
+rewrite existing ones: a row that a better frame replaces is named in a small side
+table of superseded frames, which every read leaves out.  Reads for analysis widen the 32-bit measures to double,
 which holds each stored value exactly.
 
 Tables are addressed by catalog name, so that dropping and recreating one is a
@@ -43,8 +44,11 @@ def conform_types(rows: DataFrame) -> DataFrame:
 
 
 def with_layout(rows: DataFrame) -> DataFrame:
-    """Table rows plus the partition columns derived from product and time."""
-    return conform_types(rows).withColumns({
+    """Table rows, the feed frame each came from (null if none), and the partition columns."""
+    extra = [F.col("frame_id")] if "frame_id" in rows.columns else []
+    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMA.fields], *extra)
+    return typed.withColumns({
+        "frame_id": F.col("frame_id") if "frame_id" in rows.columns else F.lit(None).cast("bigint"),
         "product_part": F.col("product_id"),
         "trade_date": F.to_date(F.col("time")),
     })
@@ -56,6 +60,7 @@ class TickTable:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self.name = name
+        self.superseded = f"{name}_superseded"
         self.location = location
 
     def _location_clause(self) -> str:
@@ -64,9 +69,10 @@ class TickTable:
     def create(self) -> "TickTable":
         """Create the table empty unless it exists."""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl_columns()}, product_part string, trade_date date) "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl_columns()}, frame_id bigint, product_part string, trade_date date) "
             f"USING parquet PARTITIONED BY (product_part, trade_date){self._location_clause()}"
         )
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.superseded} (frame_id bigint) USING parquet")
         return self
 
     def reset(self) -> "TickTable":
@@ -76,8 +82,13 @@ class TickTable:
         an old checkpoint will not read old files again.
         """
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.superseded}")
         return self.create()
 
+    def supersede(self, frames: DataFrame) -> None:
+        """Hide the rows that came from these frames (``frame_id``) from all later reads."""
+        frames.select("frame_id").write.mode("append").insertInto(self.superseded)
+
     def append(self, rows: DataFrame) -> None:
         """Append rows (fifteen columns, any measure type) without rewriting files.
 
@@ -94,8 +105,9 @@ class TickTable:
         Streaming micro-batches write through a cloned session; refreshing drops
         file listings this session may have cached before those writes.
         """
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        for name in (self.name, self.superseded):
+            self.spark.catalog.refreshTable(name)
+        return self.spark.table(self.name).join(self.spark.table(self.superseded), "frame_id", "left_anti")
 
     def rows(self) -> DataFrame:
         """The table's rows in table types (measures as 32-bit float)."""
@@ -105,19 +117,18 @@ class TickTable:
         """The table's rows for analysis (measures as double)."""
         return ticker_scan(self.rows())
 
-    def keys_near(self, products: list[str] | None = None, trade_range: tuple[int, int] | None = None) -> DataFrame:
-        """Stored keys, limited to some products and a trade_id range when given.
+    def keys_near(self, ranges: dict[str, tuple[int, int]]) -> DataFrame:
+        """Stored keys of these products with their sequence and frame, each product within its own range of trade numbers.
 
-        The product list prunes partitions; the trade_id range prunes row groups
-        by their statistics.  Used to check a micro-batch against the table
+        The products prune partitions; a product and its range together prune files and
+        row groups by their statistics.  Used to check a micro-batch against the table
         without scanning all of it.
         """
-        table = self._current()
-        if products is not None:
-            table = table.where(F.col("product_part").isin(products))
-        if trade_range is not None:
-            table = table.where(F.col("trade_id").between(*trade_range))
-        return table.select("product_id", "trade_id")
+        table = self._current().where(F.col("product_part").isin(sorted(ranges)))
+        near = [(F.col("product_id") == p) & F.col("trade_id").between(*r) for p, r in sorted(ranges.items())]
+        while len(near) > 1:  # pairwise, as one long chain would nest too deeply
+            near = [a[0] | a[1] if len(a) > 1 else a[0] for a in (near[i:i + 2] for i in range(0, len(near), 2))]
+        return table.where(near[0] if near else F.lit(False)).select("product_id", "trade_id", "sequence", "frame_id")
 
 
 class RejectsTable:

@@ -6,7 +6,8 @@ One micro-batch step serves every mode:
 2. append rejected frames to the rejects table, skipping frame_ids already
    recorded;
 3. choose one accepted frame per key and skip keys the table already holds
-   (``operators.keys``), or, in error mode, refuse the whole batch on any
+   (``operators.keys``), unless the stored row came from a later-ranked frame, which
+   the better one then replaces; or, in error mode, refuse the whole batch on any
    repeated key;
 4. append the new ticks.
 
@@ -14,8 +15,8 @@ Structured Streaming calls the step from ``foreachBatch`` and keeps source
 offsets in the checkpoint.  ``foreachBatch`` may replay a batch after a failure;
 steps 2 and 3 make a replay add nothing, so the table ends the same whatever
 the micro-batch size and however often the job stops and resumes.  The check
-against stored keys reads only the batch's products and trade-number ranges
-(partition pruning and Parquet row-group statistics), not the whole table.
+against stored keys reads each product's own trade-number range (partition pruning
+and Parquet row-group statistics), not the whole table.
 """
 
 from __future__ import annotations
@@ -28,15 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators.frames import (
     ACCEPTED, DROPPED, REJECTED, accepted_ticks, classify_frames, rejected_frames, require_complete,
 )
-from tidemark.operators.keys import choose_per_key, duplicate_key_check, raise_on_duplicates
+from tidemark.operators.keys import choose_per_key, duplicate_key_check, raise_on_duplicates, rank
 from tidemark.operators.subscription import subscription_pairs
 from tidemark.schema import KEY, TICK_FIELDS
 from tidemark.sources.tables import RejectsTable, TickTable
 
-# Beyond this many products in one batch, the key check reads the whole table
-# instead of building a per-product predicate.
-MAX_PRUNED_PRODUCTS = 500
-
 SKIP = "skip"
 ERROR = "error"
 
@@ -70,30 +67,17 @@ class TickIngest:
     def batch_stats(classified: DataFrame) -> dict:
         """One small job over a classified batch: the bounds its checks need.
 
-        ``lo``/``hi`` span the frame_ids that are not dropped (for the rejects
-        check); ``tlo``/``thi`` and ``products`` cover the accepted keys (for the
-        key check).  The product set is bounded by the subscribed products.
+        ``lo``/``hi`` span the rejected frame_ids (for the rejects check); ``ranges`` gives
+        each product's lowest and highest accepted trade number (for the key check).  There
+        is one row per subscribed product.
         """
-        kept = F.col("status") != DROPPED
-        accepted = F.col("status") == ACCEPTED
-        row = classified.agg(
-            F.min(F.when(kept, F.col("frame_id"))).alias("lo"),
-            F.max(F.when(kept, F.col("frame_id"))).alias("hi"),
-            F.min(F.when(accepted, F.col("trade_id"))).alias("tlo"),
-            F.max(F.when(accepted, F.col("trade_id"))).alias("thi"),
-            F.collect_set(F.when(accepted, F.col("product_id"))).alias("products"),
-            F.count(F.when(accepted, 1)).alias("accepted"),
-            F.count(F.when(F.col("status") == REJECTED, 1)).alias("rejected"),
-        ).collect()[0]
-        return row.asDict()
-
-    def stored_keys_near(self, products: list[str], tlo: int | None, thi: int | None) -> DataFrame:
-        """Stored keys that could collide with new ones: their products and trade_id range."""
-        if tlo is None:
-            return self.table.keys_near(products=[])
-        if len(products) > MAX_PRUNED_PRODUCTS:
-            return self.table.keys_near(trade_range=(tlo, thi))
-        return self.table.keys_near(products=sorted(products), trade_range=(tlo, thi))
+        accepted, rejected = (F.col("status") == s for s in (ACCEPTED, REJECTED))
+        rows = classified.groupBy(F.when(accepted, F.col("product_id")).alias("product")).agg(
+            F.min(F.when(rejected, F.col("frame_id"))).alias("lo"), F.max(F.when(rejected, F.col("frame_id"))).alias("hi"),
+            F.min("trade_id").alias("first"), F.max("trade_id").alias("last")).collect()
+        refused = next((r for r in rows if r["product"] is None and r["lo"] is not None), None)
+        return {"lo": refused and refused["lo"], "hi": refused and refused["hi"],
+                "ranges": {r["product"]: (r["first"], r["last"]) for r in rows if r["product"] is not None}}
 
     @property
     def sessions(self) -> DataFrame:
@@ -122,21 +106,30 @@ class TickIngest:
             require_complete(frames)
         classified = self.classify_kept(frames)
         try:
-            accepted = accepted_ticks(classified)
+            accepted = accepted_ticks(classified, distinct=self.on_duplicate == ERROR)
             stats = self.batch_stats(classified)
-            stored = self.stored_keys_near(stats["products"], stats["tlo"], stats["thi"])
+            stored = self.table.keys_near(stats["ranges"])
             if self.on_duplicate == ERROR:
                 # Checked before anything is written: a repeat leaves both tables as they were.
                 raise_on_duplicates(duplicate_key_check(accepted, stored))
-            if stats["rejected"]:
+            if stats["lo"] is not None:
                 self.rejects.append_new(rejected_frames(classified), stats["lo"], stats["hi"])
-            if not stats["accepted"]:
+            if not stats["ranges"]:
                 return
             if self.on_duplicate == ERROR:
-                self.table.append(accepted.select(*TICK_FIELDS))
+                self.table.append(accepted.select(*TICK_FIELDS, "frame_id"))
                 return
-            new = choose_per_key(accepted).join(stored, list(KEY), "left_anti")
-            self.table.append(new.select(*TICK_FIELDS))
+            held = stored.select(*KEY, F.struct("sequence", "frame_id").alias("_held"))
+            chosen = choose_per_key(accepted).join(held, list(KEY), "left").persist()
+            try:
+                better = F.col("_held.frame_id").isNotNull() & (rank(F.col("sequence"), F.col("frame_id")) < rank(F.col("_held.sequence"), F.col("_held.frame_id")))
+                # Hidden first: if the job stops here, the replayed batch finds no row for the key and appends the better one.
+                replaced = chosen.where(better).select(F.col("_held.frame_id").alias("frame_id"))
+                if not replaced.isEmpty():
+                    self.table.supersede(replaced)
+                self.table.append(chosen.where(F.col("_held").isNull() | better).select(*TICK_FIELDS, "frame_id"))
+            finally:
+                chosen.unpersist()
         finally:
             classified.unpersist()
 
@@ -163,65 +156,3 @@ def stream_ingest(ingest: TickIngest, frames: DataFrame, checkpoint: str, interv
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
-
-
-class BoundedIngest(TickIngest):
-    """Ingest that makes new ticks visible only in whole groups of ``commit_rows``.
-
-    New ticks, in frame_id order, are appended in groups of ``commit_rows``; the
-    remainder waits in a pending table (which survives restarts) and joins the
-    next micro-batch.  ``flush`` writes the final partial group when the input
-    ends, so no accepted tick is lost.
-    """
-
-    def __init__(self, *args, commit_rows: int = 5, pending_name: str | None = None, **kwargs):
-        super().__init__(*args, **kwargs)
-        if commit_rows <= 0:
-            raise ValueError("commit_rows must be positive")
-        self.commit_rows = commit_rows
-        self.pending_name = pending_name or f"{self.table.name}_pending"
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.table.rows().schema.fields)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.pending_name} ({cols}, frame_id bigint) USING parquet")
-
-    def _pending(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.pending_name)
-        return self.spark.table(self.pending_name).select(*TICK_FIELDS, "frame_id")
-
-    def process(self, frames: DataFrame, epoch_id: int | None = None) -> None:
-        if self.strict:
-            require_complete(frames)
-        classified = self.classify_kept(frames)
-        new = None
-        try:
-            stats = self.batch_stats(classified)
-            if stats["rejected"]:
-                self.rejects.append_new(rejected_frames(classified), stats["lo"], stats["hi"])
-            waiting = self._pending().collect()
-            products = set(stats["products"]) | {r["product_id"] for r in waiting}
-            trades = [t for t in [stats["tlo"], stats["thi"]] + [r["trade_id"] for r in waiting] if t is not None]
-            stored = self.stored_keys_near(sorted(products), min(trades, default=None), max(trades, default=None))
-            candidates = accepted_ticks(classified).unionByName(
-                self.spark.createDataFrame(waiting, self._pending().schema))
-            new = choose_per_key(candidates).join(stored, list(KEY), "left_anti").persist()
-            held = new.count() % self.commit_rows
-            later = new.orderBy(F.col("frame_id").desc()).limit(held).collect() if held else []
-            later_ids = [r["frame_id"] for r in later]
-            now = new.where(~F.col("frame_id").isin(later_ids)) if later_ids else new
-            self.table.append(now.select(*TICK_FIELDS))
-            kept = self.spark.createDataFrame([tuple(r[c] for c in self._pending().columns) for r in later],
-                                              self._pending().schema)
-            kept.write.mode("overwrite").insertInto(self.pending_name, overwrite=True)
-        finally:
-            classified.unpersist()
-            if new is not None:
-                new.unpersist()
-
-    def flush(self) -> None:
-        """Write the pending partial group (after the stream has stopped)."""
-        waiting = self.spark.createDataFrame(self._pending().collect(), self._pending().schema)
-        if waiting.isEmpty():
-            return
-        stored = self.table.keys_near()
-        self.table.append(waiting.join(stored, list(KEY), "left_anti").select(*TICK_FIELDS))
-        self.spark.createDataFrame([], self._pending().schema).write.mode("overwrite").insertInto(
-            self.pending_name, overwrite=True)
