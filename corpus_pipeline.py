@@ -11,9 +11,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.llm import lines, mixing, near_duplicates, packing, quality, staging
+from tidemark.llm import lines, mixing, near_duplicates, packing, quality
 from tidemark.llm.queries import even_weights
 from tidemark.plans.tables import table_path
+from tidemark.sources import staging
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
