@@ -60,22 +60,20 @@ def fingerprint_texts(docs: DataFrame, keys: tuple[str, ...], texts: tuple[str,
 
     A fingerprint has SAMPLES groups of DIGITS hexadecimal digits; equal texts have equal ones.
     Words are runs without white space, in lower case, weighted by how often they occur.  Null
-    texts and texts without words have the same fingerprint, all zeros.
+    texts and texts without words have the same fingerprint.  Where ``docs`` is already
+    partitioned by one of ``keys``, counting and sampling stay within each task.
     """
-    # Texts are dealt out once; counting and sampling then stay within each task.
     own = docs.select(*(F.col(k).alias(f"k{i}") for i, k in enumerate(keys)), F.array(*texts).alias("texts"))
     own = own.withColumn("row", F.xxhash64("texts"))
     groups = [*(f"k{i}" for i in range(len(keys))), "row"]
-    own = own.repartition(*groups)
     words = (own.select(*groups, F.posexplode("texts").alias("side", "text"))
-             .select(*groups, "side", F.explode(F.split(F.concat(F.lit(" "), F.coalesce(F.lower("text"), F.lit(""))), WHITE)).alias("word"))
-             .select(*groups, "side", F.when(F.col("word") != "", F.xxhash64("word")).alias("word")))
+             .select(*groups, "side", F.explode_outer(F.array_remove(F.split(F.lower("text"), WHITE), "")).alias("word"))
+             .select(*groups, "side", F.xxhash64("word").alias("word")))  # a text without words keeps one row, its word null
     counted = words.groupBy(*groups, "side", "word").agg(F.log(F.count("*").cast("double")).alias("weight"))
     each = counted.withColumn("round", F.explode(F.array(*map(F.lit, range(ROUNDS)))))
     rates, logs = _tables()
     least = each.groupBy(*groups, "side", "round").agg(
         *(F.min(_score(F.col("word"), F.col("weight"), F.col("round") * LANES + i, rates, logs)).alias(f"s{i}") for i in range(LANES)))
-    # A word that is null stands for the text itself, so that texts without words have a row; xxhash64 skips nulls.
     digits = F.concat(*(F.right(F.lpad(F.hex(F.xxhash64(f"s{i}")), 16, "0"), F.lit(DIGITS)) for i in range(LANES)))
     rounds = least.select(*groups, "side", F.struct("round", digits.alias("digits")).alias("part"))
     sides = rounds.groupBy(*groups).agg(*(
