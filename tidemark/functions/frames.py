@@ -18,7 +18,6 @@ from tidemark.schema import TICK_FIELDS
 JSON_WHITESPACE = " \t\r\n"
 
 FIELDS_STRUCT = T.StructType([T.StructField(n, T.StringType(), True) for n in TICK_FIELDS])
-FRAME_FIELDS_TYPE = T.ArrayType(FIELDS_STRUCT)
 
 # Strict JSON: no single quotes, no bare NaN/Infinity, no unquoted names.
 STRICT_JSON = {
@@ -31,8 +30,8 @@ STRICT_JSON = {
 }
 
 
-def frame_fields(value: Column | str) -> Column:
-    """Struct ``(ok boolean, f struct<15 strings>)`` for a frame text.
+def frame_fields(value: Column | str, fields: T.StructType = FIELDS_STRUCT) -> Column:
+    """Struct ``(ok boolean, f struct)`` for a frame text; ``fields`` are the text fields to read.
 
     ``ok`` is false for anything that is not one JSON object; ``f`` is then null.
     A JSON string gives its content, a number its text, JSON null or an absent
@@ -40,7 +39,7 @@ def frame_fields(value: Column | str) -> Column:
     """
     v = F.col(value) if isinstance(value, str) else value
     trimmed = F.btrim(v, F.lit(JSON_WHITESPACE))
-    parsed = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), FRAME_FIELDS_TYPE, STRICT_JSON)
+    parsed = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), T.ArrayType(fields), STRICT_JSON)
     ok = (
         trimmed.startswith("{")
         & trimmed.endswith("}")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import frames as fr
-from tidemark.operators import keys, subscription
+from tidemark.operators import books, keys, subscription
 from tidemark.operators.union import union_batches as union_all
 from tidemark.plans.tables import feed_sessions, landed_frames, stored_ticks, subscriptions
 from tidemark.functions.frames import frame_fields
@@ -112,6 +112,11 @@ def union_batches(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(stored_ticks(spark, folder), conform_ticks(spark, folder))
 
 
+def order_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Every connection's order books as they stood when it ended."""
+    return books.order_books(landed_frames(spark, folder))
+
+
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Feed quality per connection: frames accepted, dropped and rejected by reason.
 
