@@ -22,21 +22,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return tied.union(least.select("u", F.col("m").alias("v")))
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether no node (u) is tied to two smaller ones (v), or to one that is tied further down."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("tied"), F.lit(0).alias("center")).union(edges.select("v", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("tied").alias("tied"), F.max("center").alias("center")).where("tied + center > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node of the edges (u, v): the least node it can reach.
 
     Loops (u = v), repeated edges and edges in either direction are welcome; edges with a
     null end are left out.  Both steps keep the components and pull nodes towards their
-    least member; they end when every component is a star.
+    least member; they end when every component is a star, at once if it was one already.
     """
-    edges = staged(edges.select("u", "v").where("u IS NOT NULL AND v IS NOT NULL"))
+    known = edges.where("u IS NOT NULL AND v IS NOT NULL")
+    edges = staged(known.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     nodes = edges.select(F.col("u").alias("node")).union(edges.select("v"))
-    stars, before = edges.where("u != v"), None
-    while True:
+    stars = edges.where("u != v")
+    while not _all_stars(stars):
         stars = staged(_small_star(_large_star(stars).distinct()).distinct())
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     return (nodes.distinct().join(stars.select(F.col("u").alias("node"), F.col("v").alias("m")), "node", "left")
             .select("node", F.coalesce("m", "node").alias("component")))

@@ -130,15 +130,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     by_hub = placed.where("node > hub").select(F.col("hub").alias("u"), F.col("node").alias("v")).distinct()
     # Most copies of a group hang on its least hub; only those that don't try their other hubs.
-    links = _links(by_hub.groupBy("v").agg(F.min("u").alias("u")).select("u", "v"), nodes, sets, percent)
-    links = links.union(_links(_between(by_hub, connected_components(links)), nodes, sets, percent))
-    links = links.union(_links(_pairs_apart(placed, connected_components(links), nodes, sets, percent), nodes, sets, percent))
-    parts = classes.join(connected_components(links), "node", "left").select("whole", F.coalesce("component", "node").alias("component"))
+    groups = connected_components(_links(by_hub.groupBy("v").agg(F.min("u").alias("u")).select("u", "v"), nodes, sets, percent))
+    groups = _joined(groups, _links(_between(by_hub, groups), nodes, sets, percent))
+    groups = _joined(groups, _links(_pairs_apart(placed, groups, nodes, sets, percent), nodes, sets, percent))
+    parts = classes.join(groups, "node", "left").select("whole", F.coalesce("component", "node").alias("component"))
     return (signed.select("doc_id", "n_shingles", "whole").join(parts, "whole", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after further links: each stands as one star, so only what the links join is worked on."""
+    return connected_components(groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(links))
+
+
 def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs (u, v) that no group joins yet."""
     left, right = (groups.select(F.col("node").alias(c), F.col("component").alias(f"p{c}")) for c in "uv")
