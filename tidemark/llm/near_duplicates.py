@@ -21,6 +21,8 @@ from tidemark.sources.staging import staged
 WIDTH = 5
 #: Bands and minima in each: a pair at 0.85 shares a band but for one time in a million.
 BANDS, ROWS = 30, 6
+#: Parts of the hash range in which sets are counted, to bound what two of them share.
+CELLS = 256
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -151,12 +153,20 @@ def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return parts.where(F.coalesce("pu", "u") != F.coalesce("pv", "v")).select("u", "v")
 
 
-def _own_share(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, size, alone) of the sets that may be linked: ``alone`` counts the sequences that no other of them has."""
-    alone = (sets.select("node", F.explode("set").alias("h")).groupBy("h").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-             .where("n = 1").groupBy("node").agg(F.count("*").alias("alone")))
-    return (sets.groupBy("node").agg(F.max(F.size("set")).alias("size")).join(alone, "node", "left")
-            .select("node", "size", F.coalesce("alone", F.lit(0)).alias("alone")).where(100 * F.col("alone") <= (100 - percent) * F.col("size")))
+def _cells(sets: pd.Series, alone: pd.Series) -> pd.Series:
+    """How many sequences of each set, but for those it has alone, fall into each of CELLS parts of the hash range."""
+    none = np.zeros(0, dtype=np.int64)
+    return pd.Series([np.bincount(np.setdiff1d(s, none if a is None else a) % CELLS, minlength=CELLS) for s, a in zip(sets, alone)])
+
+
+def _profiles(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, size, alone, cells) of the sets that may be linked: ``alone`` counts the sequences that no other of them has."""
+    named = sets.withColumn("key", F.xxhash64("set"))
+    alone = (named.select("node", "key", F.explode("set").alias("h")).groupBy("h").agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("key").alias("key"))
+             .where("n = 1").groupBy("node", "key").agg(F.collect_list("h").alias("own")))
+    sized = named.join(alone, ["node", "key"], "left").withColumns({"size": F.size("set"), "alone": F.when(F.col("own").isNull(), 0).otherwise(F.size("own"))})
+    return (sized.where(100 * F.col("alone") <= (100 - percent) * F.col("size"))
+            .select("node", "size", "alone", F.pandas_udf(_cells, "array<int>")("set", "own").alias("cells")))
 
 
 def _pairs_apart(placed: DataFrame, groups: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -164,19 +174,22 @@ def _pairs_apart(placed: DataFrame, groups: DataFrame, nodes: DataFrame, sets: D
 
     One end of each is outside the band's largest group, so those ends alone probe the band.
     In a large group of copies, each edited in its own way, most pairs share bands without
-    being linked; they are told by the sequences that each has alone, then by their
-    signatures, before they become rows.
+    being linked; they are told by the sequences that each has alone, by their signatures
+    and by how many sequences they can share in each cell, before they become rows.
     """
     known = placed.join(groups, "node", "left").select("band", "hub", "node", F.coalesce("component", "node").alias("part"))
     largest = (known.groupBy("band", "part").agg(F.count("*").alias("n")).groupBy("band")
                .agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
     mixed = staged(known.where("node != hub").join(largest, "band").select("band", "node", "part", "main"))
     asked = sets.join(mixed.select("node").distinct(), "node", "left_semi")
-    both = mixed.join(staged(_own_share(asked, percent)), "node").join(nodes, "node")
-    u, v = (both.select("band", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "part", "main", "size", "alone", "bands", "signature"))) for x in "uv")
+    both = mixed.join(staged(_profiles(asked, percent)), "node").join(nodes, "node")
+    u, v = (both.select("band", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "part", "main", "size", "alone", "cells", "bands", "signature"))) for x in "uv")
     shared = F.least(F.col("size_u") - F.col("alone_u"), F.col("size_v") - F.col("alone_v"))
     may = 100 * shared >= percent * (shared + F.col("alone_u") + F.col("alone_v"))
+    # No two sets share more than the smaller count of each cell.
+    most = F.aggregate(F.zip_with("cells_u", "cells_v", lambda a, b: F.least(a, b)), F.lit(0), lambda n, x: n + x)
+    can = 100 * most >= percent * (F.col("size_u") + F.col("size_v") - most)
     first = F.element_at(F.filter("bands_u", lambda b: F.array_contains("bands_v", b)), 1) == F.col("band")
     pairs = (u.where("part_u != main_u").join(v, "band").where(F.expr("part_u != part_v AND (part_v = main_v OR node_u < node_v)"))
-             .where(may).where(first).where(_alike("signature_u", "signature_v") >= _doubtful(percent)))
+             .where(may).where(first).where(_alike("signature_u", "signature_v") >= _doubtful(percent)).where(can))
     return pairs.select(F.least("node_u", "node_v").alias("u"), F.greatest("node_u", "node_v").alias("v")).distinct()
