@@ -23,10 +23,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return quality.filter_quality(docs, quality.fit_quality(docs, spark.read.parquet(table_path(folder, "labels"))))
 
 
+def copies(docs: DataFrame) -> DataFrame:
+    """(doc, component_id, kept) of every document, ``doc`` being the hash of its id and text; see near_duplicates."""
+    marked = docs.withColumn("doc", F.xxhash64("doc_id", "text"))
+    return near_duplicates.near_duplicates(marked, percent=80, keep=("doc",)).select("doc", "component_id", "kept")
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without boilerplate lines.  Where most lines repeat, the document is a copy, which the next stage judges whole."""
+    """Documents without boilerplate lines.  Near-equal ones lose the same lines, so the next stage still finds them."""
     staging.release()
-    cleaned = lines.drop_repeated_lines(docs, most_dropped=0.5)
+    cleaned = lines.drop_repeated_lines(docs, groups=staging.staged(copies(docs)))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

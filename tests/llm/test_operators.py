@@ -125,9 +125,10 @@ def test_lines_against_all_pairs(spark, edits):
     assert {r.doc_id: r.text for r in got} == want
 
 
-def test_copies_may_stay_whole(spark):
+def test_copies_stay_whole(spark):
     docs = spark.createDataFrame([(1, f"{prose(9, 1)}\n{prose(9, 2)}"), (2, f"{prose(9, 1)}\n{prose(9, 2)}"), (3, f"{prose(9, 1)}\n{prose(9, 3)}\n{prose(9, 4)}")], "doc_id long, text string")
-    got = {r.doc_id: r.n_dropped for r in lines.drop_repeated_lines(docs, most_dropped=0.5).collect()}
+    groups = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.when(F.col("doc_id") == 2, 1).otherwise(F.col("doc_id")).alias("component_id"))
+    got = {r.doc_id: r.n_dropped for r in lines.drop_repeated_lines(docs, groups=groups).collect()}
     assert got == {1: 0, 2: 0, 3: 1}
 
 

@@ -9,7 +9,7 @@ bit-parallel edit distance.  All of it is built from Spark's own functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidemark.sources.staging import staged
 
@@ -74,8 +74,8 @@ def _lines(docs: DataFrame, doc_id: str, text: str, least_chars: int) -> DataFra
             .withColumn("h", F.when(F.col("line").isNotNull(), F.xxhash64("line", F.length("line")))))
 
 
-def _near_lines(lines: DataFrame, first: DataFrame, edits: int) -> DataFrame:
-    """Hashes of the lines that have an earlier line within ``edits`` edits."""
+def _near_lines(lines: DataFrame, first: DataFrame, edits: int, grouped: bool) -> DataFrame:
+    """Hashes of the lines that have an earlier line within ``edits`` edits, where ``grouped`` not in a copy of the same document."""
     judged = lines.where("line IS NOT NULL")
     keys = (judged.select("h", F.explode(segment_keys(F.col("line"), F.length("line"), edits)).alias("k"))
             .select("k.key", "h", "k.indexed").repartition("key"))
@@ -92,6 +92,8 @@ def _near_lines(lines: DataFrame, first: DataFrame, edits: int) -> DataFrame:
     near = ((F.col("length_l") - F.col("length_s")).between(0, edits) & (apart <= 2 * edits)
             & (edit_distance(F.col("letters_s"), F.col("letters_l"), edits) <= edits))
     same = short["key"] == long["key"]
+    if grouped:
+        same &= (F.col("first_s.group") != F.col("first_l.group")) | (F.col("first_s.doc") == F.col("first_l.doc"))
     # A line only asks whether an earlier one is near, so no pair becomes a row.
     later_long = long.join(short, same & (F.col("first_s") < F.col("first_l")) & near, "left_semi").select(F.col("h_l").alias("h"))
     later_short = short.join(long, same & (F.col("first_l") < F.col("first_s")) & near, "left_semi").select(F.col("h_s").alias("h"))
@@ -99,29 +101,42 @@ def _near_lines(lines: DataFrame, first: DataFrame, edits: int) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = 1, least_chars: int = 20,
-                        most_dropped: float = 1.0) -> DataFrame:
+                        groups: DataFrame | None = None) -> DataFrame:
     """The rows of ``docs``, all columns, with repeated lines taken out of the text, and ``n_lines`` and ``n_dropped``.
 
     A line goes if an earlier one, by (doc_id, place), is equal or at most ``edits`` edits away,
-    white space at its ends aside.  Lines under ``least_chars`` characters always stay.  Where
-    over ``most_dropped`` of a document's lines would go, the document is a copy rather than a
-    page with boilerplate, and it stays whole.  Null ids count as last; rows equal in id
-    and text are one document, and each is returned.  A null text stays null, with no lines.
+    white space at its ends aside.  Lines under ``least_chars`` characters always stay.  Null ids
+    count as last; rows equal in id and text are one document, and each is returned.  A null text
+    stays null, with no lines.
+
+    ``groups`` names copies of one another: ``doc``, the xxhash64 of id and text, and ``component_id``,
+    the least id among them.  A group stands at its least id, and its documents don't take lines from
+    each other: each loses what repeats within itself or from an earlier group, so copies stay copies.
     """
     lines = _lines(docs, doc_id, text, least_chars)
-    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "doc", "pos")
-    placed = staged(lines.select("doc_id", "doc", "pos", "h"))
+    placed = lines.select("doc_id", "doc", "pos", "h")
+    own = [F.col("doc_id").isNull().alias("last"), F.col("doc_id"), F.col("doc"), F.col("pos")]
+    if groups is not None:
+        placed = placed.join(groups.select("doc", "component_id").distinct(), "doc", "left")
+        own = [F.col("component_id").isNull().alias("ungrouped"), F.col("component_id"),
+               F.when(F.col("component_id").isNull(), F.col("doc")).otherwise(F.xxhash64("component_id")).alias("group"), *own]
+    order = F.struct(*own)
+    placed = staged(placed)
     first = staged(placed.where("h IS NOT NULL").groupBy("h").agg(F.min(order).alias("first")))
-    near = _near_lines(lines, first, edits).withColumn("near", F.lit(True))
+    near = _near_lines(lines, first, edits, groups is not None).withColumn("near", F.lit(True))
     classes = first.join(near, "h", "left")
-    judged = placed.join(classes, "h", "left").withColumn("repeats", F.coalesce(F.col("near") | (F.col("first") != order), F.lit(False)))
+    judged = placed.join(classes, "h", "left")
+    elsewhere = F.col("first") != order
+    if groups is not None:
+        judged = judged.repartition("doc_id", "doc").withColumn("again", F.col("pos") > F.min("pos").over(Window.partitionBy("doc_id", "doc", "h")))
+        elsewhere = (F.col("first.group") != order["group"]) | F.col("again")
+    judged = judged.withColumn("repeats", F.coalesce(F.col("near") | elsewhere, F.lit(False)) & F.col("h").isNotNull())
     flags = (judged.groupBy("doc_id", "doc").agg(F.sort_array(F.collect_set(F.struct("pos", "repeats"))).alias("flags"))
              .select(F.col("doc_id").alias("_id"), F.col("doc").alias("_doc"), F.col("flags.repeats").alias("_gone")))
     rows = docs.select(F.struct("*").alias("_row"), F.col(doc_id).alias("_own_id"), F.xxhash64(doc_id, text).alias("_own"), F.col(text).alias("_text"))
     joined = rows.join(flags, (F.col("_own") == F.col("_doc")) & F.col("_own_id").eqNullSafe(F.col("_id")), "left")
     n, gone = F.coalesce(F.size("_gone"), F.lit(0)), F.coalesce(F.size(F.filter("_gone", lambda x: x)), F.lit(0))
-    dropped = F.when(gone <= most_dropped * n, gone).otherwise(0)
     left = F.array_join(F.filter(F.split("_text", "\n"), lambda _, i: ~F.get("_gone", i)), "\n")
-    new = F.when(dropped > 0, left).otherwise(F.col("_text"))
+    new = F.when(gone > 0, left).otherwise(F.col("_text"))
     return joined.select(*(new.alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns),
-                         n.cast("long").alias("n_lines"), dropped.cast("long").alias("n_dropped"))
+                         n.cast("long").alias("n_lines"), gone.cast("long").alias("n_dropped"))

@@ -108,8 +108,9 @@ def _links(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent: in
                   .where(100 * both >= percent * (F.size("su") + F.size("sv") - both)).select("u", "v"))
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_shingles, component_id and kept.
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 85,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per row of ``docs``: ``keep``, doc_id, n_shingles, component_id and kept.
 
     Documents are linked when their sets of five-word sequences (A-Z in lower case) have a
     Jaccard similarity of at least ``percent`` per cent; ``component_id`` is the least id that
@@ -118,8 +119,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     each of its texts.  A null id is never the least, so such a row is kept only if it is linked
     with no other id.
     """
-    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    signed = staged(source.select("doc_id", F.pandas_udf(_signed, SIGNED)("text").alias("s")).select("doc_id", "s.*"))
+    source = docs.select(*keep, F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    signed = staged(source.select(*keep, "doc_id", F.pandas_udf(_signed, SIGNED)("text").alias("s")).select(*keep, "doc_id", "s.*"))
     # One node per class of equal sets: its least document.
     classes = staged(signed.where("whole IS NOT NULL AND doc_id IS NOT NULL").groupBy("whole").agg(F.min("doc_id").alias("node")))
     nodes = staged(signed.join(classes, "whole").where("doc_id = node").select("node", "signature", "bands").distinct())
@@ -136,8 +137,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     groups = _joined(groups, _links(_between(by_hub, groups), nodes, sets, percent))
     groups = _joined(groups, _links(_pairs_apart(placed, groups, nodes, sets, percent), nodes, sets, percent))
     parts = classes.join(groups, "node", "left").select("whole", F.coalesce("component", "node").alias("component"))
-    return (signed.select("doc_id", "n_shingles", "whole").join(parts, "whole", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return (signed.select(*keep, "doc_id", "n_shingles", "whole").join(parts, "whole", "left")
+            .select(*keep, "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
