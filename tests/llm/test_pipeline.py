@@ -23,3 +23,11 @@ def test_copies_with_boilerplate_leave_one_document(spark):
     assert got[10] == got[11] == "\n".join(own)
     left = corpus_pipeline.drop_near_duplicates(spark, cleaned, "").collect()
     assert sorted(r.doc_id for r in left) == [0, 1, 2, 3, 4, 5, 10]
+
+
+def test_short_pages_of_boilerplate_lose_it(spark):
+    notes = [prose(8, 900 + i) for i in range(2)]
+    texts = [(i, f"{prose(60, 50 + i)}\n{note}") for i, note in enumerate(notes)]
+    texts += [(2, "\n".join([*notes, prose(12, 99)]))]
+    got = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, documents(spark, texts), "").collect()}
+    assert got == {**dict(texts), 2: prose(12, 99)}
