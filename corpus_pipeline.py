@@ -39,7 +39,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group of near-equal ones, the one with the least id."""
     staging.release()
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
+    kept = near_duplicates.near_duplicates(docs, percent=80).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 

@@ -31,3 +31,10 @@ def test_short_pages_of_boilerplate_lose_it(spark):
     texts += [(2, "\n".join([*notes, prose(12, 99)]))]
     got = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, documents(spark, texts), "").collect()}
     assert got == {**dict(texts), 2: prose(12, 99)}
+
+
+def test_documents_over_four_fifths_alike_leave_one(spark):
+    words = prose(104, 7).split()
+    texts = [(1, " ".join(words)), (2, " ".join([*words[:50], "other", *words[51:], *prose(13, 8).split()]))]
+    left = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts), "").collect()
+    assert [r.doc_id for r in left] == [1]
