@@ -25,7 +25,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def copies(docs: DataFrame) -> DataFrame:
     """(doc, component_id, kept) of every document, ``doc`` being the hash of its id and text; see near_duplicates."""
-    marked = docs.withColumn("doc", F.xxhash64("doc_id", "text"))
+    # A document without an id is known by its text, and comes after the others.
+    by_text = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    marked = docs.select(F.coalesce("doc_id", by_text).alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("doc"))
     return near_duplicates.near_duplicates(marked, percent=80, keep=("doc",)).select("doc", "component_id", "kept")
 
 
@@ -37,10 +39,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near-equal ones, the one with the least id."""
+    """One row of every group of near-equal documents, the one with the least id.  Rows equal in id and text are one document."""
     staging.release()
-    kept = near_duplicates.near_duplicates(docs, percent=80).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    kept = copies(docs).where("kept").select("doc")
+    return docs.withColumn("doc", F.xxhash64("doc_id", "text")).join(kept, "doc", "left_semi").dropDuplicates(["doc"]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

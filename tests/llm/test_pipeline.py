@@ -38,3 +38,10 @@ def test_documents_over_four_fifths_alike_leave_one(spark):
     texts = [(1, " ".join(words)), (2, " ".join([*words[:50], "other", *words[51:], *prose(13, 8).split()]))]
     left = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts), "").collect()
     assert [r.doc_id for r in left] == [1]
+
+
+def test_rows_without_id_and_repeated_rows(spark):
+    one, other, third = (prose(60, i) for i in (1, 2, 3))
+    texts = [(None, one), (None, one), (None, other), (5, third), (5, third), (6, third), (7, None), (8, ""), (None, third), (None, None), (None, None)]
+    left = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts), "").collect()
+    assert sorted(((r.doc_id, r.text) for r in left), key=str) == sorted([(None, one), (None, other), (5, third), (7, None), (8, ""), (None, None)], key=str)
