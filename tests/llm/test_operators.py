@@ -99,23 +99,27 @@ def distance(a: str, b: str) -> int:
     return row[-1]
 
 
-@pytest.mark.parametrize("edits", [1, 2])
+@pytest.mark.parametrize("edits", [1, 2, None])
 def test_lines_against_all_pairs(spark, edits):
-    r, rows = random.Random(edits), []
+    r, rows = random.Random(edits or 3), []
     for i in range(40):
         own = []
         for k in range(4):
-            line = list(prose(6, r.randrange(12)))
-            for _ in range(r.randint(0, 3)):
+            kind = r.randrange(12)
+            line = list(prose(6 if edits else 4 + kind, kind))
+            for _ in range(r.randint(0, 3 if edits else 5)):
                 at = r.randrange(len(line))
                 line[at:at + r.randint(0, 1)] = r.choice(["", "x", "y"])
             own.append("".join(line))
         rows.append((i, "\n".join([*own, "end"])))
+    def near(a: str, b: str) -> bool:
+        return distance(a, b) <= (edits or max(1, min(lines.MOST_EDITS, min(len(a), len(b)) // 20)))
+
     seen, want = [], {}
     for i, text in rows:
         left = []
         for line in text.split("\n"):
-            if len(line) >= 20 and any(distance(line, s) <= edits for s in seen):
+            if len(line) >= 20 and any(near(line, s) for s in seen):
                 seen.append(line)
                 continue
             left.append(line)
@@ -125,6 +129,11 @@ def test_lines_against_all_pairs(spark, edits):
     assert {r.doc_id: r.text for r in got} == want
 
 
+def test_a_changed_year_still_repeats(spark):
+    docs = spark.createDataFrame([(1, "Copyright 2019 by the authors of this page, all rights reserved."), (2, "Copyright 2020 by the authors of this page, all rights reserved.\nNew.")], "doc_id long, text string")
+    assert {r.doc_id: r.n_dropped for r in lines.drop_repeated_lines(docs).collect()} == {1: 0, 2: 1}
+
+
 def test_copies_stay_whole(spark):
     docs = spark.createDataFrame([(1, f"{prose(9, 1)}\n{prose(9, 2)}"), (2, f"{prose(9, 1)}\n{prose(9, 2)}"), (3, f"{prose(9, 1)}\n{prose(9, 3)}\n{prose(9, 4)}")], "doc_id long, text string")
     groups = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.when(F.col("doc_id") == 2, 1).otherwise(F.col("doc_id")).alias("component_id"))

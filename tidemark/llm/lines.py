@@ -3,8 +3,11 @@
 A line with at most ``edits`` changes keeps at least one of ``edits + 1`` segments.  The
 segments of every line are indexed together with the line's length; a line of the same
 or a slightly greater length probes the index with its own substrings at the places to
-which the edits can have moved a segment.  Lines that meet there are compared by a banded
-bit-parallel edit distance.  All of it is built from Spark's own functions.
+which the edits can have moved a segment.  Lines that meet there are compared by their edit
+distance, worked out only up to the bound.  All of it is built from Spark's own functions.
+
+Longer lines may differ by more edits: one for every EDIT_CHARS characters of the shorter
+line, at least one and at most MOST_EDITS, since the places to probe grow faster than the edits.
 """
 
 from __future__ import annotations
@@ -15,54 +18,34 @@ from tidemark.sources.staging import staged
 
 #: Letters whose counts tell most pairs apart before their distance is worked out.
 TELLING = "etaoinsr"
+EDIT_CHARS, MOST_EDITS = 20, 3
 
 
-def edit_distance(short: Column, long: Column, edits: int) -> Column:
-    """Edit distance of two arrays of characters, right wherever it is at most ``edits``, else greater than that.
+def allowed_edits(length: Column) -> Column:
+    """How many edits a line of this length may be away from a longer one."""
+    return F.greatest(F.lit(1), F.least(F.lit(MOST_EDITS), F.floor(length / EDIT_CHARS))).cast("int")
 
-    ``long`` is up to ``edits`` longer than ``short``.  One bit per row of a band of
-    ``2 edits + 1`` rows around the diagonal holds the steps between neighbouring cells,
-    so a whole column is worked out by a few operations on one number.
-    """
-    width = 2 * edits + 1
-    band = F.lit((1 << width) - 1).cast("long")
-    gap = F.size(long) - F.size(short)
-    corner = F.pow(F.lit(2), gap + edits).cast("long")  # the bit of the diagonal that ends in the last cell
-
-    def column(state: Column, j: Column) -> Column:
-        letter = F.get(short, j)
-        same = sum((F.when(F.get(long, j - edits + d) == letter, F.lit(1 << d)).otherwise(F.lit(0)) for d in range(width)), F.lit(0)).cast("long")
-        up, down = state["up"], state["down"]
-        # The sum carries a match along a run of upward steps.
-        diagonal = ((same.bitwiseAND(up) + up).bitwiseXOR(up)).bitwiseOR(same).bitwiseOR(down).bitwiseAND(band)
-        return F.struct(up.alias("up"), down.alias("down"), state["cost"].alias("cost"), diagonal.alias("diagonal"))
-
-    def after(state: Column) -> Column:
-        up, down, diagonal = state["up"], state["down"], state["diagonal"]
-        right = down.bitwiseOR(band.bitwiseXOR(diagonal.bitwiseOR(up)))
-        left = diagonal.bitwiseAND(up)
-        moved = F.shiftright(diagonal, 1)
-        stays = diagonal.bitwiseAND(corner) != 0
-        return F.struct(left.bitwiseOR(band.bitwiseXOR(moved.bitwiseOR(right))).alias("up"), moved.bitwiseAND(right).alias("down"),
-                        (state["cost"] + F.when(stays, 0).otherwise(1)).cast("int").alias("cost"))
-
-    start = F.struct(F.lit(((1 << (edits + 1)) - 1) << edits).cast("long").alias("up"), F.lit(0).cast("long").alias("down"), gap.cast("int").alias("cost"))
-    places = F.when(F.size(short) > 0, F.sequence(F.lit(0), F.size(short) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(places, start, lambda state, j: after(column(state, j)), lambda state: state["cost"])
-
-
-def segment_keys(line: Column, length: Column, edits: int) -> Column:
+
+def segment_keys(line: Column, length: Column, edits: int | None) -> Column:
     """Array of (key, indexed): hashes of length, segment number and substring by which near-equal lines meet."""
+    if edits is not None:
+        return F.array(*(key for longer in range(edits + 1) for key in _keys(line, length, edits, longer)))
+    none = F.array().cast("array<struct<key:bigint,indexed:boolean>>")
+    return F.concat(*(F.when(allowed_edits(length - longer) == n, F.array(*_keys(line, length, n, longer))).otherwise(none)
+                      for n in range(1, MOST_EDITS + 1) for longer in range(n + 1)))
+
+
+def _keys(line: Column, length: Column, edits: int, longer: int) -> list[Column]:
+    """The keys by which a line meets indexed lines that are ``longer`` characters shorter."""
+    size = F.floor((length - longer) / (edits + 1)).cast("int")
     keys = []
-    for longer in range(edits + 1):  # the indexed line is this much shorter
-        size = F.floor((length - longer) / (edits + 1)).cast("int")
-        for i in range(edits + 1):
-            # Edits before and after the segment bound how far it has moved.
-            for shift in range(max(-i, longer - (edits - i)), min(i, longer + edits - i) + 1):
-                take = size if i < edits else length - longer - size * edits
-                key = F.xxhash64(length - longer, F.lit(i), F.substring(line, size * i + 1 + shift, take))
-                keys.append(F.struct(key.alias("key"), F.lit(longer == 0 and shift == 0).alias("indexed")))
-    return F.array(*keys)
+    for i in range(edits + 1):
+        # Edits before and after the segment bound how far it has moved.
+        for shift in range(max(-i, longer - (edits - i)), min(i, longer + edits - i) + 1):
+            take = size if i < edits else length - longer - size * edits
+            key = F.xxhash64(length - longer, F.lit(i), F.substring(line, size * i + 1 + shift, take))
+            keys.append(F.struct(key.alias("key"), F.lit(longer == 0 and shift == 0).alias("indexed")))
+    return keys
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str, least_chars: int) -> DataFrame:
@@ -74,8 +57,8 @@ def _lines(docs: DataFrame, doc_id: str, text: str, least_chars: int) -> DataFra
             .withColumn("h", F.when(F.col("line").isNotNull(), F.xxhash64("line", F.length("line")))))
 
 
-def _near_lines(lines: DataFrame, first: DataFrame, edits: int, grouped: bool) -> DataFrame:
-    """Hashes of the lines that have an earlier line within ``edits`` edits, where ``grouped`` not in a copy of the same document."""
+def _near_lines(lines: DataFrame, first: DataFrame, edits: int | None, grouped: bool) -> DataFrame:
+    """Hashes of the lines that have an earlier line within ``edits`` edits (None: as many as its length allows), where ``grouped`` not in a copy of the same document."""
     judged = lines.where("line IS NOT NULL")
     keys = (judged.select("h", F.explode(segment_keys(F.col("line"), F.length("line"), edits)).alias("k"))
             .select("k.key", "h", "k.indexed").repartition("key"))
@@ -84,13 +67,16 @@ def _near_lines(lines: DataFrame, first: DataFrame, edits: int, grouped: bool) -
     met = staged(keys.join(shared, "key").distinct())
     texts = (judged.join(met.select("h").distinct(), "h", "left_semi").groupBy("h").agg(F.first("line").alias("line")))
     counts = F.array(*(F.length("line") - F.length(F.replace("line", F.lit(c), F.lit(""))) for c in TELLING))
-    known = staged(texts.join(first, "h").select("h", "first", F.length("line").alias("length"), counts.alias("counts"), F.split("line", "").alias("letters")))
+    known = staged(texts.join(first, "h").select("h", "first", F.length("line").alias("length"), counts.alias("counts"), "line"))
     rows = met.join(known, "h")
-    short, long = (rows.select("key", "indexed", *(F.col(c).alias(f"{c}_{x}") for c in ("h", "first", "length", "counts", "letters"))) for x in ("s", "l"))
+    short, long = (rows.select("key", "indexed", *(F.col(c).alias(f"{c}_{x}") for c in ("h", "first", "length", "counts", "line"))) for x in ("s", "l"))
     short = short.where("indexed").drop("indexed")
     apart = F.aggregate(F.zip_with("counts_s", "counts_l", lambda a, b: F.abs(a - b)), F.lit(0), lambda n, x: n + x)
-    near = ((F.col("length_l") - F.col("length_s")).between(0, edits) & (apart <= 2 * edits)
-            & (edit_distance(F.col("letters_s"), F.col("letters_l"), edits) <= edits))
+    bound = allowed_edits(F.col("length_s")) if edits is None else F.lit(edits)
+    near = F.lit(False)
+    for n in range(1, MOST_EDITS + 1) if edits is None else [edits]:
+        near = F.when(bound == n, F.levenshtein("line_s", "line_l", n) >= 0).otherwise(near)
+    near = (F.col("length_l") - F.col("length_s")).between(0, bound) & (apart <= 2 * bound) & near
     same = short["key"] == long["key"]
     if grouped:
         same &= (F.col("first_s.group") != F.col("first_l.group")) | (F.col("first_s.doc") == F.col("first_l.doc"))
@@ -100,12 +86,12 @@ def _near_lines(lines: DataFrame, first: DataFrame, edits: int, grouped: bool) -
     return later_long.union(later_short).distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = 1, least_chars: int = 20,
+def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int | None = None, least_chars: int = 20,
                         groups: DataFrame | None = None) -> DataFrame:
     """The rows of ``docs``, all columns, with repeated lines taken out of the text, and ``n_lines`` and ``n_dropped``.
 
-    A line goes if an earlier one, by (doc_id, place), is equal or at most ``edits`` edits away,
-    white space at its ends aside.  Lines under ``least_chars`` characters always stay.  Null ids
+    A line goes if an earlier one, by (doc_id, place), is equal or at most ``edits`` edits away
+    (by default as many as ``allowed_edits`` gives the shorter line), white space at its ends aside.  Lines under ``least_chars`` characters always stay.  Null ids
     count as last; rows equal in id and text are one document, and each is returned.  A null text
     stays null, with no lines.
 

@@ -36,7 +36,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier one, exactly or but for one edit."""
+    """Each document without the lines that repeat an earlier one, exactly or but for a few edits."""
     return lines.drop_repeated_lines(documents(spark, folder)).select("doc_id", "n_lines", "n_dropped", "text")
 
 
