@@ -238,6 +238,18 @@ def test_licenses_come_from_the_nearest_directory(spark):
                    "r/b/c/y.txt": ("Apache-2.0", "r/b"), "r/b/z.txt": ("CC-BY-NC-4.0", "r/b/z.txt"), "s/q.txt": (None, None), None: (None, None)}
 
 
+def test_headers_and_full_texts_declare_licenses(spark):
+    full = licenses.all_templates()
+    files = [(f"{name}/LICENSE", f"Copyright (c) 2021 Some Author\n\n{full[name][-1]}", name) for name in licenses.FULL_TEXTS]
+    for name, header in licenses.HEADERS.items():
+        words = header.split()
+        rows = [" ".join(words[i:i + 10]) for i in range(0, len(words), 10)]
+        files.append((f"src/{name}.py", "\n".join(["# Copyright 2021 Some Author", "#", *(f"# {r}" for r in rows), "", "x = 1", prose(200, 5)]), name))
+    files.append(("MIT/a/b.txt", "words", "MIT"))
+    got = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string, name string")).collect()}
+    assert got == {path: name for path, _, name in files}
+
+
 def test_hilbert_neighbours_touch():
     points = np.array([[a, b, c] for a in range(8) for b in range(8) for c in range(8)])
     keys = packing.hilbert_keys(points, bits=3)

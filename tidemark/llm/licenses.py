@@ -1,13 +1,14 @@
 """Licences of files: by the notices in them, else by the licence file nearest above them.
 
-Lines that speak of a licence are compared with templates by the cosine of their TF-IDF
-vectors.  A file without a notice of its own takes the licence that the nearest
+Lines that speak of a licence, whole comments and whole texts are compared with short
+notices, standard headers and full licence texts by the cosine of their TF-IDF vectors.  A file without a notice of its own takes the licence that the nearest
 directory above it declares in a licence file.
 """
 
 from __future__ import annotations
 
 import math
+import pkgutil
 import re
 from collections import Counter
 
@@ -30,6 +31,31 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0.",
 }
+_GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General Public License as published by "
+        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version. This program is distributed in the hope "
+        "that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. "
+        "See the GNU {0}General Public License for more details. You should have received a copy of the GNU {0}General Public License along with this "
+        "program. If not, see <https://www.gnu.org/licenses/>.")
+#: Headers that the licences' authors ask to put into source files.
+HEADERS = {
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may "
+                  "obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+                  "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express "
+                  "or implied. See the License for the specific language governing permissions and limitations under the License.",
+    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+    "GPL-3.0": _GNU.format(""),
+    "LGPL-3.0": _GNU.format("Lesser "),
+    "AGPL-3.0": _GNU.format("Affero "),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this "
+               "file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+}
+#: Licences whose full text lies in license_texts.
+FULL_TEXTS = ("Apache-2.0", "MIT", "BSD-3-Clause", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC-BY-SA-4.0", "CC0-1.0")
+#: Licences told by the words in which they differ from a sister's full text.
+SISTERS = {"AGPL-3.0": ("GPL-3.0", r"(?i)GNU General", "GNU Affero General"), "CC-BY-4.0": ("CC-BY-SA-4.0", r"(?i)-?ShareAlike", ""),
+           "CC-BY-NC-4.0": ("CC-BY-SA-4.0", r"(?i)ShareAlike", "NonCommercial")}
+#: Neighbouring lines that begin with a comment sign, or a block between comment signs.
+COMMENT = r"/\*.*?\*/|<!--.*?-->|(?:^[ \t]*(?:#|//|--|;|%|\*)[^\n]*(?:\n|\Z))+"
 #: A line without any of these is no notice.
 NOTICE = r"(?i)licen[cs]e|\bcc[ -]?(by|0)\b|public domain|redistribution"
 TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
@@ -40,17 +66,33 @@ def terms(text: str) -> list[str]:
     return re.findall(TERM, text.lower())
 
 
+def all_templates() -> dict[str, list[str]]:
+    """Short notice, header and full text of each licence, as far as it has them."""
+    full = {name: pkgutil.get_data(__package__, f"license_texts/{name}.txt").decode() for name in FULL_TEXTS}
+    full |= {name: re.sub(old, new, full[sister]) for name, (sister, old, new) in SISTERS.items()}
+    return {name: [text, *(x[name] for x in (HEADERS, full) if name in x)] for name, text in TEMPLATES.items()}
+
+
 def notices(text: str | None) -> list[str]:
     return [line for line in (text or "").split("\n") if re.search(NOTICE, line)] if re.search(NOTICE, text or "") else []
 
 
+def passages(text: str | None) -> list[str]:
+    """What may declare a licence: single notices, comments with a notice, and the whole text; lines on copyright holders aside."""
+    found = notices(text)
+    if not found:
+        return []
+    rest = re.sub(r"(?im)^\W*copyright\b[^\n]*[0-9]{4}[^\n]*$", "#", text)
+    return list(dict.fromkeys([*found, *(c for c in re.findall(COMMENT, rest, re.M | re.S) if re.search(NOTICE, c)), rest]))
+
+
 class Matcher:
     """Templates as unit TF-IDF vectors; a term that no template has weighs as one seen once."""
 
-    def __init__(self, templates: dict[str, str], seen: dict[str, int], n: int):
+    def __init__(self, templates: dict[str, list[str]], seen: dict[str, int], n: int):
         self.unseen = math.log(1 + n)
-        self.weight = {t: math.log((1 + n) / (1 + seen.get(t, 0))) + 0.1 for text in templates.values() for t in terms(text)}
-        self.vectors = {name: self.vector(text) for name, text in templates.items()}
+        self.weight = {t: math.log((1 + n) / (1 + seen.get(t, 0))) + 0.1 for texts in templates.values() for text in texts for t in terms(text)}
+        self.vectors = [(name, self.vector(text)) for name, texts in templates.items() for text in texts]
 
     def vector(self, text: str) -> dict[str, float]:
         v = {t: c * self.weight.get(t, self.unseen) for t, c in Counter(terms(text)).items()}
@@ -58,14 +100,14 @@ class Matcher:
         return {t: x / length for t, x in v.items()}
 
     def best(self, text: str | None) -> tuple[str | None, float]:
-        """The template most like one of the text's notices, and the cosine (0 without notices)."""
-        found = [(sum(x * own.get(t, 0.0) for t, x in v.items()), name)
-                 for own in map(self.vector, notices(text)) for name, v in self.vectors.items()]
+        """The licence with the template most like one of the text's passages, and the cosine (0 without notices)."""
+        found = [(sum(x * v.get(t, 0.0) for t, x in own.items()), name)
+                 for own in map(self.vector, passages(text)) for name, v in self.vectors]
         cosine, name = max(found, default=(0.0, None))
         return name, min(cosine, 1.0)
 
 
-def fit_matcher(files: DataFrame, text: str = "text", templates: dict[str, str] = TEMPLATES) -> Matcher:
+def fit_matcher(files: DataFrame, text: str = "text", templates: dict[str, list[str]] | None = None) -> Matcher:
     """Weights of the templates' terms from all notices of the corpus: as many numbers as terms, however many files."""
     def count(batches):
         for batch in batches:
@@ -73,7 +115,8 @@ def fit_matcher(files: DataFrame, text: str = "text", templates: dict[str, str]
             sums = Counter(t for line in lines for t in line)
             yield pd.DataFrame({"term": ["", *sums], "n": [len(lines), *sums.values()]})
 
-    known = {t for text in templates.values() for t in terms(text)}
+    templates = templates or all_templates()
+    known = {t for texts in templates.values() for text in texts for t in terms(text)}
     sums = files.select(F.col(text).alias("text")).where(F.col("text").rlike(NOTICE)).mapInPandas(count, "term string, n long")
     seen = {r["term"]: r["n"] for r in sums.groupBy("term").agg(F.sum("n").alias("n")).collect()}
     return Matcher(templates, seen, seen.pop("", 0))
@@ -84,7 +127,7 @@ def _directory(path: Column) -> Column:
 
 
 def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", keep: tuple[str, ...] = (), least: float = 0.75,
-                  templates: dict[str, str] = TEMPLATES) -> DataFrame:
+                  templates: dict[str, list[str]] | None = None) -> DataFrame:
     """One row per row of ``files``: ``keep``, path, license, similarity, and ``declared_in``.
 
     ``declared_in`` is the file's own path if a notice in it is at least ``least`` alike to a
