@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidemark.llm import languages, lines, mixing, near_duplicates as near, packing, quality, secrets, urls
+from tidemark.llm import languages, lines, mixing, near_duplicates as near, packing, quality, search, secrets, sharding, urls
 from tidemark.plans.tables import table_path
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -85,3 +85,14 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.pack(documents(spark, folder), tokenizer)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find passages of it in the corpus."""
+    return search.search(documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of near equal bytes, equal texts together."""
+    dealt = sharding.shard_documents(documents(spark, folder), shards=40)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
