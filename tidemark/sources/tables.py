@@ -1,12 +1,16 @@
 """The stored tick table and its rejects side table.
 
 The tick table is a Parquet table laid out by product and trade date
-(``product_part``, ``trade_date``; a null time lands in its own partition).
+(``product_part``, ``trade_date``; a null time lands in its own partition) and, below these,
+by the write that added the rows (``batch``).
 ``product_id`` and ``time`` are also kept inside the files, so they read back
-exactly, whatever characters an id holds.  Appends add files and never
-rewrite existing ones: a row that a better frame replaces is named in a small side
-table of superseded frames, which every read leaves out.  Reads for analysis widen the 32-bit measures to double,
-which holds each stored value exactly.
+exactly, whatever characters an id holds.
+
+Which folders belong to the table is stated by its latest version (``sources.versions``).
+An append adds folders, the names of rows that better frames replace, and rows of side tables
+kept beside the ticks, all in one step.  Read the table with ``rows`` or ``scan``: a plain query
+of the catalog table also sees rows that were replaced, compacted or never committed.
+Reads for analysis widen the 32-bit measures to double, which holds each stored value exactly.
 
 Tables are addressed by catalog name, so that dropping and recreating one is a
 plain ``DROP TABLE`` / ``CREATE TABLE`` and the catalog owns the storage.
@@ -14,11 +18,16 @@ plain ``DROP TABLE`` / ``CREATE TABLE`` and the catalog owns the storage.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.schema import MEASURES, TABLE_SCHEMA, TICK_FIELDS
+from tidemark.sources.versions import Versions
 
 PARTITION_COLUMNS = ("product_part", "trade_date")
+ROWS, REPLACED = "rows", "replaced"
 
 REJECTS_COLUMNS = "frame_id bigint, session_id bigint, value string, reason string"
 
@@ -60,8 +69,8 @@ class TickTable:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self.name = name
-        self.superseded = f"{name}_superseded"
         self.location = location
+        self._written: set[str] = set()
 
     def _location_clause(self) -> str:
         return f" LOCATION '{self.location}'" if self.location else ""
@@ -69,10 +78,12 @@ class TickTable:
     def create(self) -> "TickTable":
         """Create the table empty unless it exists."""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl_columns()}, frame_id bigint, product_part string, trade_date date) "
-            f"USING parquet PARTITIONED BY (product_part, trade_date){self._location_clause()}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl_columns()}, frame_id bigint, product_part string, trade_date date, batch string) "
+            f"USING parquet PARTITIONED BY (product_part, trade_date, batch){self._location_clause()}"
         )
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.superseded} (frame_id bigint) USING parquet")
+        found = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'Location'").first()
+        self.folder = found["data_type"].rstrip("/")
+        self.versions = Versions(self.spark, f"{self.folder}/_versions")
         return self
 
     def reset(self) -> "TickTable":
@@ -82,32 +93,66 @@ class TickTable:
         an old checkpoint will not read old files again.
         """
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.superseded}")
-        return self.create()
-
-    def supersede(self, frames: DataFrame) -> None:
-        """Hide the rows that came from these frames (``frame_id``) from all later reads."""
-        frames.select("frame_id").write.mode("append").insertInto(self.superseded)
+        self.create()
+        # A folder that the caller named outlives the drop; its rows leave the table here.
+        held = {f for folders in self.versions.latest()[1].values() for f in folders}
+        if held:
+            self.versions.commit({}, drop=held)
+        return self
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, replaced: DataFrame | None = None, beside: dict[str, DataFrame] | None = None) -> None:
         """Append rows (fifteen columns, any measure type) without rewriting files.
 
         Rows are rebalanced on the partition columns first, so each product-day
         folder gets few files; adaptive execution splits a hot product-day over
-        several tasks instead of one.
-        """
-        laid = with_layout(rows).hint("rebalance", *PARTITION_COLUMNS)
-        laid.write.mode("append").insertInto(self.name)
-
-    def _current(self) -> DataFrame:
-        """The table as now stored.
-
-        Streaming micro-batches write through a cloned session; refreshing drops
-        file listings this session may have cached before those writes.
+        several tasks instead of one.  In the same step, stored rows whose ``frame_id``
+        is in ``replaced`` leave the table, and ``beside`` adds rows to side tables.
         """
-        for name in (self.name, self.superseded):
-            self.spark.catalog.refreshTable(name)
-        return self.spark.table(self.name).join(self.spark.table(self.superseded), "frame_id", "left_anti")
+        folders = {ROWS: self.write(with_layout(rows).hint("rebalance", *PARTITION_COLUMNS))}
+        aside = {**(beside or {}), **({REPLACED: replaced.select("frame_id")} if replaced is not None else {})}
+        for kind, part in aside.items():
+            folders[kind] = [f"_{kind}/batch={uuid.uuid4().hex}"]
+            part.write.parquet(f"{self.folder}/{folders[kind][0]}")
+        self._written.update(f for kind in aside for f in folders[kind])
+        self.versions.commit(folders)
+
+    def write(self, laid: DataFrame) -> list[str]:
+        """Write rows that have the partition columns; returns their folders, which no version names yet."""
+        batch = uuid.uuid4().hex
+        laid.withColumn("batch", F.lit(batch)).write.mode("append").insertInto(self.name)
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/*/*/batch={batch}")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        folders = ["/".join(f.getPath().toString().rsplit("/", 3)[1:]) for f in fs.globStatus(pattern) or []]
+        self._written.update(folders)
+        return folders
+
+    def remove(self, folders: set[str]) -> None:
+        """Delete folders that this object wrote itself; others stay, unread."""
+        for folder in sorted(folders & self._written):
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{folder}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._written -= folders
+
+    def beside(self, kind: str, schema: str, version: dict[str, list[str]] | None = None) -> DataFrame:
+        """All rows of a side table, as of the latest or the given version."""
+        folders = (version or self.versions.latest()[1]).get(kind, [])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{f}" for f in folders))
+
+    def stored(self, version: dict[str, list[str]], products: set[str] | None = None) -> DataFrame:
+        """A version's rows with their partition columns, replaced ones included; of the folders of ``products`` if given."""
+        folders = [f for f in version.get(ROWS, []) if products is None or unquote(f.split("/")[0].partition("=")[2]) in products]
+        table = self.spark.table(self.name)
+        if not folders:
+            return table.where(F.col("batch") == "")
+        return self.spark.read.schema(table.schema).option("basePath", self.folder).parquet(*(f"{self.folder}/{f}" for f in folders))
+
+    def _current(self, products: set[str] | None = None) -> DataFrame:
+        """The table as now stored."""
+        version = self.versions.latest()[1]
+        rows = self.stored(version, products)
+        return rows.join(self.beside(REPLACED, "frame_id bigint", version), "frame_id", "left_anti") if version.get(REPLACED) else rows
 
     def rows(self) -> DataFrame:
         """The table's rows in table types (measures as 32-bit float)."""
@@ -118,17 +163,17 @@ class TickTable:
         return ticker_scan(self.rows())
 
     def keys_near(self, ranges: dict[str, tuple[int, int]]) -> DataFrame:
-        """Stored keys of these products with their sequence and frame, each product within its own range of trade numbers.
+        """Stored keys of these products with their time, sequence and frame, each product within its own range of trade numbers.
 
         The products prune partitions; a product and its range together prune files and
         row groups by their statistics.  Used to check a micro-batch against the table
         without scanning all of it.
         """
-        table = self._current().where(F.col("product_part").isin(sorted(ranges)))
+        table = self._current(set(ranges)).where(F.col("product_part").isin(sorted(ranges)))
         near = [(F.col("product_id") == p) & F.col("trade_id").between(*r) for p, r in sorted(ranges.items())]
         while len(near) > 1:  # pairwise, as one long chain would nest too deeply
             near = [a[0] | a[1] if len(a) > 1 else a[0] for a in (near[i:i + 2] for i in range(0, len(near), 2))]
-        return table.where(near[0] if near else F.lit(False)).select("product_id", "trade_id", "sequence", "frame_id")
+        return table.where(near[0] if near else F.lit(False)).select("product_id", "trade_id", "time", "sequence", "frame_id")
 
 
 class RejectsTable:

@@ -9,7 +9,7 @@ One micro-batch step serves every mode:
    (``operators.keys``), unless the stored row came from a later-ranked frame, which
    the better one then replaces; or, in error mode, refuse the whole batch on any
    repeated key;
-4. append the new ticks.
+4. append the new ticks, and take out those that they replace, in one step.
 
 Structured Streaming calls the step from ``foreachBatch`` and keeps source
 offsets in the checkpoint.  ``foreachBatch`` may replay a batch after a failure;
@@ -119,20 +119,23 @@ class TickIngest:
             if self.on_duplicate == ERROR:
                 self.table.append(accepted.select(*TICK_FIELDS, "frame_id"))
                 return
-            held = stored.select(*KEY, F.struct("sequence", "frame_id").alias("_held"))
+            held = stored.select(*KEY, F.struct("sequence", "frame_id", "time").alias("_held"))
             chosen = choose_per_key(accepted).join(held, list(KEY), "left").persist()
             try:
                 better = F.col("_held.frame_id").isNotNull() & (rank(F.col("sequence"), F.col("frame_id")) < rank(F.col("_held.sequence"), F.col("_held.frame_id")))
-                # Hidden first: if the job stops here, the replayed batch finds no row for the key and appends the better one.
-                replaced = chosen.where(better).select(F.col("_held.frame_id").alias("frame_id"))
-                if not replaced.isEmpty():
-                    self.table.supersede(replaced)
-                self.table.append(chosen.where(F.col("_held").isNull() | better).select(*TICK_FIELDS, "frame_id"))
+                new = chosen.where(F.col("_held").isNull() | better).select(*TICK_FIELDS, "frame_id")
+                replaced = chosen.where(better).select("product_id", "_held.frame_id", "_held.time")
+                replaced = None if replaced.isEmpty() else replaced
+                self.table.append(new, replaced, self.beside(new, replaced))
             finally:
                 chosen.unpersist()
         finally:
             classified.unpersist()
 
+    def beside(self, new: DataFrame, replaced: DataFrame | None) -> dict[str, DataFrame]:
+        """Rows of side tables to commit together with ``new`` ticks; ``replaced`` has the product, frame and time of those that leave."""
+        return {}
+
     def __call__(self, frames: DataFrame, epoch_id: int) -> None:
         self.process(frames, epoch_id)
 
