@@ -36,3 +36,9 @@ def to_measure(text: Column, data_type: T.DataType) -> Column:
 
 def failed_measure(text: Column, data_type: T.DataType) -> Column:
     return text.isNotNull() & (text != F.lit(MISSING_MEASURE)) & to_measure(text, data_type).isNull()
+
+
+def finite(value: Column) -> Column:
+    """The value as double; null for NaN and infinities."""
+    v = value.cast("double")
+    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)

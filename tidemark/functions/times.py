@@ -77,3 +77,15 @@ def seconds_since_epoch(time: Column | str) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 (floored), as bigint, for bucketing."""
     t = _col(time)
     return F.floor((t - epoch_ntz()).cast("decimal(20,6)")).cast("bigint")
+
+
+def floor_minute(time: Column | str) -> Column:
+    """The start of the whole minute that contains a time, free of time zones like ``round_time``."""
+    t = _col(time)
+    over = F.pmod((t - epoch_ntz()).cast("decimal(20,6)"), F.lit(60).cast("decimal(20,6)"))
+    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), over.cast("decimal(18,6)"))
+
+
+def minutes_since_epoch(time: Column | str) -> Column:
+    """Whole minutes since 1970-01-01 00:00:00 (floored), as bigint."""
+    return F.floor((_col(time) - epoch_ntz()).cast("decimal(20,6)") / 60).cast("bigint")

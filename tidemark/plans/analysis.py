@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.sources.staging import staged
-from tidemark.operators import asof, correlation, ordering, series
+from tidemark.operators import asof, correlation, leadlag, ordering, series
 from tidemark.plans.tables import stored_ticks
 from tidemark.sources.tables import ticker_scan as widen
 
@@ -170,3 +170,8 @@ def rebased_tail(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     t = ticks(spark, folder)
     last = ordering.latest(t.select("product_id", "trade_id", "time", "price"), n)
     return ordering.latest(series.normalize_prices(series.attach_baseline(last, staged(series.first_tick(t, "trade_id")))), n)
+
+
+def lead_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Which products' moves precede those of others, at lags of 0 to 10 minutes."""
+    return leadlag.lead_lag(ticks(spark, folder))

@@ -18,6 +18,7 @@ plain ``DROP TABLE`` / ``CREATE TABLE`` and the catalog owns the storage.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from urllib.parse import unquote
 
@@ -28,6 +29,8 @@ from tidemark.sources.versions import Versions
 
 PARTITION_COLUMNS = ("product_part", "trade_date")
 ROWS, REPLACED = "rows", "replaced"
+#: How folder names write null.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 REJECTS_COLUMNS = "frame_id bigint, session_id bigint, value string, reason string"
 
@@ -110,11 +113,7 @@ class TickTable:
         """
         folders = {ROWS: self.write(with_layout(rows).hint("rebalance", *PARTITION_COLUMNS))}
         aside = {**(beside or {}), **({REPLACED: replaced.select("frame_id")} if replaced is not None else {})}
-        for kind, part in aside.items():
-            folders[kind] = [f"_{kind}/batch={uuid.uuid4().hex}"]
-            part.write.parquet(f"{self.folder}/{folders[kind][0]}")
-        self._written.update(f for kind in aside for f in folders[kind])
-        self.versions.commit(folders)
+        self.versions.commit({**folders, **{kind: [self.write_beside(kind, part)] for kind, part in aside.items()}})
 
     def write(self, laid: DataFrame) -> list[str]:
         """Write rows that have the partition columns; returns their folders, which no version names yet."""
@@ -126,6 +125,19 @@ class TickTable:
         self._written.update(folders)
         return folders
 
+    def write_beside(self, kind: str, rows: DataFrame) -> str:
+        """Write rows of a side table; returns their folder, which no version names yet."""
+        folder = f"_{kind}/batch={uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.folder}/{folder}")
+        self._written.add(folder)
+        return folder
+
+    @staticmethod
+    def day_of(folder: str) -> tuple[str | None, dt.date | None]:
+        """The product and trade date whose rows a folder holds."""
+        product, date = (unquote(part.partition("=")[2]) for part in folder.split("/")[:2])
+        return (None if product == NO_VALUE else product), (None if date == NO_VALUE else dt.date.fromisoformat(date))
+
     def remove(self, folders: set[str]) -> None:
         """Delete folders that this object wrote itself; others stay, unread."""
         for folder in sorted(folders & self._written):
@@ -142,21 +154,21 @@ class TickTable:
 
     def stored(self, version: dict[str, list[str]], products: set[str] | None = None) -> DataFrame:
         """A version's rows with their partition columns, replaced ones included; of the folders of ``products`` if given."""
-        folders = [f for f in version.get(ROWS, []) if products is None or unquote(f.split("/")[0].partition("=")[2]) in products]
+        folders = [f for f in version.get(ROWS, []) if products is None or self.day_of(f)[0] in products]
         table = self.spark.table(self.name)
         if not folders:
             return table.where(F.col("batch") == "")
         return self.spark.read.schema(table.schema).option("basePath", self.folder).parquet(*(f"{self.folder}/{f}" for f in folders))
 
-    def _current(self, products: set[str] | None = None) -> DataFrame:
-        """The table as now stored."""
-        version = self.versions.latest()[1]
+    def rows_of(self, products: set[str] | None = None, version: dict[str, list[str]] | None = None) -> DataFrame:
+        """The table's rows with their frame and partition columns, of all or some products, as of the latest or the given version."""
+        version = version or self.versions.latest()[1]
         rows = self.stored(version, products)
         return rows.join(self.beside(REPLACED, "frame_id bigint", version), "frame_id", "left_anti") if version.get(REPLACED) else rows
 
     def rows(self) -> DataFrame:
         """The table's rows in table types (measures as 32-bit float)."""
-        return self._current().select(*TICK_FIELDS)
+        return self.rows_of().select(*TICK_FIELDS)
 
     def scan(self) -> DataFrame:
         """The table's rows for analysis (measures as double)."""
@@ -169,7 +181,7 @@ class TickTable:
         row groups by their statistics.  Used to check a micro-batch against the table
         without scanning all of it.
         """
-        table = self._current(set(ranges)).where(F.col("product_part").isin(sorted(ranges)))
+        table = self.rows_of(set(ranges)).where(F.col("product_part").isin(sorted(ranges)))
         near = [(F.col("product_id") == p) & F.col("trade_id").between(*r) for p, r in sorted(ranges.items())]
         while len(near) > 1:  # pairwise, as one long chain would nest too deeply
             near = [a[0] | a[1] if len(a) > 1 else a[0] for a in (near[i:i + 2] for i in range(0, len(near), 2))]

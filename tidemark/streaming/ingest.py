@@ -117,7 +117,8 @@ class TickIngest:
             if not stats["ranges"]:
                 return
             if self.on_duplicate == ERROR:
-                self.table.append(accepted.select(*TICK_FIELDS, "frame_id"))
+                new = accepted.select(*TICK_FIELDS, "frame_id")
+                self.table.append(new, None, self.beside(new, None))
                 return
             held = stored.select(*KEY, F.struct("sequence", "frame_id", "time").alias("_held"))
             chosen = choose_per_key(accepted).join(held, list(KEY), "left").persist()
