@@ -2,6 +2,16 @@
 
 A staged table cuts the lineage: what follows reads files instead of computing
 the input again, also after executors were lost.
+
+A job that runs for long can own what is staged for it and delete it when its results are written:
+
+    tables = Tables()
+    with tables:
+        result = some_job(docs)
+    result.write.parquet(path)
+    tables.release()
+
+What is staged outside of any owner lasts until the process ends.
 """
 
 from __future__ import annotations
@@ -9,10 +19,43 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-_made: list[tuple[SparkSession, str]] = []
+
+class Tables:
+    """The staged tables of one owner: those made while ``with`` this object."""
+
+    def __init__(self):
+        self._made: list[tuple[SparkSession, str]] = []
+        self._before: list = []
+
+    def __enter__(self) -> Tables:
+        self._before.append(_owner.set(self))
+        return self
+
+    def __exit__(self, *_) -> None:
+        _owner.reset(self._before.pop())
+
+    def new(self, spark: SparkSession) -> str:
+        """A path for a table that belongs to this owner."""
+        self._made.append((spark, f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"))
+        return self._made[-1][1]
+
+    def release(self) -> None:
+        """Delete this owner's tables, and no others."""
+        while self._made:
+            spark, path = self._made.pop()
+            jvm = spark.sparkContext._jvm
+            if jvm is None:
+                continue
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+_process = Tables()
+_owner: ContextVar[Tables] = ContextVar("owner", default=_process)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,6 +63,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidemark-")
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -28,26 +73,22 @@ def shared_folder(spark: SparkSession) -> str:
 def staged(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet to the shared folder and read back."""
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
-    _made.append((spark, path))
+    path = _owner.get().new(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def release() -> None:
-    """Delete the tables staged so far by this process; call it when their results are written."""
-    while _made:
-        spark, path = _made.pop()
-        jvm = spark.sparkContext._jvm
-        if jvm is None:
-            continue
-        target = jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished jobs now.
+
+    It does so once the driver's memory is cleaned, which can be half an hour later.
+    """
+    spark.sparkContext._jvm.System.gc()
 
 
 @atexit.register
 def _release_at_exit() -> None:
     try:
-        release()
+        _process.release()
     except Exception:  # the JVM may be gone by now; its host then clears the folder
-        _made.clear()
+        pass
