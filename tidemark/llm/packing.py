@@ -61,8 +61,8 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 def curve_keys(texts: pd.Series) -> pd.Series:
     """The key of each text: its place along the curve, then 23 bits of its hash, so that copies can be parted."""
     way = np.random.default_rng(5).standard_normal((CELLS, DIMENSIONS))
-    vectors = np.array([document_vector(t) for t in texts]).reshape(len(texts), CELLS)
-    points = np.clip((vectors @ way + 2) / 4 * (1 << BITS), 0, (1 << BITS) - 1)
+    projected = np.array([document_vector(t) @ way for t in texts]).reshape(len(texts), DIMENSIONS)
+    points = np.clip((projected + 2) / 4 * (1 << BITS), 0, (1 << BITS) - 1)
     return pd.Series(hilbert_keys(points.astype(np.int64)), dtype="int64")
 
 
