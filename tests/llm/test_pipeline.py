@@ -18,7 +18,7 @@ def test_copies_with_boilerplate_leave_one_document(spark):
     near = [*page[:-1], page[-1] + " more words"]
     texts = [(i, f"{prose(60, 50 + i)}\n{note}") for i, note in enumerate(notes)]
     texts += [(10, "\n".join(page)), (11, "\n".join(page)), (12, "\n".join(near))]
-    cleaned = corpus_pipeline.drop_repeated_lines(spark, documents(spark, texts), "").localCheckpoint()
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, documents(spark, texts), "").checkpoint()
     got = {r.doc_id: r.text for r in cleaned.collect()}
     assert got[10] == got[11] == "\n".join(own)
     left = corpus_pipeline.drop_near_duplicates(spark, cleaned, "").collect()

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tidemark.sources.staging import staged
+from tidemark.sources.staging import free_shuffles, staged
 
 #: Letters whose counts tell most pairs apart before their distance is worked out.
 TELLING = "etaoinsr"
@@ -26,26 +26,36 @@ def allowed_edits(length: Column) -> Column:
     return F.greatest(F.lit(1), F.least(F.lit(MOST_EDITS), F.floor(length / EDIT_CHARS))).cast("int")
 
 
-def segment_keys(line: Column, length: Column, edits: int | None) -> Column:
-    """Array of (key, indexed): hashes of length, segment number and substring by which near-equal lines meet."""
-    if edits is not None:
-        return F.array(*(key for longer in range(edits + 1) for key in _keys(line, length, edits, longer)))
-    none = F.array().cast("array<struct<key:bigint,indexed:boolean>>")
-    return F.concat(*(F.when(allowed_edits(length - longer) == n, F.array(*_keys(line, length, n, longer))).otherwise(none)
-                      for n in range(1, MOST_EDITS + 1) for longer in range(n + 1)))
+def probes(edits: int | None) -> list[tuple[int, int, int, int]]:
+    """Where to look for a line's segments: (edits, longer, segment, shift).
+
+    A line meets indexed lines that are ``longer`` characters shorter; edits before and after
+    a segment bound how far it has shifted.
+    """
+    bounds = range(1, MOST_EDITS + 1) if edits is None else [edits]
+    return [(n, longer, i, shift) for n in bounds for longer in range(n + 1) for i in range(n + 1)
+            for shift in range(max(-i, longer - (n - i)), min(i, longer + n - i) + 1)]
 
 
-def _keys(line: Column, length: Column, edits: int, longer: int) -> list[Column]:
-    """The keys by which a line meets indexed lines that are ``longer`` characters shorter."""
-    size = F.floor((length - longer) / (edits + 1)).cast("int")
-    keys = []
-    for i in range(edits + 1):
-        # Edits before and after the segment bound how far it has moved.
-        for shift in range(max(-i, longer - (edits - i)), min(i, longer + edits - i) + 1):
-            take = size if i < edits else length - longer - size * edits
-            key = F.xxhash64(length - longer, F.lit(i), F.substring(line, size * i + 1 + shift, take))
-            keys.append(F.struct(key.alias("key"), F.lit(longer == 0 and shift == 0).alias("indexed")))
-    return keys
+def segment_keys(lines: DataFrame, edits: int | None) -> DataFrame:
+    """(key, h) of the lines (h, line): hashes of length, segment number and substring by which near-equal lines meet.
+
+    The lowest bit of ``h`` tells whether the line is indexed under the key (1) or asks for it (0).
+    """
+    table = F.array(*(F.struct(*(F.lit(x).alias(c) for c, x in zip(("n", "longer", "i", "shift"), p))) for p in probes(edits)))
+    # One row per place keeps the expressions short, which is several times as fast as an array of all keys.
+    at = lines.select("h", "line", F.length("line").alias("length"), F.explode(table).alias("p")).select("h", "line", "length", "p.*")
+    if edits is None:
+        at = at.where(allowed_edits(F.col("length") - F.col("longer")) == F.col("n"))
+    short = F.col("length") - F.col("longer")
+    size = F.floor(short / (F.col("n") + 1)).cast("int")
+    take = F.when(F.col("i") < F.col("n"), size).otherwise(short - size * F.col("n"))
+    start = size * F.col("i") + 1 + F.col("shift")
+    ascii_only = F.octet_length("line") == F.col("length")
+    part = F.when(ascii_only, F.substring(F.col("line").cast("binary"), start, take)).otherwise(F.substring("line", start, take).cast("binary"))
+    indexed = F.when((F.col("longer") == 0) & (F.col("shift") == 0), 1).otherwise(0)
+    # 48 bits of the key do: what meets by chance is compared and found apart.
+    return at.select(F.shiftrightunsigned(F.xxhash64(short, "i", part), 16).alias("key"), F.col("h").bitwiseOR(indexed.cast("bigint")).alias("h"))
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str, least_chars: int) -> DataFrame:
@@ -54,17 +64,17 @@ def _lines(docs: DataFrame, doc_id: str, text: str, least_chars: int) -> DataFra
     line = F.trim("line")
     return (source.select("doc_id", "doc", F.posexplode("lines").alias("pos", "line"))
             .select("doc_id", "doc", "pos", F.when(F.length(line) >= least_chars, line).alias("line"))
-            .withColumn("h", F.when(F.col("line").isNotNull(), F.xxhash64("line", F.length("line")))))
+            .withColumn("h", F.when(F.col("line").isNotNull(), F.xxhash64("line", F.length("line")).bitwiseAND(-2))))
 
 
 def _near_lines(lines: DataFrame, first: DataFrame, edits: int | None, grouped: bool) -> DataFrame:
     """Hashes of the lines that have an earlier line within ``edits`` edits (None: as many as its length allows), where ``grouped`` not in a copy of the same document."""
     judged = lines.where("line IS NOT NULL")
-    keys = (judged.select("h", F.explode(segment_keys(F.col("line"), F.length("line"), edits)).alias("k"))
-            .select("k.key", "h", "k.indexed").repartition("key"))
-    shared = (keys.groupBy("key").agg(F.min("h").alias("a"), F.max("h").alias("b"), F.max("indexed").alias("any"))
-              .where("a < b AND any").select("key"))
-    met = staged(keys.join(shared, "key").distinct())
+    keys = segment_keys(judged.select("h", "line"), edits).repartition("key")
+    own, indexed = F.col("h").bitwiseAND(-2), F.col("h").bitwiseAND(1)
+    shared = keys.groupBy("key").agg(F.min(own).alias("a"), F.max(own).alias("b"), F.max(indexed).alias("any")).where("a < b AND any = 1").select("key")
+    met = staged(keys.join(shared, "key").distinct().select("key", own.alias("h"), (indexed == 1).alias("indexed")))
+    free_shuffles(lines.sparkSession)
     texts = (judged.join(met.select("h").distinct(), "h", "left_semi").groupBy("h").agg(F.first("line").alias("line")))
     counts = F.array(*(F.length("line") - F.length(F.replace("line", F.lit(c), F.lit(""))) for c in TELLING))
     known = staged(texts.join(first, "h").select("h", "first", F.length("line").alias("length"), counts.alias("counts"), "line"))
@@ -111,12 +121,15 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     first = staged(placed.where("h IS NOT NULL").groupBy("h").agg(F.min(order).alias("first")))
     near = _near_lines(lines, first, edits, groups is not None).withColumn("near", F.lit(True))
     classes = first.join(near, "h", "left")
-    judged = placed.join(classes, "h", "left")
+    # Lines that are not judged have no hash, and would all meet in one task.
+    judged = placed.where("h IS NOT NULL").join(classes, "h", "left")
     elsewhere = F.col("first") != order
     if groups is not None:
         judged = judged.repartition("doc_id", "doc").withColumn("again", F.col("pos") > F.min("pos").over(Window.partitionBy("doc_id", "doc", "h")))
         elsewhere = (F.col("first.group") != order["group"]) | F.col("again")
-    judged = judged.withColumn("repeats", F.coalesce(F.col("near") | elsewhere, F.lit(False)) & F.col("h").isNotNull())
+    judged = (judged.select("doc_id", "doc", "pos", F.coalesce(F.col("near") | elsewhere, F.lit(False)).alias("repeats"))
+              .union(placed.where("h IS NULL").select("doc_id", "doc", "pos", F.lit(False))))
+    free_shuffles(docs.sparkSession)
     flags = (judged.groupBy("doc_id", "doc").agg(F.sort_array(F.collect_set(F.struct("pos", "repeats"))).alias("flags"))
              .select(F.col("doc_id").alias("_id"), F.col("doc").alias("_doc"), F.col("flags.repeats").alias("_gone")))
     rows = docs.select(F.struct("*").alias("_row"), F.col(doc_id).alias("_own_id"), F.xxhash64(doc_id, text).alias("_own"), F.col(text).alias("_text"))
