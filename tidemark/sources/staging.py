@@ -24,6 +24,9 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Tables:
     """The staged tables of one owner: those made while ``with`` this object."""
 
@@ -71,21 +74,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def staged(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet to the shared folder and read back."""
+    """``df`` written once as Parquet to the shared folder and read back.  Spark deletes its shuffle files at once, as nothing reads them again."""
     spark = df.sparkSession
     path = _owner.get().new(spark)
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files of finished jobs now.
-
-    It does so once the driver's memory is cleaned, which can be half an hour later.
-    """
-    spark.sparkContext._jvm.System.gc()
-
-
 @atexit.register
 def _release_at_exit() -> None:
     try:
