@@ -134,8 +134,8 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
     text that one task packs, however many documents there are.
     """
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    curve = F.pandas_udf(curve_keys, "long")("text")
-    place = (F.shiftleft(curve, 63 - DIMENSIONS * BITS) + F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1 + DIMENSIONS * BITS)).alias("place")
+    curve, low = F.pandas_udf(curve_keys, "long")("text"), F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1 + DIMENSIONS * BITS)
+    place = (F.shiftleft(curve, 63 - DIMENSIONS * BITS) + low).alias("place")
     placed = staged(source.select(place, F.length("text").alias("n")))
     chars, rows = placed.agg(F.sum("n"), F.count("*")).first()
     parts = max(1, -(-(chars or 0) // part_chars))
@@ -143,11 +143,10 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
     edges = placed.agg(F.percentile_approx("place", steps, 100 * parts)).first()[0] if steps and rows else []
     edges = np.array(edges, dtype=np.int64)
 
-    def tokens(batch: pd.Series) -> pd.Series:
-        return pd.Series([token_ids(t, tokenizer, end).astype("<u4").tobytes() for t in batch], dtype=object)
-
-    def part(places: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(edges, places.to_numpy(), side="left").astype(np.int32))
+    def deal(texts: pd.Series, low: pd.Series) -> pd.DataFrame:
+        places = (curve_keys(texts).to_numpy() << (63 - DIMENSIONS * BITS)) + low.to_numpy()
+        return pd.DataFrame({"place": places, "part": np.searchsorted(edges, places, side="left").astype(np.int32),
+                             "ids": [token_ids(t, tokenizer, end).tobytes() for t in texts]})
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [re.split(" ", c)[0] for c in PIECES.split(", ")]
@@ -167,7 +166,7 @@ def pack(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "t
         if rows:
             yield pd.DataFrame(rows, columns=columns)
 
-    dealt = (source.select("doc_id", place, F.pandas_udf(tokens, "binary")("text").alias("ids"))
-             .withColumn("part", F.pandas_udf(part, "int")("place"))
+    # One function for all of it: each further one would hold the texts in a Python process of its own.
+    dealt = (source.select("doc_id", F.pandas_udf(deal, "place long, part int, ids binary")("text", low).alias("d")).select("doc_id", "d.*")
              .repartitionById(parts, F.col("part")).sortWithinPartitions("place", "doc_id"))
     return dealt.select("doc_id", "ids", "part").mapInPandas(packed, PIECES)
