@@ -1,8 +1,11 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
+import os
+
 import corpus_pipeline
 
 from tests.llm.test_operators import prose
+from tidemark.llm import copies
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -45,3 +48,27 @@ def test_rows_without_id_and_repeated_rows(spark):
     texts = [(None, one), (None, one), (None, other), (5, third), (5, third), (6, third), (7, None), (8, ""), (None, third), (None, None), (None, None)]
     left = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts), "").collect()
     assert sorted(((r.doc_id, r.text) for r in left), key=str) == sorted([(None, one), (None, other), (5, third), (7, None), (8, ""), (None, None)], key=str)
+
+
+def test_groups_of_copies_take_edited_ones_and_leave_others(spark):
+    words = [prose(200, i).split() for i in range(6)]
+    texts = [" ".join(w) for w in words]
+    texts += [" ".join(words[0]).upper(), " ".join([*words[1][:90], "new", *words[1][91:]]), "one two", "one  two", "", None, "one three"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    got = {r.node: r.component for r in copies.groups_of_copies(docs).collect()}
+    assert got == {0: 0, 6: 0, 1: 1, 7: 1, 8: 8, 9: 8}
+    assert copies.groups_of_copies(docs.limit(0)).count() == 0
+
+
+def test_stages_keep_further_columns_and_clashing_names(spark):
+    from pyspark.sql import functions as F
+    rows = [(i, prose(60 + i % 5, i), "en", "ab"[i % 2], i) for i in range(40)] + [(None, None, None, None, None), (7, "", "en", "a", 0), (50, prose(20_000, 9), "en", "a", 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for name in ("n_lines", "n_dropped", "doc", "row", "node", "size", "taken", "kept"):
+        docs = docs.withColumn(name, F.lit("own"))
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources):
+        for given in (docs, docs.limit(0)):
+            out = stage(spark, given, "").select("*")
+            assert out.columns == docs.columns
+            assert all(r.doc == r.n_lines == r.size == "own" for r in out.collect())
+    assert corpus_pipeline.pack_sequences(spark, docs, "").count() >= len(rows)
