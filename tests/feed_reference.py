@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from decimal import Decimal
+from fractions import Fraction
 import re
 
 import numpy as np
@@ -54,10 +56,20 @@ def to_int(text, bits):
     return v if -(2 ** (bits - 1)) <= v < 2 ** (bits - 1) else None
 
 
+def nearest_single(text):
+    """The 32-bit float nearest the decimal, compared exactly; of two equally near ones the even."""
+    near = np.float32(float(text))
+    if len(text) < 16 or not np.isfinite(near):
+        return near
+    exact = Fraction(Decimal(text))
+    around = [near, *(np.nextafter(near, np.float32(end)) for end in (-np.inf, np.inf))]
+    return min((x for x in around if np.isfinite(x)), key=lambda x: (abs(Fraction(float(x)) - exact), int(x.view(np.uint32)) & 1))
+
+
 def to_measure(text, single):
     if text is None or not DEC_RE.fullmatch(text):
         return None
-    v = np.float32(float(text)) if single else float(text)
+    v = nearest_single(text) if single else float(text)
     return None if not np.isfinite(v) else float(v)
 
 

@@ -10,6 +10,7 @@ import json
 
 import pytest
 
+from tests import feed_reference
 from tidemark.operators import frames as fr
 from tidemark.operators.subscription import subscription_pairs
 
@@ -132,3 +133,20 @@ def test_strict_mode_raises(spark):
     df = spark.createDataFrame([(1, variant(side=...))], "frame_id bigint, value string")
     with pytest.raises(fr.StrictDecodeError):
         fr.require_complete(df)
+
+
+def test_literals_beside_deep_objects_and_brackets_in_texts(spark):
+    deep = '{"price":200.250,"a":[{"b":{"c":[[{"d":{"price":200.250}}]]}}]}'
+    values = [f'{{"x":{deep},"type":"ticker","price":200.25}}', f'{{"type":"ticker","price":200.250,"x":{deep.replace("0.250", "0.25")}}}',
+              '{"note":"a{","type":"ticker","price":200.250,"more":"}b]","price_":{"price":200.25}}', '{"note":"\\"{[","type":"ticker","price":2.50}', '{"a":[],"price":1.0}']
+    df = spark.createDataFrame(list(enumerate(values)), "frame_id bigint, value string")
+    assert [r["price"] for r in fr.parse_frames(df).orderBy("frame_id").collect()] == ["200.25", "200.250", "200.250", "2.50", "1.0"]
+
+
+def test_long_numbers_are_rounded_once(spark):
+    number = "1.00000005960464477538"
+    values = [f'{{"type":"ticker","price":{n},"x":{{"price":3}}}}' for n in (number, f'"{number}"', "1.0000000596046448", "-" + number)]
+    df = spark.createDataFrame([(i, 1, v) for i, v in enumerate(values)], "frame_id bigint, session_id bigint, value string")
+    got = fr._fields(df, ("frame_id",)).selectExpr("frame_id", "cast(_price as float) AS price").orderBy("frame_id").collect()
+    want = [feed_reference.to_measure(n, True) for n in (number, number, "1.0000000596046448", "-" + number)]
+    assert [r["price"] for r in got] == want == [1.0, 1.0, want[2], -1.0]

@@ -50,17 +50,24 @@ def frame_fields(value: Column | str, fields: T.StructType = FIELDS_STRUCT) -> C
     return F.struct(ok.alias("ok"), F.when(ok, parsed.getItem(0)).alias("f"))
 
 
-# An innermost object or array, quoted text inside it included.
-NESTED = r'[{\[](?:[^{}\[\]"]++|"(?:[^"\\]++|\\.)*+")*+[}\]]'
-NESTING = 4
+# An innermost object or array, in text without brackets inside quotes.
+NESTED = r'[{\[][^{}\[\]]*+[}\]]'
+# A quoted text, a bracket, or what lies between them.
+TOKEN = r'"(?:[^"\\]|\\.)*+"|[{}\[\]]|[^"{}\[\]]++'
+# A bare number of so many digits that a double may not hold it.
+LONG_NUMBER = r':\s*-?[0-9.eE+-]{17,}'
 
 
 def top_level(value: Column) -> Column:
-    """The frame's text between its outer braces, objects and arrays down to NESTING levels cut out."""
+    """The frame's text between its outer braces, with null for every object and array in it, however deep."""
     inner = F.regexp_replace(value, r"^[ \t\r\n]*\{|\}[ \t\r\n]*\z", "")
-    for _ in range(NESTING):
-        inner = F.regexp_replace(inner, NESTED, "null")
-    return inner
+    # Quoted texts with brackets in them are emptied, so that the remaining brackets pair up.
+    plain = F.array_join(F.transform(F.regexp_extract_all(inner, F.lit(TOKEN), F.lit(0)),
+                                     lambda t: F.when(t.startswith('"') & t.rlike(r"[{}\[\]]"), F.lit('""')).otherwise(t)), "")
+    opened = F.length(plain) - F.length(F.translate(plain, "{[", ""))
+    flat = F.aggregate(F.sequence(F.lit(1), F.greatest(opened, F.lit(1))), plain,
+                       lambda text, _: F.when(text.rlike(r"[{\[]"), F.regexp_replace(text, NESTED, "null")).otherwise(text))
+    return F.when(inner.rlike(r"[{\[]"), flat).otherwise(inner)
 
 
 def literal_number(top: Column, name: str, parsed_text: Column) -> Column:

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from tidemark.functions.frames import frame_fields, literal_number, top_level
+from tidemark.functions.frames import LONG_NUMBER, frame_fields, literal_number, top_level
 from tidemark.functions.numbers import failed_integer, failed_measure, to_integer, to_measure
 from tidemark.functions.times import parse_event_time
 from tidemark.operators.subscription import subscribed_products, with_request
@@ -62,11 +62,18 @@ def parse_frames(frames: DataFrame, literal_numbers: bool = True, keep: tuple[st
 
 
 def _fields(frames: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """Frames with their parsed field texts, not deduplicated."""
-    parsed = frames.select(*keep, frame_fields("value").alias("_j"))
-    return parsed.select(
-        *keep, F.col("_j.ok").alias("_ok"), *[F.col(f"_j.f.{n}").alias(f"_{n}") for n in TICK_FIELDS]
-    )
+    """Frames with their parsed field texts, not deduplicated.
+
+    Measures with more digits than a double holds keep them all, so that they are rounded only once.
+    """
+    top = F.when(F.col("value").rlike(LONG_NUMBER), top_level(F.col("value")))
+    parsed = frames.select(*keep, frame_fields("value").alias("_j"), top.alias("_top"))
+
+    def text(name: str) -> Column:
+        own = F.col(f"_j.f.{name}")
+        return F.when(F.col("_top").isNotNull(), literal_number(F.col("_top"), name, own)).otherwise(own) if name in MEASURES else own
+
+    return parsed.select(*keep, F.col("_j.ok").alias("_ok"), *[text(n).alias(f"_{n}") for n in TICK_FIELDS])
 
 
 def ticker_filter(frames: DataFrame) -> DataFrame:
