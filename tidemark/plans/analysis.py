@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.sources.staging import staged
-from tidemark.operators import asof, correlation, leadlag, ordering, series
+from tidemark.operators import asof, bars, correlation, covariance, distribution, leadlag, ordering, series, spikes
 from tidemark.plans.tables import stored_ticks
 from tidemark.sources.tables import ticker_scan as widen
 
@@ -175,3 +175,25 @@ def rebased_tail(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 def lead_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Which products' moves precede those of others, at lags of 0 to 10 minutes."""
     return leadlag.lead_lag(ticks(spark, folder))
+
+
+def volume_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Price bars of equal traded volume, about 50 a day, in which busy and quiet hours weigh alike."""
+    return bars.volume_bars(ticks(spark, folder))
+
+
+def price_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trade with the median price of those around it, and whether it lies far off."""
+    return spikes.price_spikes(ticks(spark, folder))
+
+
+def price_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Price quantiles per hour, day and month; days and months come from the hours' stored summaries alone."""
+    summaries = staged(distribution.summarize_prices(ticks(spark, folder)))
+    hours, days, months = (distribution.price_distribution(summaries, p) for p in distribution.PERIODS)
+    return hours.union(days).union(months)
+
+
+def trade_covariance(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly every two products move together, from each single trade."""
+    return covariance.trade_covariance(ticks(spark, folder))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import frames as fr
-from tidemark.operators import books, keys, subscription
+from tidemark.operators import books, keys, quotes, subscription
 from tidemark.operators.union import union_batches as union_all
 from tidemark.plans.tables import feed_sessions, landed_frames, stored_ticks, subscriptions
 from tidemark.functions.frames import frame_fields
@@ -117,6 +117,12 @@ def order_books(spark: SparkSession, folder: str) -> DataFrame:
     return books.order_books(landed_frames(spark, folder))
 
 
+def trade_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted trade of the feed with the best bid and ask just before it, to study trading costs."""
+    accepted = _classified(spark, folder).where(F.col("status") == fr.ACCEPTED)
+    return quotes.trade_quotes(accepted, landed_frames(spark, folder))
+
+
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Feed quality per connection: frames accepted, dropped and rejected by reason.
 
