@@ -58,6 +58,14 @@ def test_secrets_of_many_owners_are_not_live(spark):
     assert found[4] == [("assign", 2, False, 5), ("assign", 28, True, 1)]
 
 
+def test_stand_ins_and_widely_copied_secrets_are_not_live(spark):
+    # Made-up credentials: one owner copies the first to many repositories; the others stay in one.
+    texts = ["token = Zx9Kq27LmNp4"] * 30 + ["token=example", "password: xxxxxxxx", "secret=your_key_here", "api_key=Rt6Vw8YbQe31"]
+    docs = spark.createDataFrame([(i, t, "one") for i, t in enumerate(texts)], "doc_id long, text string, owner string")
+    live = {r.doc_id for r in secrets.scan_secrets(docs, repository="doc_id", keep=("doc_id",)).collect() if any(s.live for s in r.secrets)}
+    assert live == {33}
+
+
 def test_failing_matches_use_up_their_text():
     assert secrets.find_secrets("token=abc token=abcdef") == [("assign", 10, 22, hashlib.blake2b(b"abcdef", digest_size=16).hexdigest())]
     assert [s[:3] for s in secrets.find_secrets("x" + "0a" * 12)] == [("hex", 1, 25)]
@@ -211,6 +219,34 @@ def test_url_rules(spark):
     assert got == cases
 
 
+def test_rules_of_a_table_equal_a_run_of_every_rule(spark):
+    pick = random.Random(3)
+    pieces = ["ads", "shop", "a1", "cdn", ".", "/", "-", "?", "=", "com", "É"]
+    patterns = {pick.choice(["", "", "|", "||", "|http://"]) + "".join(pick.choice([*pieces, "*", "^"]) for _ in range(pick.randint(1, 5))) + pick.choice(["", "", "|"])
+                for _ in range(150)} | {"||shop.com^", "*", "|", "^"} - {"*", "|", "^"}
+    table = [(p, pick.choice(["block", "block", "allow", None])) for p in sorted(patterns)]
+    rules = urls.read_rules(spark.createDataFrame(table + table[:9] + [(None, "block"), ("", "allow")], "pattern string, verdict string"))
+    assert len(rules) == len(table)
+    addresses = ["http://" + "".join(pick.choice([*pieces, "ADS", "Shop"]) for _ in range(pick.randint(1, 9))) for _ in range(300)] + [None, "", "shop.com"]
+    for some in (rules, rules[::9]):
+        want = []
+        for url in addresses:
+            fits = sorted((r.verdict, r.words) for r in some if r.pattern.match((url or "").translate({c: c + 32 for c in range(65, 91)})))
+            want.append((url, *(fits[0] if fits else ("allow", None))))
+        frame = spark.createDataFrame([(u,) for u in addresses], "url string")
+        assert [(r.url, r.verdict, r.matched) for r in urls.judge_urls(frame, {}, some, keep=("url",)).collect()] == want
+
+
+@pytest.mark.parametrize("pattern, fits, others", [
+    ("||shop.com^", ["https://shop.com", "http://www.SHOP.com/x", "http://shop.com:80/"], ["http://myshop.com/", "http://shop.community/", "http://x.org/?u=http://shop.com/"]),
+    ("|http://a.org/*.gif|", ["http://a.org/x/y.gif"], ["https://a.org/x.gif", "http://a.org/x.gif?1"]),
+    ("/ad*er^", ["http://x.org/adserver/", "http://x.org/ad-banner"], ["http://x.org/adverts"]),
+])
+def test_patterns_of_rules(pattern, fits, others):
+    rule = urls.PatternRule(pattern)
+    assert all(rule.pattern.match(u.lower()) for u in fits) and not any(rule.pattern.match(u.lower()) for u in others)
+
+
 def test_flow_moves_what_others_took():
     # The shared pattern must go to b, as a can be served from its own documents.
     assert mixing.route({("a",): 10, ("a", "b"): 10}, {"a": 10, "b": 10}) == {("a",): 10, ("a", "b"): 10}
