@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_match
-from tests.test_leadlag_gaps_candles import START, TICK, made_up_ticks, usable
+from tests.test_leadlag_gaps_candles import START, TICK, made_up_ticks, minute_of, usable
+from tidemark.operators.backtest import crossover_backtest
 from tidemark.operators.bars import volume_bars
 from tidemark.operators.covariance import trade_covariance
 from tidemark.operators.distribution import price_distribution, summarize_prices
@@ -131,9 +132,39 @@ def test_covariance_equals_the_double_loop(spark, seconds):
     assert ok, message
 
 
+def plain_backtest(rows, windows):
+    minutes = {p: {minute_of(r[2]): r[3] for r in trades} for p, trades in by_product([r for r in usable(rows) if r[3] > 0]).items()}
+    last, out = max(m for c in minutes.values() for m in c), []
+    for p, known in minutes.items():
+        m, closes = min(known), []
+        while m <= last:
+            closes.append(known.get(m, closes[-1] if closes else None))
+            m += dt.timedelta(minutes=1)
+        exact = [Fraction(x) for x in closes]
+        for fast in windows:
+            for slow in windows:
+                if fast < slow < len(closes):
+                    decided = range(slow - 1, len(closes) - 1)
+                    held = [sum(exact[i + 1 - fast : i + 1]) / fast > sum(exact[i + 1 - slow : i + 1]) / slow for i in decided]
+                    moves = [math.log(closes[i + 1] / closes[i]) for i in decided]
+                    out.append((p, fast, slow, len(held), sum(held), sum(x != y for x, y in zip([False, *held], held)), sum(m for m, h in zip(moves, held) if h), sum(moves)))
+    return out
+
+
+@pytest.mark.parametrize("block", [10_080, 50])
+def test_backtest_equals_a_plain_loop(spark, block):
+    windows = (2, 5, 40)
+    # Besides prices that go up and down: one that alternates, so that means are often equal, and one of very unequal prices.
+    rows = made_up_ticks(8) + [("EVEN", n, START + dt.timedelta(minutes=n), 0.1 if n % 2 else 0.3, 1.0) for n in range(130)]
+    rows += [("WIDE", n, START + dt.timedelta(minutes=3 * n), 1e-20 if n % 4 else 1e20, 1.0) for n in range(60)]
+    rows = [tuple(r) for r in spark.createDataFrame(rows, TICK).collect()]
+    ok, message = rows_match(crossover_backtest(spark.createDataFrame(rows, TICK), windows, block).collect(), plain_backtest(rows, windows))
+    assert ok, message
+
+
 def test_no_ticks_give_no_rows(spark):
     none = spark.createDataFrame([], TICK)
-    for study in (volume_bars, price_spikes, trade_covariance, lambda t: price_distribution(summarize_prices(t), "day")):
+    for study in (volume_bars, price_spikes, trade_covariance, crossover_backtest, lambda t: price_distribution(summarize_prices(t), "day")):
         assert study(none).count() == 0
     untimed = spark.createDataFrame([("A", 1, None, 1.0, 1.0), ("A", 2, START, None, 1.0)], TICK).withColumn("size", F.lit("x"))
     assert volume_bars(untimed).count() == price_spikes(untimed).count() == 0

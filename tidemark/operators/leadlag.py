@@ -34,6 +34,29 @@ def minute_closes(ticks: DataFrame) -> DataFrame:
     return rows.groupBy("product_id", minutes_since_epoch("time").alias("minute")).agg(F.max_by(price, F.struct("time", "trade_id")).alias("close"))
 
 
+def closes_by_block(closes: DataFrame, block: int, last: int, back: int, ahead: int) -> DataFrame:
+    """The closes of every block of minutes up to the one of ``last``, also those ``back`` minutes before and ``ahead`` minutes after it.
+
+    In addition each product has its last close before all of these, so that a stretch without trades has a price.
+    """
+    own = closes.withColumn("block", F.floor(F.col("minute") / block))
+    reach = F.filter(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1),
+                     lambda b: (F.col("minute") >= b * block - back) & (F.col("minute") < (b + 1) * block + ahead))
+    near = own.select("product_id", "minute", "close", F.explode(reach).alias("block"))
+    early = F.floor((F.col("minute") + back) / block) + 1
+    ends = closes.groupBy("product_id", early.alias("block")).agg(F.max("minute").alias("minute"), F.max_by("close", "minute").alias("close"))
+    following = F.lead("block").over(Window.partitionBy("product_id").orderBy("block"))
+    until = F.least(F.coalesce(following - 1, F.lit(last // block)), F.lit(last // block))
+    carried = ends.withColumn("until", until).where("block <= until").select("product_id", "minute", "close", F.explode(F.sequence("block", "until")).alias("block"))
+    return near.where(F.col("block") <= last // block).union(carried)
+
+
+def held_forward(closes: np.ndarray) -> np.ndarray:
+    """Along the last axis, each missing close (NaN) replaced by the one before it."""
+    at = np.maximum.accumulate(np.where(np.isnan(closes), -1, np.arange(closes.shape[-1])), axis=-1)
+    return np.where(at < 0, np.nan, np.take_along_axis(closes, np.maximum(at, 0), axis=-1))
+
+
 def _block_sums(products: Sequence[str], lags: int, block: int, last: int):
     """A function of one block's closes that gives its sums for each pair of products and lag."""
     place = {p: i for i, p in enumerate(products)}
@@ -46,9 +69,7 @@ def _block_sums(products: Sequence[str], lags: int, block: int, last: int):
         rows = rows.sort_values("minute")
         at = np.maximum(rows["minute"].to_numpy() - start, 0)
         closes[rows["product_id"].map(place).to_numpy(), at] = rows["close"].to_numpy()
-        # Each minute without a trade has the close before it.
-        held = np.maximum.accumulate(np.where(np.isnan(closes), -1, np.arange(width)), axis=1)
-        closes = np.where(held < 0, np.nan, np.take_along_axis(closes, np.maximum(held, 0), axis=1))
+        closes = held_forward(closes)
         returns = np.log(closes[:, 1:] / closes[:, :-1])
         known = ~np.isnan(returns)
         r, v = np.where(known, returns, 0.0), known.astype(float)
@@ -87,18 +108,8 @@ def lead_lag(ticks: DataFrame, lags: int = 10, block: int = BLOCK) -> DataFrame:
     last = closes.agg(F.max("minute")).first()[0]
     if last is None:
         return spark.createDataFrame([], "leader string, follower string, lag int, minutes bigint, corr double")
-    own = closes.withColumn("block", F.floor(F.col("minute") / block))
-    # The two minutes before a block and those after it that the lags reach belong to it too.
-    reach = F.filter(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1),
-                     lambda b: (F.col("minute") >= b * block - 1) & (F.col("minute") < (b + 1) * block + lags))
-    near = own.select("product_id", "minute", "close", F.explode(reach).alias("block"))
-    # What a product was worth before: its last close two or more minutes before each block.
-    early = F.floor((F.col("minute") + 1) / block) + 1
-    ends = closes.groupBy("product_id", early.alias("block")).agg(F.max("minute").alias("minute"), F.max_by("close", "minute").alias("close"))
-    following = F.lead("block").over(Window.partitionBy("product_id").orderBy("block"))
-    until = F.least(F.coalesce(following - 1, F.lit(last // block)), F.lit(last // block))
-    carried = ends.withColumn("until", until).where("block <= until").select("product_id", "minute", "close", F.explode(F.sequence("block", "until")).alias("block"))
-    sums = near.where(F.col("block") <= last // block).union(carried).groupBy("block").applyInPandas(
+    near = closes_by_block(closes, block, last, back=1, ahead=lags)
+    sums = near.groupBy("block").applyInPandas(
         _block_sums(products, lags, block, last), "leader int, follower int, lag int, " + ", ".join(f"{s} double" for s in SUMS))
     total = sums.groupBy("leader", "follower", "lag").agg(*(F.sum(s).alias(s) for s in SUMS))
 

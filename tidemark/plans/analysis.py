@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.sources.staging import staged
-from tidemark.operators import asof, bars, correlation, covariance, distribution, leadlag, ordering, series, spikes
+from tidemark.operators import asof, backtest, bars, correlation, covariance, distribution, leadlag, ordering, series, spikes
 from tidemark.plans.tables import stored_ticks
 from tidemark.sources.tables import ticker_scan as widen
 
@@ -197,3 +197,8 @@ def price_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def trade_covariance(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly every two products move together, from each single trade."""
     return covariance.trade_covariance(ticks(spark, folder))
+
+
+def crossover_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What a moving-average rule would have earned on every product, for 21 pairs of windows, beside simply holding it."""
+    return backtest.crossover_backtest(ticks(spark, folder))
