@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tidemark.operators import correlation
 from tidemark.plans import analysis, feed
 
 
@@ -42,6 +43,11 @@ def test_correlation_uses_only_vectorised_python(spark, sf001):
     assert "BatchEvalPython" not in plan
 
 
+def test_correlation_gathers_no_products_partial_rows_in_one_task(spark):
+    aligned = spark.sql("SELECT timestamp_ntz'2021-01-01 00:00:00' AS time, explode(array('A', 'B')) AS product_id, 1.0D AS price")
+    assert "Window" not in executed(correlation.price_correlation(aligned, {"A": 1.0, "B": 2.0}))
+
+
 def test_as_of_windows_are_partitioned_by_key_and_bucket(spark, sf001):
     plan = executed(analysis.align_products(spark, sf001))
     windows = [line for line in plan.splitlines() if "windowspecdefinition(" in line]

@@ -38,8 +38,17 @@ def test_alignment_and_correlation_ignore_partitioning(spark, sf001):
     results = []
     for parts, width, fanout in [(1, None, 1024), (7, 3600, 2), (13, 60, 3)]:
         aligned = asof.align_products(s.repartition(parts), products=names, bucket_seconds=width, fanout=fanout)
-        matrix = correlation.price_correlation(aligned.repartition(parts), names)
+        matrix = correlation.price_correlation(aligned.repartition(parts))
         results.append(([tuple(r) for r in aligned.collect()], [tuple(r) for r in matrix.collect()]))
     for aligned, matrix in results[1:]:
         assert rows_match(aligned, results[0][0]) == (True, "ok")
         assert rows_match(matrix, results[0][1], rel=1e-9, abs_=1e-12) == (True, "ok")
+
+
+def test_small_moves_of_high_prices_keep_their_correlation(spark):
+    moves = [(0.0, 0.25), (0.25, 0.0), (0.5, 0.75), (0.75, 0.5), (1.0, 1.25), (1.25, 1.0)]
+    rows = [(EPOCH + dt.timedelta(seconds=i), p, 1e9 + m) for i, pair in enumerate(moves * 20) for p, m in zip("AB", pair)]
+    aligned = spark.createDataFrame(rows, "time timestamp_ntz, product_id string, price double").repartition(5)
+    got = {(r.product_a, r.product_b): r.corr for r in correlation.price_correlation(aligned).collect()}
+    want = float(pd.DataFrame(moves).corr().iloc[0, 1])
+    assert rows_match([(got["A", "B"], got["B", "A"], got["A", "A"])], [(want, want, 1.0)]) == (True, "ok")

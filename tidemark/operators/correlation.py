@@ -6,36 +6,33 @@ products, so the work is done as a Gram matrix instead:
 
 1. Aligned rows are gathered per anchor time into one dense price vector
    (products in sorted order; each time holds exactly one price per product).
-2. ``mapInPandas`` folds each partition's vectors into its count, mean and
-   centred co-moment matrix with numpy, shifting by the partition's first
-   vector so large price levels do not cancel.  Each partition emits one row
-   per pair.
-3. Partition summaries are merged with the parallel co-moment formula
-   (Chan et al.) in a small aggregate keyed by pair, then turned into
+2. ``mapInPandas`` adds up each partition's prices, squares and products with
+   numpy and emits one row per pair.  Prices count from each product's typical
+   price, the same in all partitions, so large price levels do not cancel.
+3. These sums simply add up per pair, in one aggregate, and give the
    correlations.  A constant series (min equals max), or fewer than two
    anchor times, gives null, never NaN or infinity.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F
 
-from tidemark.operators.series import product_list
+from tidemark.functions.numbers import finite
 
-PARTIAL_SCHEMA = T.StructType([
-    T.StructField("product_a", T.StringType()),
-    T.StructField("product_b", T.StringType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("mean_a", T.DoubleType()),
-    T.StructField("mean_b", T.DoubleType()),
-    T.StructField("comoment", T.DoubleType()),
-    T.StructField("min_a", T.DoubleType()),
-    T.StructField("max_a", T.DoubleType()),
-])
+SUMS = ("n", "a", "b", "aa", "bb", "ab")
+PARTIAL_SCHEMA = ("product_a string, product_b string, n long, a double, b double, aa double, bb double, ab double, "
+                  "low_a double, high_a double, low_b double, high_b double")
+
+
+def typical_prices(series: DataFrame) -> dict[str, float]:
+    """Each product's mean price, products in byte order: one number per product reaches the Spark driver."""
+    rows = series.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.avg(finite(F.col("price"))).alias("price")).collect()
+    return {r["product_id"]: r["price"] or 0.0 for r in sorted(rows, key=lambda r: r["product_id"].encode("utf-8"))}
 
 
 def price_vectors(aligned: DataFrame) -> DataFrame:
@@ -44,95 +41,63 @@ def price_vectors(aligned: DataFrame) -> DataFrame:
     return aligned.groupBy("time").agg(F.transform(entries, lambda e: e["price"]).alias("prices"))
 
 
-def _partial_moments(products: Sequence[str]):
-    names = np.array(list(products), dtype=object)
+def _partial_sums(typical: Mapping[str, float]):
+    names, centre = np.array(list(typical), dtype=object), np.array(list(typical.values()))
     p = len(names)
     ia, ib = np.triu_indices(p)
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n = 0
-        shift = None
-        total = np.zeros(p)
-        gram = np.zeros((p, p))
-        lo = np.full(p, np.inf)
-        hi = np.full(p, -np.inf)
+        n, total, gram = 0, np.zeros(p), np.zeros((p, p))
+        low, high = np.full(p, np.inf), np.full(p, -np.inf)
         for pdf in batches:
             if pdf.empty:
                 continue
             x = np.vstack(pdf["prices"].to_numpy()).astype(float)
             if x.shape[1] != p:
                 raise ValueError(f"price vector of length {x.shape[1]}, expected {p}")
-            if shift is None:
-                shift = x[0].copy()
-            xc = x - shift
-            n += x.shape[0]
-            total += xc.sum(axis=0)
-            gram += xc.T @ xc
-            lo = np.minimum(lo, x.min(axis=0))
-            hi = np.maximum(hi, x.max(axis=0))
-        if n == 0:
-            return
-        centred_mean = total / n
-        comoment = gram - n * np.outer(centred_mean, centred_mean)
-        mean = centred_mean + shift
-        yield pd.DataFrame({
-            "product_a": names[ia], "product_b": names[ib], "n": np.full(len(ia), n, dtype=np.int64),
-            "mean_a": mean[ia], "mean_b": mean[ib], "comoment": comoment[ia, ib],
-            "min_a": lo[ia], "max_a": hi[ia],
-        })
+            low, high = np.minimum(low, x.min(axis=0)), np.maximum(high, x.max(axis=0))
+            x -= centre
+            n += len(x)
+            total += x.sum(axis=0)
+            gram += x.T @ x
+        if n:
+            squares = gram.diagonal()
+            yield pd.DataFrame({
+                "product_a": names[ia], "product_b": names[ib], "n": n, "a": total[ia], "b": total[ib],
+                "aa": squares[ia], "bb": squares[ib], "ab": gram[ia, ib],
+                "low_a": low[ia], "high_a": high[ia], "low_b": low[ib], "high_b": high[ib],
+            })
 
     return fold
 
 
-def price_correlation(aligned: DataFrame, products: Sequence[str] | None = None) -> DataFrame:
+def price_correlation(aligned: DataFrame, typical: Mapping[str, float] | None = None) -> DataFrame:
     """Correlation matrix ``product_a, product_b, corr`` over all ordered pairs.
 
     ``aligned`` is ``time, product_id, price`` with one price per product at
     every time (``align_products``).  The diagonal is 1.0 unless undefined;
-    ``corr(a, b) = corr(b, a)``.
+    ``corr(a, b) = corr(b, a)``.  Passing the ``typical_prices`` of the series
+    before alignment spares Spark a pass over the aligned rows.
     """
-    names = sorted(products, key=lambda s: s.encode("utf-8")) if products is not None else product_list(aligned)
-    spark = aligned.sparkSession
-    if not names:
-        return spark.createDataFrame([], "product_a string, product_b string, corr double")
-    partial = price_vectors(aligned).mapInPandas(_partial_moments(names), PARTIAL_SCHEMA)
-
-    # Global mean and range of each product, read off the diagonal rows with
-    # windows so the partial table flows through one linear chain.
-    diag = F.col("product_a") == F.col("product_b")
-    by_a = Window.partitionBy("product_a")
-    by_b = Window.partitionBy("product_b")
-    weighted = F.when(diag, F.col("n") * F.col("mean_a"))
-    count = F.when(diag, F.col("n"))
-    with_means = partial.select(
-        "*",
-        (F.sum(weighted).over(by_a) / F.sum(count).over(by_a)).alias("ga"),
-        (F.sum(weighted).over(by_b) / F.sum(count).over(by_b)).alias("gb"),
-        (F.min(F.when(diag, F.col("min_a"))).over(by_a) == F.max(F.when(diag, F.col("max_a"))).over(by_a)).alias("fa"),
-        (F.min(F.when(diag, F.col("min_a"))).over(by_b) == F.max(F.when(diag, F.col("max_a"))).over(by_b)).alias("fb"),
-    )
-    merged = with_means.groupBy("product_a", "product_b").agg(
-        F.sum("n").alias("n"),
-        F.sum(F.col("comoment") + F.col("n") * (F.col("mean_a") - F.col("ga")) * (F.col("mean_b") - F.col("gb"))).alias("c"),
-        F.first("fa").alias("fa"),
-        F.first("fb").alias("fb"),
-    )
-    with_vars = merged.select(
-        "*",
-        F.max(F.when(diag, F.col("c"))).over(by_a).alias("va"),
-        F.max(F.when(diag, F.col("c"))).over(by_b).alias("vb"),
-    )
-    defined = (F.col("n") >= 2) & ~F.col("fa") & ~F.col("fb") & (F.col("va") > 0) & (F.col("vb") > 0)
-    raw = F.col("c") / F.sqrt(F.col("va") * F.col("vb"))
-    corr = F.when(defined, F.when(diag, F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))))
-    upper = with_vars.select("product_a", "product_b", corr.alias("corr"))
-    both_ways = F.when(
-        diag, F.array(F.struct("product_a", "product_b", "corr"))
-    ).otherwise(F.array(
-        F.struct("product_a", "product_b", "corr"),
-        F.struct(F.col("product_b").alias("product_a"), F.col("product_a").alias("product_b"), "corr"),
-    ))
-    return upper.select(F.inline(both_ways))
+    typical = typical_prices(aligned) if typical is None else typical
+    if not typical:
+        return aligned.sparkSession.createDataFrame([], "product_a string, product_b string, corr double")
+    sums = price_vectors(aligned).mapInPandas(_partial_sums(typical), PARTIAL_SCHEMA).groupBy("product_a", "product_b").agg(
+        *(F.sum(c).alias(c) for c in SUMS),
+        (F.min("low_a") < F.max("high_a")).alias("moves_a"), (F.min("low_b") < F.max("high_b")).alias("moves_b"))
+
+    def spread(left: str, right: str, both: str):
+        return F.col(both) - F.col(left) * F.col(right) / F.col("n")
+
+    va, vb = spread("a", "a", "aa"), spread("b", "b", "bb")
+    raw = finite(spread("a", "b", "ab") / (F.sqrt(va) * F.sqrt(vb)))
+    same = F.col("product_a") == F.col("product_b")
+    bounded = F.when(same, F.lit(1.0)).when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
+    corr = F.when(F.col("moves_a") & F.col("moves_b") & (va > 0) & (vb > 0), bounded)
+    one_way = F.struct("product_a", "product_b", "corr")
+    other_way = F.struct(F.col("product_b").alias("product_a"), F.col("product_a").alias("product_b"), "corr")
+    return (sums.select("product_a", "product_b", corr.alias("corr"))
+            .select(F.inline(F.when(same, F.array(one_way)).otherwise(F.array(one_way, other_way)))))
 
 
 def correlation_triangle(matrix: DataFrame) -> DataFrame:

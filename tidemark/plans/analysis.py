@@ -136,9 +136,9 @@ def align_products(spark: SparkSession, folder: str, anchor: str | None = None)
 def correlation_matrix(t: DataFrame, anchor: str | None = None) -> DataFrame:
     """Correlation of aligned price levels for every ordered pair of products."""
     s = reusable(price_series(t))
-    names = series.product_list(s)
-    aligned = asof.align_products(s, anchor, products=names)
-    return correlation.price_correlation(aligned, names)
+    typical = correlation.typical_prices(s)
+    aligned = asof.align_products(s, anchor, products=list(typical))
+    return correlation.price_correlation(aligned, typical)
 
 
 def price_correlation(spark: SparkSession, folder: str) -> DataFrame:
