@@ -3,8 +3,10 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,6 +178,20 @@ def test_languages_of_a_mixed_text(spark):
     assert [(g.lang, g.score) for g in got[1:]] == [("und", 0.0)] * 2
 
 
+def test_long_texts_are_told_in_pieces(spark, monkeypatch):
+    docs = spark.createDataFrame([("abc deca bead " * 30, "aa"), ("fgh jigh hifj " * 30, "bb")], "text string, lang string")
+    model = languages.learn_languages(docs)
+    text = "dead cab " * 20 + "fig hij " * 40 + "1 " * 70
+    texts = pd.Series([text, "cab", None, "", "12"])
+    whole = languages.tell_texts(texts, model, 12.0)
+    monkeypatch.setattr(languages, "BLOCK", 64)
+    assert languages.tell_texts(texts, model, 12.0).equals(whole)
+    assert whole["lang"].tolist() == ["bb", "aa", "und", "und", "und"] and whole["spans"][0] == ["aa:0:179", "bb:180:499"]
+    for odd in (text, "", "x" * 200, "1" * 64):
+        pieces = list(languages.cut_text(odd))
+        assert "".join(p for _, p in pieces) == odd and all(odd.startswith(p, at) and len(p) <= 64 for at, p in pieces)
+
+
 def test_best_path_against_all_labels():
     scores = np.random.default_rng(2).normal(size=(11, 2)) * 3
     doc = np.array([0] * 7 + [2] * 4)
@@ -286,6 +302,15 @@ def test_headers_and_full_texts_declare_licenses(spark):
     assert got == {path: name for path, _, name in files}
 
 
+def test_comments_never_closed_take_linear_time():
+    notice = "Released under the MIT License."
+    assert list(licenses.comments(f"a /* {notice} */ b\n<!-- c\nd --> /* e\n  # f\n# g\nh")) == [f"/* {notice} */", "<!-- c\nd -->", "  # f\n# g\n"]
+    start = time.process_time()
+    for sign in ("/*", "<!--", "\n", "\n#", " "):
+        assert notice in licenses.passages(f"{notice}\n" + sign * 500_000)
+    assert time.process_time() - start < 20
+
+
 def test_hilbert_neighbours_touch():
     points = np.array([[a, b, c] for a in range(8) for b in range(8) for c in range(8)])
     keys = packing.hilbert_keys(points, bits=3)

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 WHITE = r"[\x20\x09-\x0D]+"
 #: Samples worked out side by side in one row, and rows per word: small expressions compile to fast code.
-LANES, ROUNDS = 4, 12
+#: A likeness from 64 samples has a standard error of at most 0.0625.
+LANES, ROUNDS = 4, 16
 SAMPLES = LANES * ROUNDS
 #: Hexadecimal digits that keep a sample.
 DIGITS = 4

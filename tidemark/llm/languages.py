@@ -6,6 +6,7 @@ each of them, and a Viterbi pass with a penalty for switching labels the words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -77,19 +78,34 @@ def split_words(texts: list[str]) -> Words:
     return Words(cells, first, doc, script, np.diff(np.append(first, len(at))), at[first] - ends[doc])
 
 
-def _blocks(texts: pd.Series):
-    """(positions, texts) of at most BLOCK code points, or one longer text; nulls are left out."""
-    ids, block, size = [], [], 0
+def cut_text(text: str) -> Iterator[tuple[int, str]]:
+    """A text in pieces of BLOCK code points or less and where each begins; words stay whole unless one is as long as a piece."""
+    begin = 0
+    while len(text) - begin > BLOCK:
+        end = begin + BLOCK
+        while end > begin and text[end - 1].isalpha():
+            end -= 1
+        end = end if end > begin else begin + BLOCK
+        yield begin, text[begin:end]
+        begin = end
+    yield begin, text[begin:]
+
+
+def _blocks(texts: pd.Series) -> Iterator[tuple[list[int], list[int], list[str]]]:
+    """Texts' positions, where their pieces begin, and the pieces: at most BLOCK code points together; nulls are left out."""
+    ids, begins, block, size = [], [], [], 0
     for i, t in enumerate(texts):
-        if t:
-            if block and size + len(t) > BLOCK:
-                yield ids, block
-                ids, block, size = [], [], 0
-            ids.append(i)
-            block.append(t)
-            size += len(t)
+        for begin, piece in cut_text(t or ""):
+            if block and size + len(piece) > BLOCK:
+                yield ids, begins, block
+                ids, begins, block, size = [], [], [], 0
+            if piece:
+                ids.append(i)
+                begins.append(begin)
+                block.append(piece)
+                size += len(piece)
     if block:
-        yield ids, block
+        yield ids, begins, block
 
 
 @dataclass(frozen=True)
@@ -109,7 +125,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
         for batch in batches:
             for name, own in batch.groupby("lang"):
                 total = sums.setdefault(name, np.zeros(CELLS + len(NAMES)))
-                for _, block in _blocks(own["text"]):
+                for *_, block in _blocks(own["text"]):
                     w = split_words(block)
                     total[:CELLS] += np.bincount(w.cells.ravel(), minlength=CELLS)
                     total[CELLS:] += np.bincount(w.script, w.length, len(NAMES))
@@ -161,35 +177,47 @@ def best_path(scores: np.ndarray, doc: np.ndarray, n_docs: int, penalty: float)
 FOUND = "lang string, score double, spans array<string>"
 
 
+def tell_texts(texts: pd.Series, model: Languages, penalty: float) -> pd.DataFrame:
+    """The columns of FOUND for a batch of texts, some of which may be null."""
+    share = np.zeros((len(texts), len(model.names)))
+    spans: list[list] = [[] for _ in range(len(texts))]
+    for ids, begins, block in _blocks(texts) if model.names else ():
+        w = split_words(block)
+        if not len(w.doc):
+            continue
+        letters = model.cells[w.cells[:, 0]] + model.cells[w.cells[:, 1]] + model.cells[w.cells[:, 2]]
+        scores = np.add.reduceat(letters, w.starts, axis=0)
+        used = model.scripts[w.script]
+        scores = np.where(used | ~used.any(axis=1, keepdims=True), scores, scores.min() - 1e3)
+        label = best_path(scores, w.doc, len(block), penalty)
+        np.add.at(share, (np.array(ids)[w.doc], label), w.length)
+        new = np.flatnonzero(np.append(True, (np.diff(w.doc) != 0) | (np.diff(label) != 0)))
+        last = np.append(new[1:], len(label)) - 1
+        for a, b in zip(new, last):
+            own, begin = spans[ids[w.doc[a]]], begins[w.doc[a]]
+            if own and own[-1][0] == label[a]:  # goes on from the piece before
+                own[-1][2] = begin + w.begin[b] + w.length[b]
+            else:
+                own.append([label[a], begin + w.begin[a], begin + w.begin[b] + w.length[b]])
+    known, total = share.any(axis=1), share.sum(axis=1)
+    return pd.DataFrame({
+        "lang": [model.names[row.argmax()] if k else "und" for row, k in zip(share, known)],
+        "score": np.divide(share.max(axis=1, initial=0), total, out=np.zeros(len(texts)), where=known),
+        "spans": [[f"{model.names[label]}:{start}:{end}" for label, start, end in own] for own in spans]})
+
+
 def tell_languages(text: Column, model: Languages, penalty: float = 12.0) -> Column:
     """A struct per text: ``lang`` with the most letters, its share of all letters as ``score``, and ``spans``.
 
     Spans are ``lang:start:end`` in code points, end exclusive, from the first to the
     last word of a run of one language.  A text that is null or has no letter is
     ``und`` with score 0 and no span, and so is every text if nothing was learned.
+    Texts of more than BLOCK code points are labelled piece by piece, which bounds memory;
+    a span does not end where a piece does.
     """
 
     @F.pandas_udf(FOUND)
     def told(texts: pd.Series) -> pd.DataFrame:
-        lang, score, spans = ["und"] * len(texts), np.zeros(len(texts)), [[] for _ in range(len(texts))]
-        for ids, block in _blocks(texts) if model.names else ():
-            w = split_words(block)
-            if not len(w.doc):
-                continue
-            letters = model.cells[w.cells[:, 0]] + model.cells[w.cells[:, 1]] + model.cells[w.cells[:, 2]]
-            scores = np.add.reduceat(letters, w.starts, axis=0)
-            used = model.scripts[w.script]
-            scores = np.where(used | ~used.any(axis=1, keepdims=True), scores, scores.min() - 1e3)
-            label = best_path(scores, w.doc, len(block), penalty)
-            share = np.zeros((len(block), len(model.names)))
-            np.add.at(share, (w.doc, label), w.length)
-            new = np.flatnonzero(np.append(True, (np.diff(w.doc) != 0) | (np.diff(label) != 0)))
-            last = np.append(new[1:], len(label)) - 1
-            for a, b in zip(new, last):
-                spans[ids[w.doc[a]]].append(f"{model.names[label[a]]}:{w.begin[a]}:{w.begin[b] + w.length[b]}")
-            for i, row in zip(ids, share):
-                if row.any():
-                    lang[i], score[i] = model.names[row.argmax()], row.max() / row.sum()
-        return pd.DataFrame({"lang": lang, "score": score, "spans": spans})
+        return tell_texts(texts, model, penalty)
 
     return told(text)

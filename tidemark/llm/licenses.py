@@ -1,8 +1,9 @@
 """Licences of files: by the notices in them, else by the licence file nearest above them.
 
 Lines that speak of a licence, whole comments and whole texts are compared with short
-notices, standard headers and full licence texts by the cosine of their TF-IDF vectors.  A file without a notice of its own takes the licence that the nearest
-directory above it declares in a licence file.
+notices, standard headers and full licence texts by the cosine of their TF-IDF vectors.
+A file without a notice of its own takes the licence that the nearest directory above it
+declares in a licence file.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import math
 import pkgutil
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
@@ -54,8 +56,10 @@ FULL_TEXTS = ("Apache-2.0", "MIT", "BSD-3-Clause", "GPL-3.0", "LGPL-3.0", "MPL-2
 #: Licences told by the words in which they differ from a sister's full text.
 SISTERS = {"AGPL-3.0": ("GPL-3.0", r"(?i)GNU General", "GNU Affero General"), "CC-BY-4.0": ("CC-BY-SA-4.0", r"(?i)-?ShareAlike", ""),
            "CC-BY-NC-4.0": ("CC-BY-SA-4.0", r"(?i)ShareAlike", "NonCommercial")}
-#: Neighbouring lines that begin with a comment sign, or a block between comment signs.
-COMMENT = r"/\*.*?\*/|<!--.*?-->|(?:^[ \t]*(?:#|//|--|;|%|\*)[^\n]*(?:\n|\Z))+"
+#: Neighbouring lines that begin with a comment sign.
+COMMENT_LINES = r"(?m)(?:^[ \t]*+(?:#|//|--|;|%|\*)[^\n]*+(?:\n|\Z))+"
+#: Signs between which a comment stands.
+COMMENT_SIGNS = (("/*", "*/"), ("<!--", "-->"))
 #: A line without any of these is no notice.
 NOTICE = r"(?i)licen[cs]e|\bcc[ -]?(by|0)\b|public domain|redistribution"
 TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
@@ -77,13 +81,23 @@ def notices(text: str | None) -> list[str]:
     return [line for line in (text or "").split("\n") if re.search(NOTICE, line)] if re.search(NOTICE, text or "") else []
 
 
+def comments(text: str) -> Iterator[str]:
+    """Comments between signs, and neighbouring comment lines; in time linear in the text, also where signs are never closed."""
+    for opening, closing in COMMENT_SIGNS:
+        begin = text.find(opening)
+        while begin >= 0 and (end := text.find(closing, begin + len(opening))) >= 0:
+            yield text[begin:end + len(closing)]
+            begin = text.find(opening, end + len(closing))
+    yield from re.findall(COMMENT_LINES, text)
+
+
 def passages(text: str | None) -> list[str]:
     """What may declare a licence: single notices, comments with a notice, and the whole text; lines on copyright holders aside."""
     found = notices(text)
     if not found:
         return []
-    rest = re.sub(r"(?im)^\W*copyright\b[^\n]*[0-9]{4}[^\n]*$", "#", text)
-    return list(dict.fromkeys([*found, *(c for c in re.findall(COMMENT, rest, re.M | re.S) if re.search(NOTICE, c)), rest]))
+    rest = re.sub(r"(?im)^[^\w\n]*+copyright\b[^\n]*[0-9]{4}[^\n]*$", "#", text)
+    return list(dict.fromkeys([*found, *(c for c in comments(rest) if re.search(NOTICE, c)), rest]))
 
 
 class Matcher:
