@@ -20,6 +20,7 @@ from tidemark.operators.keys import DuplicateKeyError
 from tidemark.plans import feed
 from tidemark.plans.ingest import run_batch_ingest, run_stream_ingest, run_until_committed
 from tidemark.plans.tables import feed_sessions, landed_frames, stored_ticks, subscriptions
+from tidemark.schema import TABLE_SCHEMA
 from tidemark.sources.feed import frame_batch, frame_stream
 from tidemark.sources.tables import RejectsTable, TickTable
 from tidemark.streaming.ingest import TickIngest, stream_ingest
@@ -145,6 +146,17 @@ def test_key_check_prunes_for_any_number_of_products(spark, run):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(trade_id,699\)", plan)
 
 
+def test_key_check_finds_each_product_in_its_own_range(spark, run):
+    table, _ = tables(spark, None, run[0], load=False)
+    names = ["A", "B", "a", "é", "€", "𝄞", "Z-USD"]
+    rows = [(p, n, n) for p in names for n in range(20)]
+    ticks = spark.createDataFrame(rows, "product_id string, trade_id int, sequence long")
+    table.append(ticks.select(*(F.col(f.name) if f.name in ticks.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMA)))
+    ranges = {p: (i, 2 * i) for i, p in enumerate(names) if p != "B"}
+    got = sorted((r["product_id"], r["trade_id"]) for r in table.keys_near(ranges).collect())
+    assert got == sorted((p, n) for p, (lo, hi) in ranges.items() for n in range(lo, hi + 1))
+
+
 def test_reset_and_reingest(spark, folder, run):
     db, tmp = run
     table, rejects = tables(spark, folder, db)
