@@ -81,3 +81,14 @@ def test_far_carries_cross_super_buckets(spark):
     rdf = spark.createDataFrame(rights, "time timestamp_ntz, price double")
     got = {r["time"]: r["price_right"] for r in asof_nearest(ldf, rdf, bucket_seconds=1, fanout=2).collect()}
     assert [got[t] for (t,) in lefts] == [10.0, 10.0, 10.0, 990.0]
+
+
+def test_more_rows_are_sorted_by_more_tasks(spark, monkeypatch):
+    from tidemark.operators import asof
+    rows = spark.range(400).selectExpr("id % 40 k", "timestamp_ntz'2026-01-01' + make_dt_interval(0, 0, 0, id * 37 % 1009) time", "double(id) price")
+    left, right = rows.where("price % 3 = 0"), rows.where("price % 3 != 0")
+    want = sorted(map(tuple, asof.asof_nearest(left, right, by=["k"]).collect()))
+    monkeypatch.setattr(asof, "TASK_ROWS", 10)
+    joined = asof.asof_nearest(left, right, by=["k"])
+    assert "REPARTITION_BY_NUM" in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, joined.collect())) == want

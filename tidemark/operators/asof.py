@@ -38,6 +38,8 @@ from tidemark.operators.series import product_list
 # width is chosen from the data.
 TARGET_BUCKET_ROWS = 100_000
 MAX_BUCKET_SECONDS = 3600
+# Rows that a task should sort at most; more rows are dealt to more tasks.
+TASK_ROWS = 1_000_000
 # Buckets per super-bucket in the two-level carry scan.
 CARRY_FANOUT = 1024
 
@@ -47,14 +49,19 @@ def bucket_width(left: DataFrame, right: DataFrame, on: str = "time", by: Sequen
     """A bucket width in seconds giving at most about ``target_rows`` rows per (key, bucket).
 
     It follows the densest hour of any key, left and right rows together, so neither a
-    burst nor a stray time far from the others leads to oversized buckets.  Only one
-    number reaches the driver.
+    burst nor a stray time far from the others leads to oversized buckets.  Only
+    two numbers reach the driver.
     """
+    return _bucketing(left, right, on, by, target_rows)[0]
+
+
+def _bucketing(left: DataFrame, right: DataFrame, on: str, by: Sequence[str], target_rows: int = TARGET_BUCKET_ROWS) -> tuple[int, int]:
+    """The bucket width, and the number of rows on both sides."""
     by = list(by)
     times = left.select(*by, F.col(on).alias("_t")).unionByName(right.select(*by, F.col(on).alias("_t")))
     hour = F.floor(seconds_since_epoch(F.col("_t")) / MAX_BUCKET_SECONDS).alias("_hour")
-    densest = times.where(F.col("_t").isNotNull()).groupBy(*by, hour).count().agg(F.max("count")).first()[0]
-    return int(min(MAX_BUCKET_SECONDS, max(1, target_rows * MAX_BUCKET_SECONDS / (densest or 1))))
+    densest, total = times.where(F.col("_t").isNotNull()).groupBy(*by, hour).count().agg(F.max("count"), F.sum("count")).first()
+    return int(min(MAX_BUCKET_SECONDS, max(1, target_rows * MAX_BUCKET_SECONDS / (densest or 1)))), total or 0
 
 
 def asof_nearest(
@@ -78,8 +85,9 @@ def asof_nearest(
     """
     by = list(by)
     values = list(values)
+    total = 0
     if bucket_seconds is None:
-        bucket_seconds = bucket_width(left, right, on, by)
+        bucket_seconds, total = _bucketing(left, right, on, by)
     if bucket_seconds <= 0:
         raise ValueError("bucket_seconds must be positive")
     left_cols = left.columns
@@ -107,7 +115,10 @@ def asof_nearest(
     running = (Window.unboundedPreceding, Window.currentRow)
     w_prev = Window.partitionBy(*part).orderBy(F.col("_t").asc(), F.col("_side").desc()).rowsBetween(*running)
     w_next = Window.partitionBy(*part).orderBy(F.col("_t").desc(), F.col("_side").desc()).rowsBetween(*running)
-    scanned = both.select(
+    # The session's number of shuffle partitions is fixed; a larger input needs more, or each task sorts ever more rows.
+    tasks = -(-total // TASK_ROWS)
+    dealt = both.repartition(tasks, *part) if tasks > int(both.sparkSession.conf.get("spark.sql.shuffle.partitions")) else both
+    scanned = dealt.select(
         *part, "_t", "_side", "_l", "_r",
         F.last("_r", ignorenulls=True).over(w_prev).alias("_prev"),
         F.last("_r", ignorenulls=True).over(w_next).alias("_next"),
