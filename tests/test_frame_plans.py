@@ -16,3 +16,11 @@ def test_no_condition_parses_a_frame_again(spark):
     plan = classify_frames(frames, sessions, pairs)._jdf.queryExecution().optimizedPlan().toString()
     nodes = re.split(r"\n[ :]*[+:]- ", plan)
     assert not [n[:80] for n in nodes if n.startswith(("Filter", "Join")) and "from_json" in n]
+
+
+def test_conditions_on_the_outcome_convert_no_text_again(spark):
+    frames, sessions, pairs = (spark.createDataFrame([], s) for s in (FRAMES, SESSIONS, PAIRS))
+    accepted = classify_frames(frames, sessions, pairs).where("status = 'accepted'")
+    nodes = re.split(r"\n[ :]*[+:]- ", accepted._jdf.queryExecution().optimizedPlan().toString())
+    filters = [n for n in nodes if n.startswith("Filter")]
+    assert filters and not [n[:80] for n in filters if "try_cast" in n or "transform(" in n]
