@@ -92,3 +92,9 @@ def test_more_rows_are_sorted_by_more_tasks(spark, monkeypatch):
     joined = asof.asof_nearest(left, right, by=["k"])
     assert "REPARTITION_BY_NUM" in joined._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, joined.collect())) == want
+
+
+def test_a_busy_hour_is_cut_into_buckets_that_a_task_sorts_in_little_memory(spark):
+    from tidemark.operators.asof import bucket_width
+    busy = spark.range(100_000).selectExpr("'a' k", "timestamp_ntz'2026-01-01' + make_dt_interval(0, 0, 0, id * 0.036) time")
+    assert bucket_width(busy, busy.limit(0), by=["k"]) == 720

@@ -21,7 +21,7 @@ composition of built-in operators that stays linear and spreads a hot key:
 
 The result does not depend on the bucket width; the width only sets how much
 work one window partition holds.  By default it is chosen from the data
-(``bucket_width``) so the densest key's buckets hold about a hundred thousand
+(``bucket_width``) so the densest key's buckets hold about twenty thousand
 rows.
 """
 
@@ -36,10 +36,10 @@ from tidemark.operators.series import product_list
 
 # Rows a window partition should hold for the densest key when the bucket
 # width is chosen from the data.
-TARGET_BUCKET_ROWS = 100_000
+TARGET_BUCKET_ROWS = 20_000
 MAX_BUCKET_SECONDS = 3600
 # Rows that a task should sort at most; more rows are dealt to more tasks.
-TASK_ROWS = 1_000_000
+TASK_ROWS = 200_000
 # Buckets per super-bucket in the two-level carry scan.
 CARRY_FANOUT = 1024
 
