@@ -237,3 +237,29 @@ def test_conform_returns_both_sides(spark, folder):
                                  subscription_pairs(subscriptions(spark, folder)))
     assert multiset(accepted) == multiset(feed.conform_ticks(spark, folder))
     assert multiset(rejected) == multiset(feed.tick_rejects(spark, folder))
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, run):
+    table, _ = tables(spark, None, run[0], load=False)
+    ticks = spark.range(100).selectExpr(*(f"CAST({v} AS {f.dataType.simpleString()}) AS {f.name}" for f in TABLE_SCHEMA.fields
+                                          for v in ["timestamp_ntz'2026-01-01'" if f.name == "time" else "id"]))
+    table.append(ticks)
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "listing")
+    try:
+        rows = table.rows()
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    assert stages and all(tracker.getStageInfo(s).numTasks <= 2 * spark.sparkContext.defaultParallelism for s in stages)
+    assert rows.count() == 100
+
+
+def test_rows_set_aside_outlast_an_append_and_leave_no_files(spark, run):
+    table, _ = tables(spark, None, run[0], load=False)
+    with table.aside("chosen", spark.range(5).selectExpr("id", "uuid() AS drawn")) as rows:
+        before = multiset(rows)
+        table.append(spark.createDataFrame([], TABLE_SCHEMA))
+        assert multiset(rows) == before
+    assert not list((run[1] / "db").glob("**/_chosen/*"))

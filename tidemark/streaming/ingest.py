@@ -121,15 +121,13 @@ class TickIngest:
                 self.table.append(new, None, self.beside(new, None))
                 return
             held = stored.select(*KEY, F.struct("sequence", "frame_id", "time").alias("_held"))
-            chosen = choose_per_key(accepted).join(held, list(KEY), "left").persist()
-            try:
+            # Written out, not cached: the append changes the folder that stored keys are read from, so Spark would compute a cached choice again.
+            with self.table.aside("chosen", choose_per_key(accepted).join(held, list(KEY), "left")) as chosen:
                 better = F.col("_held.frame_id").isNotNull() & (rank(F.col("sequence"), F.col("frame_id")) < rank(F.col("_held.sequence"), F.col("_held.frame_id")))
                 new = chosen.where(F.col("_held").isNull() | better).select(*TICK_FIELDS, "frame_id")
                 replaced = chosen.where(better).select("product_id", "_held.frame_id", "_held.time")
                 replaced = None if replaced.isEmpty() else replaced
                 self.table.append(new, replaced, self.beside(new, replaced))
-            finally:
-                chosen.unpersist()
         finally:
             classified.unpersist()
 
