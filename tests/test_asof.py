@@ -7,7 +7,8 @@ import datetime as dt
 from hypothesis import given, settings, strategies as st
 
 from tests.support import rows_match
-from tidemark.operators.asof import asof_nearest
+from tidemark.operators import asof
+from tidemark.operators.asof import align_products, asof_nearest
 
 BASE = dt.datetime(2024, 1, 1)
 times = st.lists(st.integers(min_value=0, max_value=4000), max_size=12)
@@ -98,3 +99,16 @@ def test_a_busy_hour_is_cut_into_buckets_that_a_task_sorts_in_little_memory(spar
     from tidemark.operators.asof import bucket_width
     busy = spark.range(100_000).selectExpr("'a' k", "timestamp_ntz'2026-01-01' + make_dt_interval(0, 0, 0, id * 0.036) time")
     assert bucket_width(busy, busy.limit(0), by=["k"]) == 720
+
+
+def test_anchor_times_are_dealt_to_tasks_by_the_rows_they_become(spark, monkeypatch):
+    rows = [(p, BASE + dt.timedelta(seconds=i * n), float(i)) for n, p in enumerate("ABCD", 1) for i in range(60)]
+    series = spark.createDataFrame(rows, "product_id string, time timestamp_ntz, price double").coalesce(1)
+    whole = align_products(series)
+    monkeypatch.setattr(asof, "TASK_ROWS", 24)
+    dealt = align_products(series)
+    # 240 rows of the series and a row per anchor time and product.
+    assert "RoundRobinPartitioning(20)" in dealt._jdf.queryExecution().executedPlan().toString()
+    got = dealt.collect()
+    ok, why = rows_match(got, whole.collect())
+    assert len(got) == 240 and ok, why

@@ -64,6 +64,16 @@ def _bucketing(left: DataFrame, right: DataFrame, on: str, by: Sequence[str], ta
     return int(min(MAX_BUCKET_SECONDS, max(1, target_rows * MAX_BUCKET_SECONDS / (densest or 1)))), total or 0
 
 
+def _aligned_bucketing(series: DataFrame, anchor: str, products: int) -> tuple[int, int]:
+    """``_bucketing`` for every product at the anchor's times, from the series alone: the width, and the rows that the join sorts."""
+    hour = F.floor(seconds_since_epoch(F.col("time")) / MAX_BUCKET_SECONDS).alias("_hour")
+    count, of_anchor = F.col("count"), F.when(F.col("product_id") == anchor, F.col("count"))
+    hours = series.where(F.col("time").isNotNull()).groupBy("product_id", hour).count()
+    densest, anchors, total, times = hours.agg(F.max(count), F.max(of_anchor), F.sum(count), F.sum(of_anchor)).first()
+    dense = (densest or 0) + (anchors or 0)
+    return int(min(MAX_BUCKET_SECONDS, max(1, TARGET_BUCKET_ROWS * MAX_BUCKET_SECONDS / (dense or 1)))), (total or 0) + (times or 0) * products
+
+
 def asof_nearest(
     left: DataFrame,
     right: DataFrame,
@@ -73,6 +83,7 @@ def asof_nearest(
     suffix: str = "_right",
     bucket_seconds: int | None = None,
     fanout: int = CARRY_FANOUT,
+    rows: int = 0,
 ) -> DataFrame:
     """Left as-of join to the right row nearest in ``on``, either direction.
 
@@ -81,13 +92,13 @@ def asof_nearest(
     earlier right row; a right row may match many left rows; matches may lie in
     the future.  Right columns are null only when no right row shares the left
     row's ``by`` key (or the left time is null).  Right times should be unique
-    per key (``collapse_timestamps`` ensures it).
+    per key (``collapse_timestamps`` ensures it).  With ``bucket_seconds``, give the ``rows`` of both
+    sides too if they are many: the number of tasks follows them.
     """
     by = list(by)
     values = list(values)
-    total = 0
     if bucket_seconds is None:
-        bucket_seconds, total = _bucketing(left, right, on, by)
+        bucket_seconds, rows = _bucketing(left, right, on, by)
     if bucket_seconds <= 0:
         raise ValueError("bucket_seconds must be positive")
     left_cols = left.columns
@@ -116,7 +127,7 @@ def asof_nearest(
     w_prev = Window.partitionBy(*part).orderBy(F.col("_t").asc(), F.col("_side").desc()).rowsBetween(*running)
     w_next = Window.partitionBy(*part).orderBy(F.col("_t").desc(), F.col("_side").desc()).rowsBetween(*running)
     # The session's number of shuffle partitions is fixed; a larger input needs more, or each task sorts ever more rows.
-    tasks = -(-total // TASK_ROWS)
+    tasks = -(-rows // TASK_ROWS)
     dealt = both.repartition(tasks, *part) if tasks > int(both.sparkSession.conf.get("spark.sql.shuffle.partitions")) else both
     scanned = dealt.select(
         *part, "_t", "_side", "_l", "_r",
@@ -220,9 +231,15 @@ def align_products(
     if not names:
         return series.select("time", "product_id", "price").limit(0)
     anchor = names[0] if anchor is None else anchor
-    left = anchor_times(series, anchor).select(
+    rows = 0
+    if bucket_seconds is None:
+        bucket_seconds, rows = _aligned_bucketing(series, anchor, len(names))
+    times = anchor_times(series, anchor)
+    # Each time becomes a row per product, so few tasks would hold more and more rows for the shuffle that follows.
+    times = times.repartition(-(-rows // TASK_ROWS)) if rows > TASK_ROWS else times
+    left = times.select(
         "time", F.explode(F.array(*[F.lit(p) for p in names])).alias("product_id")
     )
     aligned = asof_nearest(left, series, on="time", by=["product_id"], values=["price"],
-                           bucket_seconds=bucket_seconds, fanout=fanout)
+                           bucket_seconds=bucket_seconds, fanout=fanout, rows=rows)
     return aligned.select("time", "product_id", F.col("price_right").alias("price"))
