@@ -24,3 +24,17 @@ def test_conditions_on_the_outcome_convert_no_text_again(spark):
     nodes = re.split(r"\n[ :]*[+:]- ", accepted._jdf.queryExecution().optimizedPlan().toString())
     filters = [n for n in nodes if n.startswith("Filter")]
     assert filters and not [n[:80] for n in filters if "try_cast" in n or "transform(" in n]
+
+
+def test_the_code_for_a_row_is_small_enough_for_the_jvm_to_compile(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        frames, sessions, pairs = (spark.range(1).selectExpr(*(f"CAST(id AS {kind}) AS {name}" for name, kind in (c.split() for c in s.split(", "))))
+                                   for s in (FRAMES, SESSIONS, PAIRS))
+        kept = classify_frames(frames, sessions, pairs).where("status <> 'dropped'")
+        code = spark._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
