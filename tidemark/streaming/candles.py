@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tidemark.functions.times import floor_minute
 from tidemark.operators.candles import CANDLE, minute_candles
-from tidemark.sources.tables import TickTable
+from tidemark.sources.tables import TickTable, match_frames
 from tidemark.streaming.ingest import TickIngest
 
 CANDLES = "candles"
@@ -38,7 +38,7 @@ class CandleIngest(TickIngest):
         stored = self.table.rows_of(products, version).withColumn("minute", minute)
         stored = stored.join(days, ["product_part", "trade_date", "minute"], "left_semi")
         if replaced is not None:
-            stored = stored.join(replaced.select("frame_id"), "frame_id", "left_anti")
+            stored = match_frames(stored, replaced, "left_anti")
         columns = ("product_id", "time", "trade_id", "price", "last_size")
         candles = minute_candles(stored.select(*columns).unionByName(new.select(*columns)))
         # A minute that has lost all its trades is stored with none, which hides its earlier candle.

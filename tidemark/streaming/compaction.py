@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.schema import TABLE_SCHEMA
-from tidemark.sources.tables import PARTITION_COLUMNS, REPLACED, ROWS, TickTable
+from tidemark.sources.tables import PARTITION_COLUMNS, REPLACED, ROWS, TickTable, match_frames
 
 
 def _same_day(left: str, right: str):
@@ -14,10 +14,10 @@ def _same_day(left: str, right: str):
 
 def days_to_compact(table: TickTable, version: dict[str, list[str]], rows_per_file: int) -> DataFrame:
     """(product_part, trade_date, files): the days with more files than their rows need, or with replaced rows."""
-    stored = table.stored(version).select(*PARTITION_COLUMNS, "frame_id", F.col("_metadata.file_path").alias("file"))
-    gone = table.beside(REPLACED, "frame_id bigint", version).select("frame_id", F.lit(True).alias("gone")).distinct()
-    days = (stored.join(gone, "frame_id", "left").groupBy(*PARTITION_COLUMNS)
-            .agg(F.countDistinct("file").alias("held"), F.count("gone").alias("gone"), (F.count("*") - F.count("gone")).alias("rows")))
+    stored = table.stored(version).select(*PARTITION_COLUMNS, "product_id", "trade_id", "frame_id", F.col("_metadata.file_path").alias("file"))
+    gone = table.beside(REPLACED, "frame_id bigint", version).distinct()
+    days = (match_frames(stored, gone, "left").groupBy(*PARTITION_COLUMNS)
+            .agg(F.countDistinct("file").alias("held"), F.count("matched").alias("gone"), (F.count("*") - F.count("matched")).alias("rows")))
     needed = F.greatest(F.lit(1), F.ceil(F.col("rows") / rows_per_file)).cast("int")
     return days.where((F.col("held") > needed) | (F.col("gone") > 0)).select(*PARTITION_COLUMNS, needed.alias("files"))
 
@@ -37,7 +37,7 @@ def compact_ticks(table: TickTable, rows_per_file: int = 5_000_000) -> int:
         merged = {(r["product_part"], r["trade_date"]) for r in days.collect()}
         if not merged:
             return 0
-        kept = table.stored(version).join(table.beside(REPLACED, "frame_id bigint", version), "frame_id", "left_anti")
+        kept = match_frames(table.stored(version), table.beside(REPLACED, "frame_id bigint", version), "left_anti")
         rows = kept.alias("r").join(days.alias("d"), _same_day("r", "d")).select(
             "r.*", F.pmod(F.xxhash64("r.trade_id"), F.col("d.files")).alias("_file"))
         dealt = rows.repartition(*PARTITION_COLUMNS, "_file").sortWithinPartitions(*PARTITION_COLUMNS, "trade_id")
