@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from tidemark.operators.frames import classify_frames
+from tidemark.operators.gaps import heartbeats
 
 SESSIONS = "session_id long, request_id long"
 PAIRS = "request_id long, channel string, product_id string"
@@ -38,3 +39,9 @@ def test_the_code_for_a_row_is_small_enough_for_the_jvm_to_compile(spark):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
     assert sizes and max(sizes) < 8000
+
+
+def test_heartbeats_are_parsed_once(spark):
+    named = heartbeats(spark.createDataFrame([], FRAMES), keep=("session_id",))
+    nodes = re.split(r"\n[ :]*[+:]- ", named._jdf.queryExecution().optimizedPlan().toString())
+    assert sum(n.count("from_json") for n in nodes if n.startswith("Filter")) == 0

@@ -24,9 +24,11 @@ def heartbeats(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     # Only texts that may say so are parsed; with a backslash, the word can be written in escapes.
     may = F.col("value").contains(HEARTBEAT) | F.col("value").contains("\\")
-    parsed = frames.where(may).select(*keep, "value", frame_fields("value", HEARTBEAT_FIELDS).alias("j"))
-    named = parsed.where(F.col("j.ok") & (F.col("j.f.type") == HEARTBEAT) & F.col("value").rlike(r'"product_id"\s*:\s*"'))
-    return (named.select(*keep, F.col("j.f.product_id").alias("product_id"), to_integer(F.col("j.f.last_trade_id"), T.IntegerType()).alias("trade_id"))
+    parsed = frames.where(may).select(*keep, "value", frame_fields("value", HEARTBEAT_FIELDS).alias("_j"))
+    # Conditions on what ``inline`` returns stay above it; further down they would parse each text again.
+    parsed = parsed.select(*keep, "value", F.inline(F.array("_j")).alias("_ok", "_f"))
+    named = parsed.where(F.col("_ok") & (F.col("_f.type") == HEARTBEAT) & F.col("value").rlike(r'"product_id"\s*:\s*"'))
+    return (named.select(*keep, F.col("_f.product_id").alias("product_id"), to_integer(F.col("_f.last_trade_id"), T.IntegerType()).alias("trade_id"))
             .where("product_id IS NOT NULL AND trade_id IS NOT NULL"))
 
 
